@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions import cents
 from starmart.operators import null_safe_pair_join, with_dense_key
-from starmart.plans.orders import MISSING_ORDER_DEFAULTS, order_header
+from starmart.plans.orders import (
+    MISSING_ORDER_DEFAULTS,
+    order_header,
+    order_payment_mode,
+    order_review_average,
+)
 
 FACT_COLUMNS = [
     "sales_key",
@@ -70,11 +75,20 @@ SALES_ITEM_COLUMNS = [
 ]
 
 
-def attach_header(items: DataFrame, header: DataFrame) -> DataFrame:
-    """Left-join each item to its order header; orphan items get the unknown defaults."""
-    joined = items.join(header, "order_id", "left")
+def attach_order_data(
+    items: DataFrame, header: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Left-join each item to its order row, payment mode and review average.
+
+    All three are keyed by the item's ``order_id``; an item whose order row is
+    missing still gets the payment mode and review average of its order id.
+    Missing date keys become the unknown key and a missing late flag false.
+    """
+    mode = order_payment_mode(payments)
+    score = order_review_average(reviews).select("order_id", "review_score_avg")
+    joined = items.join(header, "order_id", "left").join(mode, "order_id", "left").join(score, "order_id", "left")
     out = []
-    for name in header.columns:
+    for name in [*header.columns, "payment_type", "payment_installments", "review_score_avg"]:
         if name == "order_id":
             continue
         c = F.col(name)
@@ -94,8 +108,7 @@ def attach_header(items: DataFrame, header: DataFrame) -> DataFrame:
 
 def sales_items(items: DataFrame, orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The fact with natural ids: one row per raw item row, copies kept."""
-    header = order_header(orders, payments, reviews)
-    return attach_header(items, header).select(*SALES_ITEM_COLUMNS)
+    return attach_order_data(items, order_header(orders), payments, reviews).select(*SALES_ITEM_COLUMNS)
 
 
 @dataclass
@@ -118,15 +131,15 @@ def fact_order(
     dims: KeyedDimensions,
 ) -> DataFrame:
     """The published sales fact: surrogate keys, date keys, measures; sales_key by item."""
-    header = order_header(orders, payments, reviews)
+    header = order_header(orders)
     header = header.join(dims.customer.select("customer_id", "customer_key"), "customer_id", "left")
-    header = null_safe_pair_join(
-        header,
+    rows = attach_order_data(items, header, payments, reviews)
+    rows = null_safe_pair_join(
+        rows,
         dims.payment.select("payment_type", "payment_installments", "payment_key"),
         ("payment_type", "payment_installments"),
         "left",
     )
-    rows = attach_header(items, header)
     rows = rows.join(dims.product.select("product_id", "product_key"), "product_id", "left")
     rows = rows.join(dims.seller.select("seller_id", "seller_key"), "seller_id", "left")
     rows = rows.select(*FACT_COLUMNS[1:])

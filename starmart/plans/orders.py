@@ -1,10 +1,10 @@
 """Order-grain rollups: parsed timeline, dominant payment and review average.
 
 Everything the sales fact attaches to an item that depends only on its order
-is computed here once per order. Payments and reviews are reduced to one row
-per order before any join, so items never multiply, and the three order-grain
-tables all end up partitioned by ``order_id``; the join of the header with
-the items then needs a single shuffle of the item table.
+id is computed here once per order. Payments and reviews are reduced to one
+row per order before any join, so items never multiply. The three
+order-grain tables come out of their aggregations partitioned by
+``order_id``, so joining all three to the items shuffles the item table once.
 """
 
 from __future__ import annotations
@@ -82,15 +82,14 @@ def order_review_average(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_header(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per order with everything the item fact takes from its order.
+def order_header(orders: DataFrame) -> DataFrame:
+    """One row per order with everything the item fact takes from the order row.
 
     Columns: order_id, customer_id, order_status, purchased_at, delivered_at,
-    five date keys, delivery_time_days, is_late_delivery, the dominant payment
-    pair and review_score_avg.
+    five date keys, delivery_time_days and is_late_delivery.
     """
     t = order_timeline(orders)
-    header = t.select(
+    return t.select(
         "order_id",
         "customer_id",
         "order_status",
@@ -104,9 +103,6 @@ def order_header(orders: DataFrame, payments: DataFrame, reviews: DataFrame) ->
         elapsed_days(F.col("purchased_at"), F.col("delivered_at")).alias("delivery_time_days"),
         late_flag(F.col("delivered_at"), F.col("estimated_at")).alias("is_late_delivery"),
     )
-    mode = order_payment_mode(payments)
-    score = order_review_average(reviews).select("order_id", "review_score_avg")
-    return header.join(mode, "order_id", "left").join(score, "order_id", "left")
 
 
 MISSING_ORDER_DEFAULTS = {
