@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dimensions as D
 from starmart.plans import orders as O
+from starmart.plans import pipeline as P
 from starmart.plans import reports as R
 from starmart.plans.dimensions import DEFAULT_AS_OF
 from starmart.plans.star import Star, star_from_raw
+from starmart.plans.warehouse import conform_to_warehouse, warehouse_tables
+from starmart.schemas import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
+from starmart.session import scratch_path
+from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.raw import RawTables, read_raw_tables
+from starmart.sources.warehouse import TableStore
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
@@ -93,3 +99,131 @@ def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def order_status_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue, distinct orders and items per order status."""
     return R.order_status_breakdown(_star(spark, raw_dir))
+
+
+# Dimension and fact builds -------------------------------------------------
+
+
+def _scratch_store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, scratch_path(spark, purpose))
+
+
+def _publish_one(spark: SparkSession, name: str, df: DataFrame, target: str | None) -> DataFrame:
+    store = TableStore(spark, target) if target else _scratch_store(spark, "warehouse")
+    store.replace(name, conform_to_warehouse(name, df), WAREHOUSE_SCHEMAS[name])
+    return store.read(name)
+
+
+def build_dim_customer(
+    spark: SparkSession, raw_dir: str, target: str | None = None, as_of: _dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build and publish the customer dimension; returns the published table."""
+    raw = _raw(spark, raw_dir)
+    return _publish_one(spark, "dim_customer", D.dim_customer(raw.customers, raw.geolocation, as_of), target)
+
+
+def build_dim_seller(
+    spark: SparkSession, raw_dir: str, target: str | None = None, as_of: _dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build and publish the seller dimension; returns the published table."""
+    raw = _raw(spark, raw_dir)
+    return _publish_one(spark, "dim_seller", D.dim_seller(raw.sellers, raw.geolocation, as_of), target)
+
+
+def build_dim_product(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build and publish the product dimension; returns the published table."""
+    raw = _raw(spark, raw_dir)
+    return _publish_one(spark, "dim_product", D.dim_product(raw.products, raw.category_names), target)
+
+
+def build_dim_location(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build and publish the location dimension; returns the published table."""
+    return _publish_one(spark, "dim_location", D.dim_location(_raw(spark, raw_dir).geolocation), target)
+
+
+def build_dim_date(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build and publish the calendar; fails on an unparseable purchase stamp."""
+    return _publish_one(spark, "dim_date", D.dim_date(_raw(spark, raw_dir).orders), target)
+
+
+def build_dim_payment(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build and publish the payment dimension; returns the published table."""
+    return _publish_one(spark, "dim_payment", D.dim_payment(_raw(spark, raw_dir).payments), target)
+
+
+def build_fact_order(
+    spark: SparkSession, raw_dir: str, target: str | None = None, as_of: _dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build the sales fact and publish it together with the dimensions it references."""
+    store = TableStore(spark, target) if target else _scratch_store(spark, "warehouse")
+    tables = warehouse_tables(_raw(spark, raw_dir), as_of)
+    keep = ["dim_customer", "dim_seller", "dim_product", "dim_payment", "fact_order"]
+    store.publish({n: tables[n] for n in keep}, schemas=WAREHOUSE_SCHEMAS)
+    return store.read("fact_order")
+
+
+# Refresh, publish and export -----------------------------------------------
+
+
+def ingest_staging_tables(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Stage the nine raw tables under their declared schemas; rows per staged table."""
+    staging = TableStore(spark, target) if target else _scratch_store(spark, "staging")
+    return P.stage_raw_tables(_raw(spark, raw_dir), staging)
+
+
+def full_refresh(
+    spark: SparkSession, raw_dir: str, target: str | None = None, as_of: _dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Stage, build and publish the whole warehouse; rows per published table."""
+    return P.full_refresh(spark, raw_dir, target or scratch_path(spark, "refresh"), as_of)
+
+
+def refresh_summary(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Run a full refresh and summarise rows per table and the calendar span."""
+    target = target or scratch_path(spark, "refresh")
+    P.full_refresh(spark, raw_dir, target)
+    return P.refresh_summary(P.warehouse_store(spark, target))
+
+
+def warehouse_reconciliation(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Run a full refresh and check the warehouse against the raw tables."""
+    target = target or scratch_path(spark, "refresh")
+    P.full_refresh(spark, raw_dir, target)
+    return P.warehouse_reconciliation(_raw(spark, raw_dir), P.warehouse_store(spark, target))
+
+
+def dashboard_refresh(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh the warehouse, then run and save the eight dashboard reports."""
+    target = target or scratch_path(spark, "refresh")
+    P.full_refresh(spark, raw_dir, target)
+    reports = TableStore(spark, f"{target.rstrip('/')}/reports")
+    return P.dashboard_refresh(P.warehouse_store(spark, target), reports)
+
+
+def warehouse_csv_export(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build the warehouse and save each table as a headed CSV folder."""
+    folder = target or scratch_path(spark, "processed")
+    return P.export_csv(warehouse_tables(_raw(spark, raw_dir)), folder)
+
+
+def publish_warehouse(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build, hand off as CSV folders, then load each into the warehouse by replacement."""
+    target = target or scratch_path(spark, "publish")
+    processed = f"{target.rstrip('/')}/processed"
+    P.export_csv(warehouse_tables(_raw(spark, raw_dir)), processed)
+    return P.publish_processed(spark, processed, TableStore(spark, f"{target.rstrip('/')}/warehouse"))
+
+
+def csv_round_trip(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Write the review table as a headed CSV folder and read it back under its schema."""
+    folder = target or scratch_path(spark, "reviews-csv")
+    reviews = _raw(spark, raw_dir).reviews
+    write_csv(reviews, folder)
+    return read_csv(spark, folder, RAW_SCHEMAS["shop_order_reviews"])
+
+
+def partitioned_fact_export(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Build the fact and write it partitioned by purchase year and month; rows per partition."""
+    folder = target or scratch_path(spark, "fact-by-month")
+    fact = warehouse_tables(_raw(spark, raw_dir))["fact_order"]
+    return P.partitioned_fact_export(fact, folder)
