@@ -13,6 +13,7 @@ from starmart.functions.numbers import (
     to_decimal_places,
 )
 from starmart.functions.stamps import (
+    floor_div,
     UNKNOWN_DATE_KEY,
     calendar_parts,
     date_key,
@@ -38,6 +39,7 @@ __all__ = [
     "date_key",
     "elapsed_days",
     "elapsed_micros",
+    "floor_div",
     "half_up_ratio",
     "item_revenue",
     "normalize_token",

@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import analytics as A
 from starmart.plans import dimensions as D
 from starmart.plans import orders as O
 from starmart.plans import pipeline as P
@@ -227,3 +228,118 @@ def partitioned_fact_export(spark: SparkSession, raw_dir: str, target: str | Non
     folder = target or scratch_path(spark, "fact-by-month")
     fact = warehouse_tables(_raw(spark, raw_dir))["fact_order"]
     return P.partitioned_fact_export(fact, folder)
+
+
+# Analyses ------------------------------------------------------------------
+
+
+def revenue_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, items, sellers and distinct orders per seller state."""
+    return A.revenue_by_seller_state(_star(spark, raw_dir))
+
+
+def delivery_performance_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered items, late items, on-time rate and mean delivery days per customer state."""
+    return A.delivery_performance_by_state(_star(spark, raw_dir))
+
+
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales, lateness, delivery days and reviews per seller."""
+    return A.seller_scorecard(_star(spark, raw_dir))
+
+
+def review_score_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review scores of late versus on-time orders per purchase year."""
+    raw = _raw(spark, raw_dir)
+    return A.review_score_by_lateness(raw.orders, raw.reviews)
+
+
+def top_categories_per_state(spark: SparkSession, raw_dir: str, k: int = 3) -> DataFrame:
+    """Each customer state's three categories with the highest revenue."""
+    return A.top_categories_per_state(_star(spark, raw_dir), k)
+
+
+def repeat_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People with two or more orders, their purchase span and spend."""
+    return A.repeat_customers(_raw(spark, raw_dir))
+
+
+def monthly_revenue_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month-over-month revenue change."""
+    return A.monthly_revenue_growth(_star(spark, raw_dir))
+
+
+def running_revenue_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue and its running total over the calendar."""
+    return A.running_revenue_total(_star(spark, raw_dir))
+
+
+def installments_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment rows, orders and value per normalised type and installments."""
+    return A.installments_profile(_raw(spark, raw_dir).payments)
+
+
+def seller_customer_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items, revenue, freight and delivery days per seller-to-customer state lane."""
+    return A.seller_customer_state_flows(_star(spark, raw_dir))
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue per number of items in the order."""
+    return A.basket_size_distribution(_raw(spark, raw_dir).items)
+
+
+def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight share of item value per category."""
+    raw = _raw(spark, raw_dir)
+    return A.freight_share_by_category(raw.items, raw.products, raw.category_names)
+
+
+def weekend_purchase_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekend versus weekday orders, items and revenue per purchase month."""
+    return A.weekend_purchase_share(_star(spark, raw_dir))
+
+
+def estimate_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Histogram of days between promised and actual delivery."""
+    return A.estimate_accuracy(_raw(spark, raw_dir).orders)
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review counts and answer delays per creation month."""
+    return A.review_response_time(_raw(spark, raw_dir).reviews)
+
+
+def delivery_distance_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery days and lateness per 250 km distance band."""
+    return A.delivery_distance_bands(_star(spark, raw_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cohorts of first-time buyers and their repeat activity."""
+    return A.customer_cohort_retention(_raw(spark, raw_dir))
+
+
+def approx_orders_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct orders and buyers per customer state."""
+    return A.approx_orders_by_state(_star(spark, raw_dir))
+
+
+def delivery_time_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate delivery-day quantiles per purchase month."""
+    return A.delivery_time_quantiles(_star(spark, raw_dir))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and approximate distinct buyers per purchase month."""
+    return A.approx_distinct_buyers_by_month(_raw(spark, raw_dir))
+
+
+def revenue_by_state_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, orders and items per customer state and purchase month."""
+    return A.revenue_by_state_month(_star(spark, raw_dir))
+
+
+def category_revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, items and orders per category and purchase month."""
+    return A.category_revenue_by_month(_star(spark, raw_dir))
