@@ -17,6 +17,7 @@ from starmart.plans import analytics as A
 from starmart.plans import dimensions as D
 from starmart.plans import orders as O
 from starmart.plans import pipeline as P
+from starmart.plans import quality as Q
 from starmart.plans import reports as R
 from starmart.plans.dimensions import DEFAULT_AS_OF
 from starmart.plans.star import Star, star_from_raw
@@ -343,3 +344,59 @@ def revenue_by_state_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue, items and orders per category and purchase month."""
     return A.category_revenue_by_month(_star(spark, raw_dir))
+
+
+# Raw-data checks -----------------------------------------------------------
+
+
+def staging_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Violations per raw table and check."""
+    return Q.staging_quality_report(_raw(spark, raw_dir))
+
+
+def quarantine_bad_timestamps(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Write faulty orders to a quarantine table and the rest to a clean table; returns the quarantine."""
+    store = TableStore(spark, target) if target else _scratch_store(spark, "quarantine")
+    quarantine, clean = Q.split_bad_timestamps(_raw(spark, raw_dir).orders)
+    store.publish({"order_quarantine": quarantine, "clean_orders": clean})
+    return store.read("order_quarantine")
+
+
+def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items the fact cannot fully resolve."""
+    return Q.orphan_order_items(_raw(spark, raw_dir))
+
+
+def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders without item rows, with status and payments."""
+    return Q.orders_without_items(_raw(spark, raw_dir))
+
+
+def unmatched_payment_modes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose dominant payment pair has no dimension row."""
+    return Q.unmatched_payment_modes(_raw(spark, raw_dir).payments)
+
+
+def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Categories without an English name, with affected products and items."""
+    return Q.untranslated_categories(_raw(spark, raw_dir))
+
+
+def repeated_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact copies in the multi-row raw tables."""
+    return Q.repeated_row_report(_raw(spark, raw_dir))
+
+
+def customers_without_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers and sellers whose zip has no geolocation point."""
+    return Q.customers_without_location(_raw(spark, raw_dir))
+
+
+def geolocation_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct geolocation points with folded spellings."""
+    return Q.geolocation_dedup(_raw(spark, raw_dir).geolocation)
+
+
+def payment_type_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw payment spellings and their clean types."""
+    return Q.payment_type_cleanup(_raw(spark, raw_dir).payments)
