@@ -28,8 +28,9 @@ def with_dense_key(
     key: str,
     order_by: Sequence[Column],
     partitions: int | None = None,
+    start: int = 1,
 ) -> DataFrame:
-    """Prepend ``key`` numbering the rows 1..N in ``order_by`` order.
+    """Prepend ``key`` numbering the rows start..start+N-1 in ``order_by`` order.
 
     Rows that tie on every ``order_by`` column get consecutive numbers in an
     unspecified order among themselves, so ``order_by`` should identify a row
@@ -53,5 +54,5 @@ def with_dense_key(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     numbered = tagged.join(F.broadcast(offsets), _PART)
-    dense = (F.col("_offset") + (F.col(_ROW) - F.col("_first")) + 1).cast("bigint")
+    dense = (F.col("_offset") + (F.col(_ROW) - F.col("_first")) + F.lit(start)).cast("bigint")
     return numbered.select(dense.alias(key), *columns)
