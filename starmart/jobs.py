@@ -400,3 +400,8 @@ def geolocation_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def payment_type_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw payment spellings and their clean types."""
     return Q.payment_type_cleanup(_raw(spark, raw_dir).payments)
+
+
+def purchase_date_span(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First and last purchase day, parseable orders and days spanned."""
+    return D.purchase_date_span(_raw(spark, raw_dir).orders)

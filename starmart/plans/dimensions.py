@@ -217,3 +217,17 @@ def dim_payment(payments: DataFrame) -> DataFrame:
 def lookup_payment_key(modes: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach payment_key to rows carrying a raw (type, installments) pair; NULL matches NULL."""
     return null_safe_pair_join(modes, dim, ("payment_type", "payment_installments"), "left")
+
+
+def purchase_date_span(orders: DataFrame) -> DataFrame:
+    """First and last purchase day (unparseable stamps ignored), order count and days spanned."""
+    from starmart.functions import parse_stamp
+
+    purchased = parse_stamp(F.col("order_purchase_timestamp"))
+    span = orders.agg(
+        F.to_date(F.min(purchased)).alias("first_purchase_date"),
+        F.to_date(F.max(purchased)).alias("last_purchase_date"),
+        F.count(purchased).alias("order_count"),
+    )
+    days = (F.datediff("last_purchase_date", "first_purchase_date") + 1).cast("int")
+    return span.withColumn("days_spanned", days)
