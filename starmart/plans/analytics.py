@@ -8,6 +8,8 @@ state), never over raw facts.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from starmart.plans.measures import (
     money,
     order_count,
     review_mean,
+    review_parts,
     revenue,
     revenue_sum,
 )
@@ -47,9 +50,13 @@ def revenue_by_seller_state(star: Star) -> DataFrame:
 
 def delivery_performance_by_state(star: Star) -> DataFrame:
     """Delivered items, late items, on-time rate and mean delivery days per customer state."""
-    delivered = star.fact.where(F.col("delivery_time_days").isNotNull())
-    f = star.with_customer(delivered, "customer_state")
-    g = f.groupBy("customer_state").agg(item_count("delivered_items"), late_count("late_items"), *days_parts())
+    delivered = replace(star, fact=star.fact.where(F.col("delivery_time_days").isNotNull()))
+    per_customer = delivered.rollup(
+        "customer", [item_count("delivered_items"), late_count("late_items"), *days_parts()], "customer_state"
+    )
+    g = per_customer.groupBy("customer_state").agg(
+        *[F.sum(c).alias(c) for c in ("delivered_items", "late_items", "_days_sum", "_days_n")]
+    )
     on_time = half_up_ratio((F.col("delivered_items") - F.col("late_items")) * 100, F.col("delivered_items"), 2)
     return g.select(
         "customer_state",
@@ -61,12 +68,12 @@ def delivery_performance_by_state(star: Star) -> DataFrame:
 
 
 def seller_scorecard(star: Star) -> DataFrame:
-    """One row per seller with sales, lateness, delivery days and reviews."""
-    from starmart.plans.measures import review_parts
-
-    f = star.with_seller(star.fact, "seller_id", "seller_state")
-    g = f.groupBy("seller_id", "seller_state").agg(
-        revenue_sum(), item_count(), order_count(), late_count(), *days_parts(), *review_parts()
+    """One row per seller with sales, lateness, delivery days and reviews, aggregated before the seller join."""
+    g = star.rollup(
+        "seller",
+        [revenue_sum(), item_count(), order_count(), late_count(), *days_parts(), *review_parts()],
+        "seller_id",
+        "seller_state",
     )
     return g.select(
         "seller_id",

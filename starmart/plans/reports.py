@@ -60,9 +60,12 @@ def revenue_by_time(star: Star) -> DataFrame:
 
 
 def top_product_categories(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` prettified categories with the highest revenue."""
-    f = star.with_product(star.fact, "product_category_name")
-    g = f.groupBy("product_category_name").agg(revenue_sum(), item_count(), *review_parts())
+    """The ``k`` prettified categories with the highest revenue.
+
+    The fact is summed per product before the product join, then per category.
+    """
+    per_product = star.rollup("product", [revenue_sum(), item_count(), *review_parts()], "product_category_name")
+    g = per_product.groupBy("product_category_name").agg(*_resum("_revenue", "items_sold", "_review_tenths", "_review_n"))
     return (
         g.orderBy(F.col("_revenue").desc_nulls_first(), F.col("product_category_name").asc_nulls_last())
         .limit(k)
@@ -75,10 +78,19 @@ def top_product_categories(star: Star, k: int = 10) -> DataFrame:
     )
 
 
+def _resum(*names: str) -> list:
+    """Re-aggregate per-member partial results by summing them."""
+    return [F.sum(n).alias(n) for n in names]
+
+
 def revenue_by_state(star: Star) -> DataFrame:
-    """Revenue and distinct orders per customer state."""
-    f = star.with_customer(star.fact, "customer_state")
-    g = f.groupBy("customer_state").agg(revenue_sum(), order_count())
+    """Revenue and distinct orders per customer state.
+
+    Summed per customer first; an order has exactly one customer, so distinct
+    orders per customer add up to distinct orders per state.
+    """
+    per_customer = star.rollup("customer", [revenue_sum(), order_count()], "customer_state")
+    g = per_customer.groupBy("customer_state").agg(*_resum("_revenue", "orders_count"))
     return g.orderBy(F.col("_revenue").desc_nulls_first(), F.col("customer_state").asc_nulls_last()).select(
         "customer_state", money("_revenue").alias("revenue"), "orders_count"
     )
@@ -103,9 +115,12 @@ def payment_distribution(star: Star) -> DataFrame:
 
 
 def top_sellers(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` sellers with the highest revenue, with city, state and reviews."""
-    f = star.with_seller(star.fact, "seller_id", "seller_city", "seller_state")
-    g = f.groupBy("seller_id", "seller_city", "seller_state").agg(revenue_sum(), item_count(), *review_parts())
+    """The ``k`` sellers with the highest revenue, with city, state and reviews.
+
+    Aggregated per seller before the seller join, so a seller holding a large
+    share of the items is reduced map-side and ranks by its full total.
+    """
+    g = star.rollup("seller", [revenue_sum(), item_count(), *review_parts()], "seller_id", "seller_city", "seller_state")
     return (
         g.orderBy(F.col("_revenue").desc_nulls_first(), F.col("seller_id").asc_nulls_last())
         .limit(k)

@@ -57,6 +57,25 @@ class Star:
         dim = self.payments.select(*pair).withColumn("_known", F.lit(True))
         return null_safe_pair_join(fact, dim, pair, "inner").drop("_known")
 
+    def _key(self, dim: str) -> str:
+        return f"{dim}_key" if self.keyed else f"{dim}_id"
+
+    def rollup(self, dim: str, measures: list, *cols: str) -> DataFrame:
+        """Aggregate the fact per member of ``dim`` first, then attach the member's ``cols``.
+
+        ``dim`` is 'customer', 'seller' or 'product'. Aggregating before the
+        join turns the join into one between two member-sized tables, and the
+        partial aggregation before the shuffle collapses a member that holds
+        a large share of the items into one row per task. Only use measures
+        that can be re-aggregated over members (sums, counts, and distinct
+        orders per customer, since an order has exactly one customer).
+        Facts whose member is unknown drop out, as with the inner join.
+        """
+        key = self._key(dim)
+        per_member = self.fact.where(F.col(key).isNotNull()).groupBy(key).agg(*measures)
+        join = {"customer": self.with_customer, "seller": self.with_seller, "product": self.with_product}[dim]
+        return join(per_member, *cols)
+
     def with_calendar(self, fact: DataFrame, date_key_col: str, *cols: str) -> DataFrame:
         """Inner-join calendar attributes on one of the fact's date keys."""
         # The calendar has one row per day between two purchase dates.
