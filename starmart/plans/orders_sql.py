@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the order-grain rollups and zip centroids."""
+"""DuckDB expected-result SQL for the order-grain rollups and zip centroids."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the raw-data checks."""
+"""DuckDB expected-result SQL for the raw-data checks."""
 
 from __future__ import annotations
 

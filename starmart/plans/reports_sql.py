@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the dashboard reports (see ``star_sql``)."""
+"""DuckDB expected-result SQL for the dashboard reports (see ``star_sql``)."""
 
 from __future__ import annotations
 

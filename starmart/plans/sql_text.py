@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference SQL that states what each query returns.
+"""Building blocks of the DuckDB expected-result SQL that states what each query returns.
 
-The reference SQL is an independent statement of each result, used by the
+The expected-result SQL is an independent statement of each result, used by the
 tests to check the Spark plans. It is written for DuckDB over the raw tables
 registered as views under their own names. These helpers produce the SQL
 text for the expressions that recur: stamp parsing, exact half-up ratios,

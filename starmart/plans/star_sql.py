@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the order rollups, the natural-id fact and the dimensions.
+"""DuckDB expected-result SQL for the order rollups, the natural-id fact and the dimensions.
 
 ``STAR_CTES`` defines, as CTEs over the raw tables: order_metrics (one row
 per order), payment_mode, review_average, sales (the item-grain fact with

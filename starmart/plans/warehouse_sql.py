@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the warehouse builds and the refresh row counts."""
+"""DuckDB expected-result SQL for the warehouse builds and the refresh row counts."""
 
 from __future__ import annotations
 

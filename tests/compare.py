@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same raw tables."""
+"""Compare a Spark result with DuckDB expected-result SQL over the same raw tables."""
 
 from __future__ import annotations
 

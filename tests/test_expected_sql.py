@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES.update({name: (getattr(jobs, name), sql) for name, sql in warehouse_sql.QU
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     raw_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     difference = compare(job(spark, raw_dir), raw_dir, sql)
