@@ -3,7 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned and sorted on the order columns, each row
 records its partition and its position inside it, and the result is
-materialised so that both uses below see the same rows. The per-partition
+written once to the checkpoint folder so that both uses below see the same
+rows. The per-partition
 row counts (one row per partition, so bounded by the partition count) are
 turned into starting offsets and broadcast back; the key is offset +
 position + 1. Every step is distributed and the data crosses the network
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import reliable_checkpoint, shuffle_partitions
+from starmart.session import materialize, shuffle_partitions
 
 _PART = "_dense_part"
 _ROW = "_dense_row"
@@ -34,8 +35,8 @@ def with_dense_key(
 
     Rows that tie on every ``order_by`` column get consecutive numbers in an
     unspecified order among themselves, so ``order_by`` should identify a row
-    up to exact copies. The input is materialised to the session's checkpoint
-    folder, which keeps the numbering stable if tasks are retried.
+    up to exact copies. The tagged rows are written once under the session's
+    checkpoint folder, which keeps the numbering stable if tasks are retried.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
@@ -45,7 +46,7 @@ def with_dense_key(
         .sortWithinPartitions(*order_by)
         .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW))
     )
-    tagged = reliable_checkpoint(tagged)
+    tagged = materialize(tagged, f"dense-{key}")
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -15,8 +15,6 @@ adaptive execution splits a skewed hot seller or product.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,9 +109,11 @@ def sales_items(items: DataFrame, orders: DataFrame, payments: DataFrame, review
     return attach_order_data(items, order_header(orders), payments, reviews).select(*SALES_ITEM_COLUMNS)
 
 
-@dataclass
 class KeyedDimensions:
-    """Dimension tables carrying surrogate keys, as published."""
+    """Dimension tables carrying surrogate keys, as published.
+
+    Attributes: customer, seller, product, location, date, payment.
+    """
 
     customer: DataFrame
     seller: DataFrame

@@ -8,6 +8,7 @@ seven DataFrames are returned lazily; publishing them is the caller's step.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +25,53 @@ def conform_to_warehouse(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[name].fields])
 
 
+class LazyDimensions(KeyedDimensions):
+    """Keyed dimensions built from raw tables on first use, each at most once."""
+
+    def __init__(self, raw: RawTables, as_of: _dt.date):
+        self._raw = raw
+        self._as_of = as_of
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = conform_to_warehouse(name, build())
+        return self._built[name]
+
+    @cached_property
+    def _centroids(self) -> DataFrame:
+        return D.zip_centroids(self._raw.geolocation)
+
+    @property
+    def customer(self) -> DataFrame:
+        rows = lambda: D.customer_rows(self._raw.customers, self._centroids, self._as_of)
+        return self._get("dim_customer", lambda: with_dense_key(rows(), "customer_key", [F.col("customer_id").asc()]))
+
+    @property
+    def seller(self) -> DataFrame:
+        rows = lambda: D.seller_rows(self._raw.sellers, self._centroids, self._as_of)
+        return self._get("dim_seller", lambda: with_dense_key(rows(), "seller_key", [F.col("seller_id").asc()]))
+
+    @property
+    def product(self) -> DataFrame:
+        return self._get("dim_product", lambda: D.dim_product(self._raw.products, self._raw.category_names))
+
+    @property
+    def location(self) -> DataFrame:
+        return self._get("dim_location", lambda: D.dim_location(self._raw.geolocation))
+
+    @property
+    def date(self) -> DataFrame:
+        return self._get("dim_date", lambda: D.dim_date(self._raw.orders))
+
+    @property
+    def payment(self) -> DataFrame:
+        return self._get("dim_payment", lambda: D.dim_payment(self._raw.payments))
+
+
 def keyed_dimensions(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> KeyedDimensions:
-    """The six dimensions with surrogate keys; zip centroids are computed once for all."""
-    centroids = D.zip_centroids(raw.geolocation)
-    customer = with_dense_key(D.customer_rows(raw.customers, centroids, as_of), "customer_key", [F.col("customer_id").asc()])
-    seller = with_dense_key(D.seller_rows(raw.sellers, centroids, as_of), "seller_key", [F.col("seller_id").asc()])
-    return KeyedDimensions(
-        customer=conform_to_warehouse("dim_customer", customer),
-        seller=conform_to_warehouse("dim_seller", seller),
-        product=conform_to_warehouse("dim_product", D.dim_product(raw.products, raw.category_names)),
-        location=conform_to_warehouse("dim_location", D.dim_location(raw.geolocation)),
-        date=conform_to_warehouse("dim_date", D.dim_date(raw.orders)),
-        payment=conform_to_warehouse("dim_payment", D.dim_payment(raw.payments)),
-    )
+    """The six dimensions with surrogate keys, each numbered when first used."""
+    return LazyDimensions(raw, as_of)
 
 
 def warehouse_tables(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> dict[str, DataFrame]:

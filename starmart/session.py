@@ -46,6 +46,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint but runs the plan a single
+    time, and later reads scan only the columns they need. The files stay in
+    the checkpoint folder, which the cluster's operators clean up.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle width, used where a job sets partition counts."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
