@@ -195,3 +195,18 @@ QUERIES = {
     "revenue_by_state_month": REVENUE_BY_STATE_MONTH_SQL,
     "category_revenue_by_month": CATEGORY_REVENUE_BY_MONTH_SQL,
 }
+
+_DISTANCE = """2 * 6371.0 * asin(sqrt(least(
+    pow(sin(radians(c.lat - s.lat) / 2), 2) + cos(radians(s.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lng - s.lng) / 2), 2),
+    1.0)))"""
+
+DELIVERY_DISTANCE_BANDS_SQL = with_ctes(
+    STAR_CTES,
+    f"""SELECT CAST(floor({_DISTANCE} / 250) * 250 AS INTEGER) AS band_km, CAST(count(*) AS BIGINT) AS items,
+  {DAYS_MEAN} AS avg_delivery_days, {half_up_sql(LATE, "count(*)", 4)} AS late_rate
+FROM sales f JOIN seller_rows s ON s.seller_id = f.seller_id JOIN customer_rows c ON c.customer_id = f.customer_id
+WHERE s.lat IS NOT NULL AND s.lng IS NOT NULL AND c.lat IS NOT NULL AND c.lng IS NOT NULL
+GROUP BY 1 ORDER BY 1""",
+)
+
+QUERIES["delivery_distance_bands"] = DELIVERY_DISTANCE_BANDS_SQL

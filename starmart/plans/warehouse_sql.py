@@ -163,3 +163,21 @@ QUERIES = {
     "partitioned_fact_export": PARTITIONED_FACT_EXPORT_SQL,
     "purchase_date_span": PURCHASE_DATE_SPAN_SQL,
 }
+
+DASHBOARD_REFRESH_SQL = with_ctes(
+    STAR_CTES,
+    """SELECT report_name, CAST(row_count AS BIGINT) AS row_count FROM (
+  SELECT 'kpi_overview' AS report_name, 1 AS row_count
+  UNION ALL SELECT 'revenue_by_time', count(DISTINCT (c.year, c.month)) FROM sales f JOIN calendar c ON c.date_key = f.purchase_date_key
+  UNION ALL SELECT 'top_product_categories', least(10, count(DISTINCT coalesce(p.product_category_name, chr(0))))
+    FROM sales f JOIN product_rows p ON p.product_id = f.product_id
+  UNION ALL SELECT 'revenue_by_state', count(DISTINCT c.customer_state) FROM sales f JOIN customer_rows c ON c.customer_id = f.customer_id
+  UNION ALL SELECT 'payment_distribution', count(DISTINCT coalesce(f.payment_type, chr(0))) FROM sales f JOIN payment_methods m
+    ON m.payment_type IS NOT DISTINCT FROM f.payment_type AND m.payment_installments = f.payment_installments
+  UNION ALL SELECT 'top_sellers', least(10, count(DISTINCT f.seller_id)) FROM sales f JOIN seller_rows s ON s.seller_id = f.seller_id
+  UNION ALL SELECT 'delivery_performance', count(DISTINCT (c.year, c.month)) FROM sales f JOIN calendar c ON c.date_key = f.delivery_date_key
+  UNION ALL SELECT 'order_status_breakdown', count(DISTINCT coalesce(order_status, chr(0))) FROM sales
+)""",
+)
+
+QUERIES["dashboard_refresh"] = DASHBOARD_REFRESH_SQL
