@@ -1,10 +1,16 @@
-"""Join helpers: size-checked broadcast and NULL-matching pair lookups."""
+"""Join helpers: size-checked broadcast lookups and NULL-matching pair joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Session setting for the largest lookup table, in rows, that may be broadcast.
+BROADCAST_ROWS_SETTING = "starmart.lookup.broadcastMaxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Mark a side for broadcast whose size has a proven bound.
@@ -12,21 +18,48 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     Use it only for tables whose row count cannot grow with the data: the
     calendar (one row per day between two purchase dates), the category
     translation (a fixed list), zip centroids (one row per five-digit zip
-    prefix) and per-partition counters. Every other join is left to the
-    optimizer, which broadcasts only below ``spark.sql.autoBroadcastJoinThreshold``
-    and, with adaptive execution, only after measuring the materialised side.
+    prefix) and per-partition counters.
     """
     return F.broadcast(df)
 
 
+def broadcast_row_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def sized_lookup(lookup: DataFrame) -> DataFrame:
+    """Broadcast a lookup table if its counted rows are within the configured limit.
+
+    The count is an action on the lookup side only (cheap for the
+    materialised or narrow tables passed here). Above the limit the table is
+    returned as is and the join shuffles both sides; adaptive execution then
+    splits partitions that a hot key makes too large.
+    """
+    if lookup.count() <= broadcast_row_limit(lookup):
+        return F.broadcast(lookup)
+    return lookup
+
+
+def lookup_join(left: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``left`` to a lookup table on equal columns, broadcasting it when its size allows."""
+    return left.join(sized_lookup(lookup), on, how)
+
+
 def null_safe_pair_join(
     left: DataFrame,
     right: DataFrame,
     pair: tuple[str, str],
     how: str = "left",
+    sized: bool = True,
 ) -> DataFrame:
-    """Join on two columns where NULL matches NULL; right-side pair columns are dropped."""
+    """Join on two columns where NULL matches NULL; right-side pair columns are dropped.
+
+    The right side is a lookup table and is broadcast when its size allows,
+    so a hot pair on the left never gathers in one shuffle partition.
+    """
     a, b = pair
     r = right.withColumnsRenamed({a: f"_r_{a}", b: f"_r_{b}"})
-    cond = left[a].eqNullSafe(r[f"_r_{a}"]) & left[b].eqNullSafe(r[f"_r_{b}"])
+    if sized:
+        r = sized_lookup(r)
+    cond: Column = left[a].eqNullSafe(r[f"_r_{a}"]) & left[b].eqNullSafe(r[f"_r_{b}"])
     return left.join(r, cond, how).drop(f"_r_{a}", f"_r_{b}")

@@ -4,13 +4,13 @@
 kept) with its order's header attached. ``fact_order`` resolves the natural
 ids to the dimensions' surrogate keys and numbers the rows.
 
-Plan shape: order-grain work (timeline, payment mode, review average,
-customer and payment keys) happens on the order table, which is smaller
-than the item table; the items are then shuffled once by ``order_id`` to
-meet their header. Product and seller keys are item-grain lookups; the
-optimizer broadcasts those dimensions only when their measured size is
-below the broadcast threshold and otherwise uses a shuffle join, where
-adaptive execution splits a skewed hot seller or product.
+Plan shape: order-grain work (timeline, payment mode, review average and
+the customer key) happens on order-sized tables; the items are then
+shuffled once by ``order_id`` to meet them. Payment, product and seller keys
+are lookups: each dimension is broadcast when its counted rows are within
+the configured limit, so a hot seller, product or payment pair never gathers
+in one shuffle partition; beyond the limit the join shuffles and adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import cents
-from starmart.operators import null_safe_pair_join, with_dense_key
+from starmart.operators import lookup_join, null_safe_pair_join, with_dense_key
 from starmart.plans.orders import (
     MISSING_ORDER_DEFAULTS,
     order_header,
@@ -123,16 +123,16 @@ class KeyedDimensions:
     payment: DataFrame
 
 
-def fact_order(
+def fact_rows(
     items: DataFrame,
     orders: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
     dims: KeyedDimensions,
 ) -> DataFrame:
-    """The published sales fact: surrogate keys, date keys, measures; sales_key by item."""
+    """Fact rows with every surrogate key resolved, before the rows are numbered."""
     header = order_header(orders)
-    header = header.join(dims.customer.select("customer_id", "customer_key"), "customer_id", "left")
+    header = lookup_join(header, dims.customer.select("customer_id", "customer_key"), "customer_id")
     rows = attach_order_data(items, header, payments, reviews)
     rows = null_safe_pair_join(
         rows,
@@ -140,7 +140,18 @@ def fact_order(
         ("payment_type", "payment_installments"),
         "left",
     )
-    rows = rows.join(dims.product.select("product_id", "product_key"), "product_id", "left")
-    rows = rows.join(dims.seller.select("seller_id", "seller_key"), "seller_id", "left")
-    rows = rows.select(*FACT_COLUMNS[1:])
+    rows = lookup_join(rows, dims.product.select("product_id", "product_key"), "product_id")
+    rows = lookup_join(rows, dims.seller.select("seller_id", "seller_key"), "seller_id")
+    return rows.select(*FACT_COLUMNS[1:])
+
+
+def fact_order(
+    items: DataFrame,
+    orders: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    dims: KeyedDimensions,
+) -> DataFrame:
+    """The published sales fact: surrogate keys, date keys, measures; sales_key by item."""
+    rows = fact_rows(items, orders, payments, reviews, dims)
     return with_dense_key(rows, "sales_key", [F.col("order_id").asc(), F.col("order_item_id").asc()])

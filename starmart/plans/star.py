@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators import bounded_broadcast, null_safe_pair_join
+from starmart.operators import bounded_broadcast, null_safe_pair_join, sized_lookup
 from starmart.plans import dimensions as D
 from starmart.plans.facts import sales_items
 from starmart.sources.raw import RawTables
@@ -37,22 +37,22 @@ class Star:
     def with_customer(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join customer attributes ``cols``; items without a known customer drop out."""
         key = "customer_key" if self.keyed else "customer_id"
-        return fact.join(self.customers.select(key, *[c for c in cols if c != key]), key)
+        return fact.join(sized_lookup(self.customers.select(key, *[c for c in cols if c != key])), key)
 
     def with_seller(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join seller attributes ``cols``; unknown sellers drop out."""
         key = "seller_key" if self.keyed else "seller_id"
-        return fact.join(self.sellers.select(key, *[c for c in cols if c != key]), key)
+        return fact.join(sized_lookup(self.sellers.select(key, *[c for c in cols if c != key])), key)
 
     def with_product(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join product attributes ``cols``; unknown products drop out."""
         key = "product_key" if self.keyed else "product_id"
-        return fact.join(self.products.select(key, *[c for c in cols if c != key]), key)
+        return fact.join(sized_lookup(self.products.select(key, *[c for c in cols if c != key])), key)
 
     def with_payment(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join payment attributes; orders whose dominant pair has no row drop out."""
         if self.keyed:
-            return fact.join(self.payments.select("payment_key", *cols), "payment_key")
+            return fact.join(sized_lookup(self.payments.select("payment_key", *cols)), "payment_key")
         pair = ("payment_type", "payment_installments")
         dim = self.payments.select(*pair).withColumn("_known", F.lit(True))
         return null_safe_pair_join(fact, dim, pair, "inner").drop("_known")

@@ -9,7 +9,7 @@ from starmart.functions import round_half_even
 from starmart.plans.facts import KeyedDimensions, attach_order_data
 from starmart.plans.measures import money, revenue_sum
 from starmart.plans.orders import order_header
-from starmart.operators import null_safe_pair_join
+from starmart.operators import lookup_join, null_safe_pair_join
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.warehouse import TableStore
 
@@ -88,7 +88,7 @@ def run_fact_append(
     the stream starts; each item row is joined to them as it arrives and
     appended once through the file sink.
     """
-    header = order_header(orders).join(dims.customer.select("customer_id", "customer_key"), "customer_id", "left")
+    header = lookup_join(order_header(orders), dims.customer.select("customer_id", "customer_key"), "customer_id")
     items = _landing(spark, landing, "shop_order_items")
     rows = attach_order_data(items, header, payments, reviews)
     rows = null_safe_pair_join(
@@ -97,8 +97,8 @@ def run_fact_append(
         ("payment_type", "payment_installments"),
         "left",
     )
-    rows = rows.join(dims.product.select("product_id", "product_key"), "product_id", "left")
-    rows = rows.join(dims.seller.select("seller_id", "seller_key"), "seller_id", "left")
+    rows = lookup_join(rows, dims.product.select("product_id", "product_key"), "product_id")
+    rows = lookup_join(rows, dims.seller.select("seller_id", "seller_key"), "seller_id")
     from starmart.plans.facts import FACT_COLUMNS
 
     out = rows.select(*FACT_COLUMNS[1:])
