@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import normalize_token, pad_zip, parse_stamp, sentinel_to_null
 from starmart.functions.text import EDGE_SPACE
+from starmart.operators import bounded_broadcast, sized_lookup
 from starmart.plans.dimensions import product_rows
 from starmart.plans.orders import ORDER_STAMPS, order_payment_mode
 from starmart.schemas import RAW_TABLES
@@ -25,9 +26,15 @@ CLEAN_PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
 
 
 def _exists(ids: DataFrame, column: str, flag: str) -> DataFrame:
+    """Distinct ids with a marker column, for left joins that test existence."""
     return ids.select(F.col(column)).distinct().withColumn(flag, F.lit(True))
 
 
+def _exists_lookup(ids: DataFrame, column: str, flag: str) -> DataFrame:
+    """Like :func:`_exists`, broadcast when the id set is within the lookup size limit."""
+    return sized_lookup(_exists(ids, column, flag))
+
+
 def staging_quality_report(raw: RawTables) -> DataFrame:
     """Violations per (table, check); a check that finds nothing reports 0."""
     parts: list[DataFrame] = []
@@ -62,7 +69,7 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
             "bad_other_stamp": F.count_if(other_bad),
         },
     )
-    known_customers = _exists(raw.customers, "customer_id", "_known")
+    known_customers = _exists_lookup(raw.customers, "customer_id", "_known")
     add(
         "shop_orders",
         orders.join(known_customers, "customer_id", "left"),
@@ -70,8 +77,8 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
     )
     items = (
         raw.items.join(_exists(orders, "order_id", "_o"), "order_id", "left")
-        .join(_exists(raw.products, "product_id", "_p"), "product_id", "left")
-        .join(_exists(raw.sellers, "seller_id", "_s"), "seller_id", "left")
+        .join(_exists_lookup(raw.products, "product_id", "_p"), "product_id", "left")
+        .join(_exists_lookup(raw.sellers, "seller_id", "_s"), "seller_id", "left")
     )
     add(
         "shop_order_items",
@@ -134,8 +141,8 @@ def orphan_order_items(raw: RawTables) -> DataFrame:
     )
     flagged = (
         items.join(_exists(raw.orders, "order_id", "_o"), "order_id", "left")
-        .join(_exists(raw.products, "product_id", "_p"), "product_id", "left")
-        .join(_exists(raw.sellers, "seller_id", "_s"), "seller_id", "left")
+        .join(_exists_lookup(raw.products, "product_id", "_p"), "product_id", "left")
+        .join(_exists_lookup(raw.sellers, "seller_id", "_s"), "seller_id", "left")
         .select(
             "order_id",
             "order_item_id",
@@ -233,7 +240,8 @@ def repeated_row_report(raw: RawTables, tables: tuple[str, ...] = REPEAT_CHECKED
 
 def customers_without_location(raw: RawTables) -> DataFrame:
     """Customers and sellers whose zip prefix has no geolocation point."""
-    zips = raw.geolocation.select(F.col("geolocation_zip_code_prefix").alias("_zip")).distinct()
+    # One row per zip prefix: bounded by the five-digit zip domain.
+    zips = bounded_broadcast(raw.geolocation.select(F.col("geolocation_zip_code_prefix").alias("_zip")).distinct())
     c = raw.customers.join(zips, F.col("customer_zip_code_prefix") == F.col("_zip"), "left_anti").select(
         F.lit("customer").alias("party"),
         F.col("customer_id").alias("party_id"),
