@@ -26,7 +26,7 @@ from starmart.functions import (
     title_case,
     validity_dates,
 )
-from starmart.operators import bounded_broadcast, null_safe_pair_join, with_dense_key
+from starmart.operators import bounded_broadcast, with_dense_key
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
@@ -214,11 +214,6 @@ def dim_payment(payments: DataFrame) -> DataFrame:
     )
 
 
-def lookup_payment_key(modes: DataFrame, dim: DataFrame) -> DataFrame:
-    """Attach payment_key to rows carrying a raw (type, installments) pair; NULL matches NULL."""
-    return null_safe_pair_join(modes, dim, ("payment_type", "payment_installments"), "left")
-
-
 def purchase_date_span(orders: DataFrame) -> DataFrame:
     """First and last purchase day (unparseable stamps ignored), order count and days spanned."""
     from starmart.functions import parse_stamp
