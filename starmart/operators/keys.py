@@ -8,7 +8,9 @@ rows. The per-partition
 row counts (one row per partition, so bounded by the partition count) are
 turned into starting offsets and broadcast back; the key is offset +
 position + 1. Every step is distributed and the data crosses the network
-once, in the range shuffle.
+once, in the range shuffle. The range shuffle uses
+``spark.sql.shuffle.partitions`` parts, which adaptive execution may merge
+for small inputs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import materialize, shuffle_partitions
+from starmart.session import materialize
 
 _PART = "_dense_part"
 _ROW = "_dense_row"
@@ -38,12 +40,12 @@ def with_dense_key(
     up to exact copies. The tagged rows are written once under the session's
     checkpoint folder, which keeps the numbering stable if tasks are retried.
     """
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     columns = df.columns
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input into fewer partitions; merged ranges keep their order.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     tagged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        ranged.sortWithinPartitions(*order_by)
         .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW))
     )
     tagged = materialize(tagged, f"dense-{key}")

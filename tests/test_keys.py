@@ -33,3 +33,12 @@ def test_dense_key_start_offset(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id string")
     assert with_dense_key(df, "k", [F.col("id").asc()]).count() == 0
+
+
+def test_dense_key_with_session_partitioning(spark):
+    # Default partitioning: adaptive execution may merge adjacent ranges.
+    df = spark.range(0, 20000).select((F.col("id") * 7919 % 20011).cast("string").alias("id")).repartition(6)
+    keyed = with_dense_key(df, "k", [F.col("id").asc()])
+    got = sorted(tuple(r) for r in keyed.select("k", "id").collect())
+    want = sorted(tuple(r) for r in df.select(F.row_number().over(Window.orderBy("id")).alias("k"), "id").collect())
+    assert got == want
