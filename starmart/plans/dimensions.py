@@ -19,6 +19,7 @@ from starmart.functions import (
     date_key,
     normalize_token,
     pad_zip,
+    parse_stamp,
     parse_stamp_strict,
     prettify_label,
     round_half_even,
@@ -113,21 +114,25 @@ def dim_seller(sellers: DataFrame, geolocation: DataFrame, as_of: _dt.date = DEF
     return with_dense_key(rows, "seller_key", [F.col("seller_id").asc()])
 
 
-def product_rows(products: DataFrame, category_names: DataFrame) -> DataFrame:
+def product_rows(products: DataFrame, category_names: DataFrame, normalize_lookup: bool = False) -> DataFrame:
     """Products with prettified and translated category and zero-filled measures.
 
-    The translation is looked up with the prettified name against the raw
-    lookup key, exactly, so snake-case keys do not match and the prettified
-    name stands in for the English one.
+    By default the translation is looked up with the prettified name against
+    the raw lookup key, exactly, so snake-case keys do not match and the
+    prettified name stands in for the English one. With ``normalize_lookup``
+    the lookup keys are prettified too, so snake-case keys translate.
     """
     pretty = prettify_label(F.col("product_category_name"))
+    key = F.col("product_category_name")
     # The translation list is a fixed, small table.
-    names = bounded_broadcast(
-        category_names.select(
-            F.col("product_category_name").alias("_lookup_key"),
-            F.col("product_category_name_english").alias("_english"),
-        )
+    lookup = category_names.select(
+        (prettify_label(key) if normalize_lookup else key).alias("_lookup_key"),
+        F.col("product_category_name_english").alias("_english"),
     )
+    if normalize_lookup:
+        # Keys that prettify alike take the smallest English name, deterministically.
+        lookup = lookup.groupBy("_lookup_key").agg(F.min("_english").alias("_english"))
+    names = bounded_broadcast(lookup)
     p = products.withColumn("_pretty", pretty)
     joined = p.join(names, p["_pretty"] == names["_lookup_key"], "left")
     return joined.select(
@@ -169,17 +174,22 @@ def dim_location(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(orders: DataFrame) -> DataFrame:
+def dim_date(orders: DataFrame, span_columns: tuple[str, ...] = ()) -> DataFrame:
     """Calendar from the first to the last purchase day, both included.
 
     Every purchase stamp must parse; one that does not fails the job. The
     bounds are one global aggregate and the spine is generated from two
     dates, so the calendar's size depends on the date span only.
+    ``span_columns`` names further stamp columns (for example the customer
+    delivery stamp) whose parseable values widen the calendar, so that
+    reports by those dates keep days after the last purchase.
     """
     purchased = parse_stamp_strict(F.col("order_purchase_timestamp"), "purchase stamp")
-    bounds = orders.agg(
-        F.to_date(F.min(purchased)).alias("lo"), F.to_date(F.max(purchased)).alias("hi")
-    )
+    lows = [F.min(purchased)] + [F.min(parse_stamp(F.col(c))) for c in span_columns]
+    highs = [F.max(purchased)] + [F.max(parse_stamp(F.col(c))) for c in span_columns]
+    low = lows[0] if len(lows) == 1 else F.least(*lows)
+    high = highs[0] if len(highs) == 1 else F.greatest(*highs)
+    bounds = orders.agg(F.to_date(low).alias("lo"), F.to_date(high).alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
     d = F.col("full_date")
     return days.select(
@@ -216,8 +226,6 @@ def dim_payment(payments: DataFrame) -> DataFrame:
 
 def purchase_date_span(orders: DataFrame) -> DataFrame:
     """First and last purchase day (unparseable stamps ignored), order count and days spanned."""
-    from starmart.functions import parse_stamp
-
     purchased = parse_stamp(F.col("order_purchase_timestamp"))
     span = orders.agg(
         F.to_date(F.min(purchased)).alias("first_purchase_date"),

@@ -74,7 +74,11 @@ SALES_ITEM_COLUMNS = [
 
 
 def attach_order_data(
-    items: DataFrame, header: DataFrame, payments: DataFrame, reviews: DataFrame
+    items: DataFrame,
+    header: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    normalize_payments: bool = False,
 ) -> DataFrame:
     """Left-join each item to its order row, payment mode and review average.
 
@@ -82,7 +86,7 @@ def attach_order_data(
     missing still gets the payment mode and review average of its order id.
     Missing date keys become the unknown key and a missing late flag false.
     """
-    mode = order_payment_mode(payments)
+    mode = order_payment_mode(payments, normalize_payments)
     score = order_review_average(reviews).select("order_id", "review_score_avg")
     joined = items.join(header, "order_id", "left").join(mode, "order_id", "left").join(score, "order_id", "left")
     out = []
@@ -129,11 +133,16 @@ def fact_rows(
     payments: DataFrame,
     reviews: DataFrame,
     dims: KeyedDimensions,
+    normalize_payments: bool = False,
 ) -> DataFrame:
-    """Fact rows with every surrogate key resolved, before the rows are numbered."""
+    """Fact rows with every surrogate key resolved, before the rows are numbered.
+
+    ``normalize_payments`` votes on normalised payment types, so untidy
+    spellings find their payment dimension row instead of a NULL key.
+    """
     header = order_header(orders)
     header = lookup_join(header, dims.customer.select("customer_id", "customer_key"), "customer_id")
-    rows = attach_order_data(items, header, payments, reviews)
+    rows = attach_order_data(items, header, payments, reviews, normalize_payments)
     rows = null_safe_pair_join(
         rows,
         dims.payment.select("payment_type", "payment_installments", "payment_key"),
@@ -151,7 +160,8 @@ def fact_order(
     payments: DataFrame,
     reviews: DataFrame,
     dims: KeyedDimensions,
+    normalize_payments: bool = False,
 ) -> DataFrame:
     """The published sales fact: surrogate keys, date keys, measures; sales_key by item."""
-    rows = fact_rows(items, orders, payments, reviews, dims)
+    rows = fact_rows(items, orders, payments, reviews, dims, normalize_payments)
     return with_dense_key(rows, "sales_key", [F.col("order_id").asc(), F.col("order_item_id").asc()])

@@ -17,8 +17,10 @@ from starmart.functions import (
     coerce_int,
     date_key,
     elapsed_days,
+    normalize_token,
     parse_stamp,
     round_half_even,
+    sentinel_to_null,
 )
 
 # Raw stamp columns and the names of their parsed forms, in table order.
@@ -59,15 +61,21 @@ def order_delivery_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_payment_mode(payments: DataFrame) -> DataFrame:
+def order_payment_mode(payments: DataFrame, normalize_payments: bool = False) -> DataFrame:
     """Dominant raw payment type and, independently, dominant installments per order.
 
     Every payment row counts (copies included) and value does not weigh.
     Types compare exactly; ties go to the smallest value; installments are
-    read as truncated numbers with junk as 1 before the vote.
+    read as truncated numbers with junk as 1 before the vote. With
+    ``normalize_payments`` the types are normalised (trimmed, lower-cased,
+    'not_defined' as NULL) before the vote, as the payment dimension is, so
+    untidy spellings still find their dimension row.
     """
+    kind = F.col("payment_type")
+    if normalize_payments:
+        kind = sentinel_to_null(normalize_token(kind), "not_defined")
     return payments.groupBy("order_id").agg(
-        F.mode("payment_type", deterministic=True).alias("payment_type"),
+        F.mode(kind, deterministic=True).alias("payment_type"),
         F.mode(coerce_int(F.col("payment_installments")), deterministic=True)
         .cast("bigint")
         .alias("payment_installments"),

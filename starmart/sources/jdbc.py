@@ -9,7 +9,7 @@ it inside the database in one statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str], batch_size: int = 10_000) -> None:
@@ -18,3 +18,13 @@ def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, s
         df.write.mode("overwrite").option("batchsize", batch_size).option("truncate", "false").jdbc(
             url, name, properties=properties
         )
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """A whole database table as a DataFrame."""
+    return spark.read.jdbc(url, table, properties=properties)
+
+
+def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[str, str]) -> DataFrame:
+    """The result of ``query`` run inside the database, so its projection happens at the source."""
+    return spark.read.format("jdbc").options(url=url, query=query, **properties).load()
