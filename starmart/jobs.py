@@ -405,3 +405,18 @@ def payment_type_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def purchase_date_span(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First and last purchase day, parseable orders and days spanned."""
     return D.purchase_date_span(_raw(spark, raw_dir).orders)
+
+
+def category_review_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly review score per product category."""
+    return A.category_review_trend(_star(spark, raw_dir))
+
+
+def seller_on_time_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly on-time delivery rate per seller state."""
+    return A.seller_on_time_trend(_star(spark, raw_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, spend and active months per buyer."""
+    return A.customer_lifetime_value(_raw(spark, raw_dir))

@@ -435,3 +435,55 @@ __all__ = [
     "top_categories_per_state",
     "weekend_purchase_share",
 ]
+
+
+def category_review_trend(star: Star) -> DataFrame:
+    """Monthly item-weighted review score per prettified category, by purchase month."""
+    f = star.with_product(star.with_calendar(star.fact, "purchase_date_key", "year", "month"), "product_category_name")
+    g = f.groupBy("product_category_name", "year", "month").agg(item_count(), *review_parts())
+    return g.select(
+        "product_category_name",
+        "year",
+        "month",
+        "items_sold",
+        F.col("_review_n").alias("reviewed_items"),
+        review_mean(2).alias("avg_review_score"),
+    )
+
+
+def seller_on_time_trend(star: Star) -> DataFrame:
+    """Delivered and late items and on-time rate per seller state and delivery month."""
+    delivered = star.fact.where(F.col("delivery_time_days").isNotNull())
+    f = star.with_seller(star.with_calendar(delivered, "delivery_date_key", "year", "month"), "seller_state")
+    g = f.groupBy("seller_state", "year", "month").agg(item_count("delivered_items"), late_count("late_items"))
+    on_time = half_up_ratio((F.col("delivered_items") - F.col("late_items")) * 100, F.col("delivered_items"), 2)
+    return g.select("seller_state", "year", "month", "delivered_items", "late_items", on_time.alias("on_time_rate"))
+
+
+def customer_lifetime_value(raw: RawTables) -> DataFrame:
+    """Per buyer (customer_unique_id): orders, spend, first and last purchase month, active months.
+
+    Orders with an unknown customer or an unparseable purchase stamp are
+    ignored. Item revenue is summed per order before the join to buyers.
+    """
+    orders = _buyer_orders(raw).select(
+        "order_id", "customer_unique_id", F.trunc("purchased_at", "month").alias("month")
+    )
+    spend = raw.items.groupBy("order_id").agg(
+        F.sum(F.col("price").cast("decimal(12,2)") + F.col("freight_value").cast("decimal(12,2)")).alias("_spend")
+    )
+    g = orders.join(spend, "order_id", "left").groupBy("customer_unique_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("_spend").alias("_spend"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("active_months"),
+    )
+    return g.select(
+        "customer_unique_id",
+        "orders",
+        money("_spend").alias("spend"),
+        F.col("first_month").cast("date").alias("first_month"),
+        F.col("last_month").cast("date").alias("last_month"),
+        "active_months",
+    )

@@ -210,3 +210,35 @@ GROUP BY 1 ORDER BY 1""",
 )
 
 QUERIES["delivery_distance_bands"] = DELIVERY_DISTANCE_BANDS_SQL
+
+CATEGORY_REVIEW_TREND_SQL = with_ctes(
+    STAR_CTES,
+    f"""SELECT p.product_category_name, d.year, d.month, CAST(count(*) AS BIGINT) AS items_sold,
+  CAST(count(f.review_score_avg) AS BIGINT) AS reviewed_items, {REVIEW_MEAN} AS avg_review_score
+FROM sales f JOIN calendar d ON d.date_key = f.purchase_date_key JOIN product_rows p ON p.product_id = f.product_id
+GROUP BY 1, 2, 3""",
+)
+
+SELLER_ON_TIME_TREND_SQL = with_ctes(
+    STAR_CTES,
+    f"""SELECT s.seller_state, d.year, d.month, CAST(count(*) AS BIGINT) AS delivered_items, CAST({LATE} AS BIGINT) AS late_items,
+  {half_up_sql(f"100 * (count(*) - {LATE})", "count(*)", 2)} AS on_time_rate
+FROM sales f JOIN calendar d ON d.date_key = f.delivery_date_key JOIN seller_rows s ON s.seller_id = f.seller_id
+WHERE f.delivery_time_days IS NOT NULL GROUP BY 1, 2, 3""",
+)
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(
+    STAR_CTES,
+    f"""SELECT c.customer_unique_id, CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders, {money_sql("sum(s.spend)")} AS spend,
+  CAST(min(date_trunc('month', o.purchased_at)) AS DATE) AS first_month,
+  CAST(max(date_trunc('month', o.purchased_at)) AS DATE) AS last_month,
+  CAST(count(DISTINCT date_trunc('month', o.purchased_at)) AS BIGINT) AS active_months
+FROM stamp_orders o JOIN shop_customers c ON c.customer_id = o.customer_id
+LEFT JOIN (SELECT order_id, sum(CAST(price AS DECIMAL(12,2)) + CAST(freight_value AS DECIMAL(12,2))) AS spend
+           FROM shop_order_items GROUP BY order_id) s ON s.order_id = o.order_id
+WHERE o.purchased_at IS NOT NULL GROUP BY c.customer_unique_id""",
+)
+
+QUERIES["category_review_trend"] = CATEGORY_REVIEW_TREND_SQL
+QUERIES["seller_on_time_trend"] = SELLER_ON_TIME_TREND_SQL
+QUERIES["customer_lifetime_value"] = CUSTOMER_LIFETIME_VALUE_SQL
