@@ -17,21 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating one only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext handle (remote clients)
+        sc = None
+    if sc is not None:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        if configured:
+            sc.setCheckpointDir(configured)
+            return sc.getCheckpointDir()
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running jobs"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-checkpoint-"))
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-checkpoint-"))
-    return sc.getCheckpointDir()
+    if configured:
+        return configured
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running jobs")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
