@@ -410,31 +410,6 @@ def category_revenue_by_month(star: Star) -> DataFrame:
     )
 
 
-__all__ = [
-    "approx_distinct_buyers_by_month",
-    "approx_orders_by_state",
-    "basket_size_distribution",
-    "category_revenue_by_month",
-    "customer_cohort_retention",
-    "delivery_distance_bands",
-    "delivery_performance_by_state",
-    "delivery_time_quantiles",
-    "estimate_accuracy",
-    "freight_share_by_category",
-    "installments_profile",
-    "monthly_revenue_growth",
-    "repeat_customers",
-    "revenue",
-    "revenue_by_seller_state",
-    "revenue_by_state_month",
-    "review_score_by_lateness",
-    "review_response_time",
-    "running_revenue_total",
-    "seller_customer_state_flows",
-    "seller_scorecard",
-    "top_categories_per_state",
-    "weekend_purchase_share",
-]
 
 
 def category_review_trend(star: Star) -> DataFrame:
@@ -487,3 +462,32 @@ def customer_lifetime_value(raw: RawTables) -> DataFrame:
         F.col("last_month").cast("date").alias("last_month"),
         "active_months",
     )
+
+
+__all__ = [
+    "approx_distinct_buyers_by_month",
+    "approx_orders_by_state",
+    "basket_size_distribution",
+    "category_revenue_by_month",
+    "category_review_trend",
+    "customer_cohort_retention",
+    "customer_lifetime_value",
+    "delivery_distance_bands",
+    "delivery_performance_by_state",
+    "delivery_time_quantiles",
+    "estimate_accuracy",
+    "freight_share_by_category",
+    "installments_profile",
+    "monthly_revenue_growth",
+    "repeat_customers",
+    "revenue_by_seller_state",
+    "revenue_by_state_month",
+    "review_response_time",
+    "review_score_by_lateness",
+    "running_revenue_total",
+    "seller_customer_state_flows",
+    "seller_on_time_trend",
+    "seller_scorecard",
+    "top_categories_per_state",
+    "weekend_purchase_share",
+]

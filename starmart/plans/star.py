@@ -34,31 +34,32 @@ class Star:
     payments: DataFrame
     keyed: bool
 
+    def _key(self, dim: str) -> str:
+        return f"{dim}_key" if self.keyed else f"{dim}_id"
+
+    def _attach(self, dim: str, table: DataFrame, fact: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+        key = self._key(dim)
+        lookup = table.select(key, *[c for c in cols if c != key])
+        return fact.join(sized_lookup(lookup), key)
+
     def with_customer(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join customer attributes ``cols``; items without a known customer drop out."""
-        key = "customer_key" if self.keyed else "customer_id"
-        return fact.join(sized_lookup(self.customers.select(key, *[c for c in cols if c != key])), key)
+        return self._attach("customer", self.customers, fact, cols)
 
     def with_seller(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join seller attributes ``cols``; unknown sellers drop out."""
-        key = "seller_key" if self.keyed else "seller_id"
-        return fact.join(sized_lookup(self.sellers.select(key, *[c for c in cols if c != key])), key)
+        return self._attach("seller", self.sellers, fact, cols)
 
     def with_product(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join product attributes ``cols``; unknown products drop out."""
-        key = "product_key" if self.keyed else "product_id"
-        return fact.join(sized_lookup(self.products.select(key, *[c for c in cols if c != key])), key)
+        return self._attach("product", self.products, fact, cols)
 
     def with_payment(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join payment attributes; orders whose dominant pair has no row drop out."""
         if self.keyed:
             return fact.join(sized_lookup(self.payments.select("payment_key", *cols)), "payment_key")
         pair = ("payment_type", "payment_installments")
-        dim = self.payments.select(*pair).withColumn("_known", F.lit(True))
-        return null_safe_pair_join(fact, dim, pair, "inner").drop("_known")
-
-    def _key(self, dim: str) -> str:
-        return f"{dim}_key" if self.keyed else f"{dim}_id"
+        return null_safe_pair_join(fact, self.payments.select(*pair), pair, "inner")
 
     def rollup(self, dim: str, measures: list, *cols: str) -> DataFrame:
         """Aggregate the fact per member of ``dim`` first, then attach the member's ``cols``.
