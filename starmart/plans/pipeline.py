@@ -29,11 +29,11 @@ from starmart.sources.warehouse import TableStore, new_version
 def stage_raw_tables(raw: RawTables, staging: TableStore, names: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Copy each raw table under its declared schema into staging, replacing it whole.
 
-    Rows are neither dropped, added, deduplicated nor altered. Returns one row
-    per staged table with its row count.
+    Rows are neither dropped, added, deduplicated nor altered. All tables are
+    published in one commit, so the staging area switches to the new copies
+    together. Returns one row per staged table with its row count.
     """
-    for name in names:
-        staging.replace(name, raw[name], RAW_SCHEMAS[name])
+    staging.publish({name: raw[name] for name in names}, schemas={name: RAW_SCHEMAS[name] for name in names})
     return staging.row_counts(list(names))
 
 

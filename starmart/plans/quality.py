@@ -51,9 +51,16 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
     for name in RAW_TABLES:
         df = raw[name]
         first = df.columns[0]
-        add(name, df, {"null_first_column": F.count_if(F.col(first).isNull())})
-        counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        add(name, counts, {"repeated_rows": F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))})
+        # One grouped pass gives both generic checks: copies and NULL first columns.
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        add(
+            name,
+            groups,
+            {
+                "null_first_column": F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)),
+                "repeated_rows": F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)),
+            },
+        )
 
     orders = raw.orders
     other_bad = reduce(
