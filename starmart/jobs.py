@@ -158,9 +158,8 @@ def build_fact_order(
 ) -> DataFrame:
     """Build the sales fact and publish it together with the dimensions it references."""
     store = TableStore(spark, target) if target else _scratch_store(spark, "warehouse")
-    tables = warehouse_tables(_raw(spark, raw_dir), as_of)
-    keep = ["dim_customer", "dim_seller", "dim_product", "dim_payment", "fact_order"]
-    store.publish({n: tables[n] for n in keep}, schemas=WAREHOUSE_SCHEMAS)
+    keep = ("dim_customer", "dim_seller", "dim_product", "dim_payment", "fact_order")
+    store.publish(warehouse_tables(_raw(spark, raw_dir), as_of, keep), schemas=WAREHOUSE_SCHEMAS)
     return store.read("fact_order")
 
 
@@ -227,7 +226,7 @@ def csv_round_trip(spark: SparkSession, raw_dir: str, target: str | None = None)
 def partitioned_fact_export(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
     """Build the fact and write it partitioned by purchase year and month; rows per partition."""
     folder = target or scratch_path(spark, "fact-by-month")
-    fact = warehouse_tables(_raw(spark, raw_dir))["fact_order"]
+    fact = warehouse_tables(_raw(spark, raw_dir), names=("fact_order",))["fact_order"]
     return P.partitioned_fact_export(fact, folder)
 
 

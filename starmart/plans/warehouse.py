@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators import with_dense_key
 from starmart.plans import dimensions as D
 from starmart.plans.facts import KeyedDimensions, fact_order
-from starmart.schemas import WAREHOUSE_SCHEMAS
+from starmart.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from starmart.sources.raw import RawTables
 
 
@@ -74,16 +74,22 @@ def keyed_dimensions(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> Keyed
     return LazyDimensions(raw, as_of)
 
 
-def warehouse_tables(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All seven warehouse tables, in publication order."""
+def warehouse_tables(
+    raw: RawTables,
+    as_of: _dt.date = D.DEFAULT_AS_OF,
+    names: tuple[str, ...] = WAREHOUSE_TABLES,
+) -> dict[str, DataFrame]:
+    """The requested warehouse tables, in publication order; only those are built."""
     dims = keyed_dimensions(raw, as_of)
-    fact = fact_order(raw.items, raw.orders, raw.payments, raw.reviews, dims)
-    return {
-        "dim_customer": dims.customer,
-        "dim_seller": dims.seller,
-        "dim_product": dims.product,
-        "dim_location": dims.location,
-        "dim_date": dims.date,
-        "dim_payment": dims.payment,
-        "fact_order": conform_to_warehouse("fact_order", fact),
+    builders = {
+        "dim_customer": lambda: dims.customer,
+        "dim_seller": lambda: dims.seller,
+        "dim_product": lambda: dims.product,
+        "dim_location": lambda: dims.location,
+        "dim_date": lambda: dims.date,
+        "dim_payment": lambda: dims.payment,
+        "fact_order": lambda: conform_to_warehouse(
+            "fact_order", fact_order(raw.items, raw.orders, raw.payments, raw.reviews, dims)
+        ),
     }
+    return {name: builders[name]() for name in WAREHOUSE_TABLES if name in names}
