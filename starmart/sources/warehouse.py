@@ -2,18 +2,20 @@
 
 Layout under a root folder::
 
-    <root>/<table>/<version>/      Parquet files of one version of a table
-    <root>/_commits/<version>      commit marker: JSON {table: version, ...}
+    <root>/<table>/<version>/<attempt>/  Parquet files of one write of a table
+    <root>/_commits/<version>            commit marker: JSON {table: "<table>/<version>/<attempt>", ...}
 
-A writer first writes every table of a publication into its own version
-folder, then creates one commit marker naming them. Creating the marker is
-the only visible step and is atomic, so readers see either all tables of a
+A writer first writes every table of a publication into fresh folders, then
+creates one commit marker naming them. Creating the marker is the only
+visible step and is atomic, so readers see either all tables of a
 publication or none of them, and an interrupted run leaves only unreferenced
-folders behind. A reader takes, per table, the version named by the latest
-commit that includes the table.
+folders behind. A reader takes, per table, the folder named by the latest
+commit that includes the table. Nothing is ever deleted or overwritten.
 
 Versions sort by time. A caller that reruns an interrupted publication may
-pass the same ``version``: its folders are overwritten before the commit.
+pass the same ``version``; its tables are written again into new attempt
+folders, and the commit names those, so leftovers of the stopped run are
+replaced in the published warehouse without being touched.
 """
 
 from __future__ import annotations
@@ -47,15 +49,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _table_path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/{version}"
+        self._pending: dict[str, dict[str, str]] = {}
 
     def _commit_path(self, version: str) -> str:
         return f"{self.root}/{COMMITS}/{version}"
 
     def commits(self) -> list[tuple[str, dict[str, str]]]:
-        """All commits, oldest first."""
+        """All commits, oldest first: version and table-to-folder mapping."""
         entries = [e for e in list_folder(self.spark, f"{self.root}/{COMMITS}") if not e.name.startswith(".")]
         out = []
         for e in sorted(entries, key=lambda e: e.name):
@@ -63,7 +63,7 @@ class TableStore:
         return out
 
     def current_versions(self) -> dict[str, str]:
-        """Table name to its published version folder."""
+        """Table name to its published folder, relative to the root."""
         current: dict[str, str] = {}
         for _, tables in self.commits():
             current.update(tables)
@@ -74,22 +74,29 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The published version of a table."""
-        versions = self.current_versions()
-        if name not in versions:
+        folders = self.current_versions()
+        if name not in folders:
             raise KeyError(f"no published table {name!r} under {self.root}")
-        return self.spark.read.parquet(self._table_path(name, versions[name]))
+        return self.spark.read.parquet(f"{self.root}/{folders[name]}")
 
     def write_version(self, name: str, df: DataFrame, version: str, schema: StructType | None = None) -> None:
-        """Write one table's files for ``version`` without publishing them."""
+        """Write one table's files for ``version`` into a fresh folder, without publishing them."""
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        df.write.mode("overwrite").parquet(self._table_path(name, version))
+        folder = f"{name}/{version}/{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        self._pending.setdefault(version, {})[name] = folder
 
     def commit(self, version: str, names: list[str]) -> None:
-        """Publish the written tables of ``version`` in one atomic step."""
+        """Publish the tables this store wrote for ``version`` in one atomic step."""
         if exists(self.spark, self._commit_path(version)):
             raise AlreadyCommittedError(version)
-        write_text_atomically(self.spark, self._commit_path(version), json.dumps({n: version for n in names}))
+        written = self._pending.get(version, {})
+        missing = [n for n in names if n not in written]
+        if missing:
+            raise KeyError(f"tables not written for version {version}: {', '.join(missing)}")
+        write_text_atomically(self.spark, self._commit_path(version), json.dumps({n: written[n] for n in names}))
+        self._pending.pop(version, None)
 
     def publish(
         self,
