@@ -27,15 +27,17 @@ def broadcast_row_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def sized_lookup(lookup: DataFrame) -> DataFrame:
+def sized_lookup(lookup: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup table if its counted rows are within the configured limit.
 
-    The count is an action on the lookup side only (cheap for the
-    materialised or narrow tables passed here). Above the limit the table is
-    returned as is and the join shuffles both sides; adaptive execution then
-    splits partitions that a hot key makes too large.
+    ``bound`` may name a cheaper table with at least as many rows as the
+    lookup (for example the raw table a dimension is built from one-to-one);
+    it is counted instead. The count is an action on that side only. Above
+    the limit the table is returned as is and the join shuffles both sides;
+    adaptive execution then splits partitions that a hot key makes too large.
     """
-    if lookup.count() <= broadcast_row_limit(lookup):
+    rows = (bound if bound is not None else lookup).count()
+    if rows <= broadcast_row_limit(lookup):
         return F.broadcast(lookup)
     return lookup
 

@@ -13,7 +13,7 @@ Reports are written once against a ``Star`` and work in two settings:
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ class Star:
     calendar: DataFrame
     payments: DataFrame
     keyed: bool
+    # Per dimension, a cheap table with at least as many rows, counted for the broadcast check.
+    bounds: dict[str, DataFrame] = field(default_factory=dict)
 
     def _key(self, dim: str) -> str:
         return f"{dim}_key" if self.keyed else f"{dim}_id"
@@ -40,7 +42,7 @@ class Star:
     def _attach(self, dim: str, table: DataFrame, fact: DataFrame, cols: tuple[str, ...]) -> DataFrame:
         key = self._key(dim)
         lookup = table.select(key, *[c for c in cols if c != key])
-        return fact.join(sized_lookup(lookup), key)
+        return fact.join(sized_lookup(lookup, self.bounds.get(dim)), key)
 
     def with_customer(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join customer attributes ``cols``; items without a known customer drop out."""
@@ -95,6 +97,7 @@ def star_from_raw(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> Star:
         calendar=D.dim_date(raw.orders),
         payments=D.payment_methods(raw.payments),
         keyed=False,
+        bounds={"customer": raw.customers, "seller": raw.sellers, "product": raw.products},
     )
 
 
