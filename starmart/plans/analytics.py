@@ -26,7 +26,6 @@ from starmart.plans.measures import (
     order_count,
     review_mean,
     review_parts,
-    revenue,
     revenue_sum,
 )
 from starmart.plans.orders import order_delivery_metrics, order_review_average
