@@ -16,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from starmart.llm.texts import keyed_texts, sliced
 from starmart.llm.vocabulary import SPLIT_PATTERN
 
 NO_PAIR = np.int32(2**31 - 1)
 WIDTHS = (4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 128, 256)
-CACHED_PIECES = 400_000
-MATRIX_CELLS = 2_000_000
+CACHED_PIECES = 250_000
+MATRIX_CELLS = 1_000_000
 
 
 class PairTable:
@@ -206,16 +207,17 @@ def encode_column(df: DataFrame, tokens: list[bytes], text: str = "text", ids: s
 
     A column already named ``ids`` is replaced. Null texts give an empty array.
     """
-    from pyspark.sql import functions as F
-
     vocabulary = tuple(tokens)
+    others = df.drop(ids)
+    at = others.columns.index(text)
+    schema = StructType([*others.schema.fields, StructField(ids, ArrayType(IntegerType(), False), False)])
 
-    @F.pandas_udf("array<int>")
-    def encode(texts):
-        import pandas as pd
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary, pattern)
-        values = texts.fillna("").tolist()
-        return pd.Series([found.astype(np.int32) for start in range(0, len(values), 500) for found in own.encode(values[start : start + 500])], dtype=object)
+        for batch, texts in sliced(batches, at):
+            found = own.encode([value or "" for value in texts])
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
 
-    return df.withColumn(ids, encode(F.col(text)))
+    return others.mapInArrow(run, schema)

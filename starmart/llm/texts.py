@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def keyed_texts(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -26,10 +26,11 @@ def sliced(batches: Iterator[pa.RecordBatch], column: int, chars: int = SLICE_CH
         start, size, held = 0, 0, []
         for at, value in enumerate(batch.column(column)):
             text = value.as_py()
-            if held and size + len(text) > chars:
+            length = len(text or "")
+            if held and size + length > chars:
                 yield batch.slice(start, at - start), held
                 start, size, held = at, 0, []
             held.append(text)
-            size += len(text)
+            size += length
         if held:
             yield batch.slice(start), held
