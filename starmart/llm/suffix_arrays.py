@@ -99,14 +99,6 @@ def anchor_length(length: int) -> int:
     return max(1, length * 3 // 4)
 
 
-def sorted_ranks(keys: np.ndarray) -> np.ndarray:
-    """Rank of each key among the distinct keys, from 1 on."""
-    order = np.argsort(keys, kind="stable")
-    new = np.empty(len(keys), np.int64)
-    new[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0) + 1
-    return new
-
-
 def suffix_order(laid: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Suffix array of all rows, with rows and starts flattened; equal suffixes keep the order of rows.
 
@@ -114,41 +106,34 @@ def suffix_order(laid: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     groups of one suffix are final and leave the sorting.
     """
     rows, width = laid.shape
-    depth = width
     inside = np.arange(width) < lengths[:, None]
     ranks = np.where(inside, laid.astype(np.int64) + 1, 0)
     for step in (1, 2):  # four bytes at once
         ranks[:, :-step] = (ranks[:, :-step] << (9 * step)) | ranks[:, step:]
         ranks[:, -step:] <<= 9 * step
-    flat = sorted_ranks(ranks.ravel())
-    reach = min(4, depth)
-    order = np.argsort(flat, kind="stable")
-    while reach < depth:
-        ahead = min(reach, depth - reach)
-        table = flat.reshape(rows, width)
-        later = np.zeros_like(table)
-        later[:, : width - ahead] = table[:, ahead:]
-        grouped = flat[order]
-        border = np.diff(grouped, prepend=-1) != 0
-        open_ = ~(border & np.append(border[1:], True))
-        some = order[open_]
-        if not len(some):
+    flat = ranks.ravel()
+    order = np.argsort(flat)
+    places = np.arange(1, len(order) + 1)
+    border = np.diff(flat[order], prepend=-1) != 0
+    ranked = np.maximum.accumulate(np.where(border, places, 0))
+    reach = 4
+    while True:
+        flat = np.zeros(rows * width + width, np.int64)
+        flat[order] = ranked
+        open_ = np.flatnonzero(~(border & np.append(border[1:], True)))
+        if reach >= width or not len(open_):
             break
-        keys = later.ravel()[some]
-        inner = np.lexsort((keys, flat[some]))
-        some, keys = some[inner], keys[inner]
-        order[open_] = some
-        heads = flat[some]
-        changed = (np.diff(heads, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0)
-        # New ranks are places in the order, which keeps ranks of finished groups comparable.
-        at = np.flatnonzero(open_)
-        places = np.arange(1, len(order) + 1)
-        new = np.maximum.accumulate(np.where(border, places, 0))
-        firsts = np.maximum.accumulate(np.where(changed, at + 1, 0))
-        new[at] = firsts
-        flat = np.empty_like(flat)
-        flat[order] = new
-        reach += ahead
+        some = order[open_]
+        later = np.where(some % width + reach < width, flat[some + reach], 0)
+        keys = ranked[open_] * (len(order) + 1) + later
+        inner = np.argsort(keys)
+        order[open_], keys = some[inner], keys[inner]
+        # Ranks are places in the order, so those of finished groups stay comparable.
+        border[open_] = np.diff(keys, prepend=-1) != 0
+        ranked = np.maximum.accumulate(np.where(border, places, 0))
+        reach *= 2
+    if len(open_):
+        order[open_] = order[open_][np.argsort(ranked[open_] * (len(order) + 1) + order[open_])]
     return order
 
 
@@ -274,8 +259,8 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
     )
 
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    shard = F.pmod(F.xxhash64("around"), F.ceil(F.col("kinds") / shard_contexts)).cast("int")
-    sought = kinds.join(mixed, "anchor").select("first.*", F.struct("at", "anchor", shard.alias("shard"), (F.col("kinds") > shard_contexts).alias("spread")).alias("place"))
+    shards = F.ceil(F.col("kinds") / shard_contexts).cast("int")
+    sought = kinds.join(mixed, "anchor").select("first.*", F.struct("at", "anchor", F.pmod(F.xxhash64("around"), shards).cast("int").alias("shard"), shards.alias("shards")).alias("place"))
     per_text = sought.groupBy("key", "text_hash").agg(F.collect_list("place").alias("places"))
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,11 +274,11 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
                 yield pa.RecordBatch.from_pylist(rows, schema=context_schema)
 
     context_schema = pa.schema(
-        [key_field, ("text_hash", pa.int64()), ("anchor", pa.int64()), ("shard", pa.int32()), ("spread", pa.bool_()), ("from", pa.int32()), ("lead", pa.int32()), ("context", pa.binary())]
+        [key_field, ("text_hash", pa.int64()), ("anchor", pa.int64()), ("shard", pa.int32()), ("shards", pa.int32()), ("from", pa.int32()), ("lead", pa.int32()), ("context", pa.binary())]
     )
     # A text that occurs in several equal rows needs its surroundings only once.
     wanted = texts.join(per_text, ["key", "text_hash"]).select("key", "text_hash", "text", "places")
-    contexts = wanted.mapInArrow(cut_contexts, f"{key_type}, anchor long, shard int, spread boolean, `from` int, lead int, context binary")
+    contexts = materialize(wanted.mapInArrow(cut_contexts, f"{key_type}, anchor long, shard int, shards int, `from` int, lead int, context binary"), "anchor-contexts")
     sharded = contexts.repartition(shuffle_partitions(spark), "anchor", "shard").sortWithinPartitions("anchor", "shard")
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +293,6 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
             yield from sorted_shard(held)
 
     def sorted_shard(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        spread = np.array([row["spread"] for row in rows])
         keep = near_repeats([row["context"] for row in rows], np.array([row["lead"] for row in rows]), length)
         own = [row for row, near in zip(rows, keep) if near]
         found = []
@@ -317,22 +301,81 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
             identity = np.array([texts_seen.setdefault((row["key"], row["text_hash"]), len(texts_seen)) << 40 | row["from"] for row in own])
             for row, flags in zip(own, repeated_starts([row["context"] for row in own], identity, length)):
                 for start, end in joined_spans(np.flatnonzero(flags), length):
-                    found.append({"key": row["key"], "text_hash": row["text_hash"], "start": row["from"] + start, "end": row["from"] + end, "string": None})
-        for at in np.flatnonzero(spread).tolist():
-            row = rows[at]
-            data = np.frombuffer(row["context"], np.uint8)
-            starts = np.arange(max(0, len(data) - length + 1))
-            for start, string in zip(starts.tolist(), StringHashes(data).of(starts, starts + length).view(np.int64).tolist()):
-                found.append({"key": row["key"], "text_hash": row["text_hash"], "start": row["from"] + start, "end": row["from"] + start + length, "string": string})
+                    found.append({"key": row["key"], "text_hash": row["text_hash"], "start": row["from"] + start, "end": row["from"] + end})
         yield pa.RecordBatch.from_pylist(found, schema=span_schema)
 
-    span_schema = pa.schema([key_field, ("text_hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("string", pa.int64())])
-    from_shards = materialize(sharded.mapInArrow(sort_shards, f"{key_type}, start int, end int, string long"), "sorted-shards")
-    # Strings of anchors that were spread meet those of the other shards in sorted order.
-    single = from_shards.where("string is not null").distinct()
-    met = single.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    across = single.join(met, "string")
-    spans = whole.unionByName(from_shards.where("string is null").drop("string")).unionByName(across.drop("string"))
+    span_schema = pa.schema([key_field, ("text_hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    span_type = f"{key_type}, start int, end int"
+    from_shards = sharded.mapInArrow(sort_shards, span_type)
+
+    def sorted_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each batch, its strings sorted by hash, dealt to as many parts as the anchor has shards."""
+        for batch in batches:
+            rows = batch.to_pylist()
+            groups: dict[tuple[int, int], list[dict]] = {}
+            for row in rows:
+                groups.setdefault((row["anchor"], row["shards"]), []).append(row)
+            for (anchor, parts), own in groups.items():
+                strings, owners, starts = [], [], []
+                for at, row in enumerate(own):
+                    places = np.arange(max(0, len(row["context"]) - length + 1))
+                    strings.append(StringHashes(np.frombuffer(row["context"], np.uint8)).of(places, places + length))
+                    owners.append(np.full(len(places), at))
+                    starts.append(places + row["from"])
+                strings, owners, starts = map(np.concatenate, (strings, owners, starts))
+                order = np.lexsort((strings, strings % np.uint64(parts)))
+                strings, owners, starts = strings[order], owners[order], starts[order]
+                part_of = strings % np.uint64(parts)
+                for part in np.unique(part_of).tolist():
+                    inner = slice(np.searchsorted(part_of, part, "left"), np.searchsorted(part_of, part, "right"))
+                    used, index = np.unique(owners[inner], return_inverse=True)
+                    yield pa.RecordBatch.from_pylist(
+                        [{
+                            "anchor": anchor, "part": part, "strings": strings[inner].tobytes(), "owners": index.astype(np.int32).tobytes(), "starts": starts[inner].astype(np.int32).tobytes(),
+                            "keys": [own[i]["key"] for i in used.tolist()], "text_hashes": [own[i]["text_hash"] for i in used.tolist()],
+                        }],
+                        schema=run_schema,
+                    )
+
+    def merge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if held and (held[0]["anchor"], held[0]["part"]) != (row["anchor"], row["part"]):
+                    yield merged_runs(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield merged_runs(held)
+
+    def merged_runs(runs: list[dict]) -> pa.RecordBatch:
+        """Places whose string is in these sorted runs at another place too, found by binary search."""
+        strings = [np.frombuffer(run["strings"], np.uint64) for run in runs]
+        owners, starts = ([np.frombuffer(run[name], np.int32) for run in runs] for name in ("owners", "starts"))
+        places = [np.array(run["text_hashes"], np.int64)[own].view(np.uint64) * MIX + start.astype(np.uint64) for run, own, start in zip(runs, owners, starts)]
+        together, where = np.concatenate(strings), np.concatenate(places)
+        order = np.lexsort((where, together))
+        together, where = together[order], where[order]
+        repeated = np.unique(together[1:][(together[1:] == together[:-1]) & (where[1:] != where[:-1])])
+        found = []
+        for run, own_strings, own, start in zip(runs, strings, owners, starts):
+            at = np.searchsorted(repeated, own_strings)
+            hits = np.flatnonzero(np.append(repeated, np.uint64(0))[at] == own_strings) if len(repeated) else []
+            by_owner: dict[int, list[int]] = {}
+            for hit in hits:
+                by_owner.setdefault(int(own[hit]), []).append(int(start[hit]))
+            for owner, own_starts in by_owner.items():
+                for first, last in joined_spans(np.array(sorted(own_starts)), length):
+                    found.append({"key": run["keys"][owner], "text_hash": run["text_hashes"][owner], "start": first, "end": last})
+        return pa.RecordBatch.from_pylist(found, schema=span_schema)
+
+    run_schema = pa.schema(
+        [("anchor", pa.int64()), ("part", pa.int64()), ("strings", pa.binary()), ("owners", pa.binary()), ("starts", pa.binary()), ("keys", pa.list_(key_field[1])), ("text_hashes", pa.list_(pa.int64()))]
+    )
+    run_type = f"anchor long, part long, strings binary, owners binary, starts binary, keys array<{kind.simpleString()}>, text_hashes array<long>"
+    runs = contexts.where("shards > 1").mapInArrow(sorted_strings, run_type)
+    across = runs.repartition(shuffle_partitions(spark), "anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(merge_strings, span_type)
+    spans = whole.unionByName(from_shards).unionByName(across)
     return spans.groupBy("key", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
