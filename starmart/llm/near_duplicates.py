@@ -26,7 +26,7 @@ BANDS, BAND_SAMPLES = 14, 4
 DRAWS = 1 << 12  # random numbers per sample
 SIMILARITY = 0.8
 COMPARED_PER_TASK = 500  # texts compared with one copy of their leader
-LATER_LEADERS = 16
+LATER_LEADERS = 16  # of a band in the second round; four times as many in each later one
 
 
 @lru_cache(maxsize=1)
@@ -110,9 +110,9 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of all texts (columns ``key``, ``node``, ``text``) that are linked to different ones.
 
     In each band of equal keys one text leads and is compared with all others. While
-    a band still holds texts of different components that never led, some of those
-    lead next. So every candidate pair is compared unless other links join it, and no
-    round makes more pairs than a few per text and band.
+    texts that never led are still apart from the band's largest component, some of
+    them lead next, more in each round. So every candidate pair is compared unless
+    other links join it already, and most texts are compared with one other.
     """
     word_weights = document_frequencies(texts)
     bands = sampled_bands(texts, word_weights)
@@ -122,7 +122,7 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     candidates = materialize(texts.join(one_each, ["node", "key"], "left_semi").select("node", "text"), "candidate-texts")
     order = F.struct(F.xxhash64("node"), "node")
     leaders = open_.groupBy("band").agg(F.min(order).getField("node").alias("leader"))
-    edges, components = None, None
+    edges, components, most_leaders = None, None, LATER_LEADERS
     while True:
         pairs = open_.join(leaders, "band")
         if components is not None:
@@ -133,12 +133,15 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
         components = connected_components(edges)
         led = leaders.select("band", F.col("leader").alias("node"))
         rest = open_.select("band", "node").join(led, ["band", "node"], "left_anti").join(components, "node", "left")
-        group = F.coalesce("component", "node")
-        mixed = rest.groupBy("band").agg(F.min(group).alias("least"), F.max(group).alias("most")).where("least != most").select("band")
-        open_ = materialize(rest.join(mixed, "band"), "open-bands")
-        if open_.isEmpty():
+        rest = materialize(rest.withColumn("component", F.coalesce("component", "node")), "open-bands")
+        sizes = rest.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
+        open_ = rest.join(largest.select("band", "largest"), "band")
+        apart = open_.where("component != largest").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(most_leaders)).alias("part")).agg(F.min(order).getField("node").alias("leader"))
+        leaders = materialize(apart.drop("part"), "leaders")
+        if leaders.isEmpty():
             return components
-        leaders = open_.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(LATER_LEADERS)).alias("part")).agg(F.min(order).getField("node").alias("leader")).drop("part")
+        most_leaders *= 4
 
 
 def near_duplicate_groups(df: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:

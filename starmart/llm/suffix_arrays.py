@@ -107,16 +107,17 @@ def suffix_order(laid: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """
     rows, width = laid.shape
     inside = np.arange(width) < lengths[:, None]
-    ranks = np.where(inside, laid.astype(np.int64) + 1, 0)
-    for step in (1, 2):  # four bytes at once
-        ranks[:, :-step] = (ranks[:, :-step] << (9 * step)) | ranks[:, step:]
-        ranks[:, -step:] <<= 9 * step
+    ranks = np.where(inside, laid + np.uint8(1), 0).astype(np.uint64)  # UTF-8 has no byte 255, so 0 is free for the end
+    for step in (1, 2, 4):  # eight bytes at once
+        bits = np.uint64(8 * step)
+        ranks[:, :-step] = (ranks[:, :-step] << bits) | ranks[:, step:]
+        ranks[:, -step:] <<= bits
     flat = ranks.ravel()
     order = np.argsort(flat)
     places = np.arange(1, len(order) + 1)
-    border = np.diff(flat[order], prepend=-1) != 0
+    border = np.append(True, np.diff(flat[order]) != 0)
     ranked = np.maximum.accumulate(np.where(border, places, 0))
-    reach = 4
+    reach = 8
     while True:
         flat = np.zeros(rows * width + width, np.int64)
         flat[order] = ranked
