@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(12,2)"
+# Decimal notation with optional sign, fraction and exponent; no type suffixes or hexadecimal.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def cents(c: Column) -> Column:
@@ -28,7 +30,8 @@ def item_revenue(price: Column, freight: Column) -> Column:
 
 def coerce_int(c: Column, default: int = 1) -> Column:
     """Read text as a number truncated toward zero; junk, NaN or NULL give ``default``."""
-    return F.coalesce(c.try_cast("double").try_cast("bigint"), F.lit(default).cast("bigint"))
+    number = F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double").try_cast("bigint"))
+    return F.coalesce(number, F.lit(default).cast("bigint"))
 
 
 def round_half_even(c: Column, places: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The exact shape a stamp must have before it is read as a date and time.
-STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # The key used for a missing or unreadable date (it has no calendar row).
 UNKNOWN_DATE_KEY = 19000101
 MICROS_PER_DAY = 86_400_000_000

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast lookups and NULL-matching pair joins."""
+"""Join helpers: lookups and NULL-matching pair joins."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting for the largest lookup table, in rows, that may be broadcast.
-BROADCAST_ROWS_SETTING = "starmart.lookup.broadcastMaxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Mark a side for broadcast whose size has a proven bound.
@@ -23,28 +19,9 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def broadcast_row_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def sized_lookup(lookup: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """Broadcast a lookup table if its counted rows are within the configured limit.
-
-    ``bound`` may name a cheaper table with at least as many rows as the
-    lookup (for example the raw table a dimension is built from one-to-one);
-    it is counted instead. The count is an action on that side only. Above
-    the limit the table is returned as is and the join shuffles both sides;
-    adaptive execution then splits partitions that a hot key makes too large.
-    """
-    rows = (bound if bound is not None else lookup).count()
-    if rows <= broadcast_row_limit(lookup):
-        return F.broadcast(lookup)
-    return lookup
-
-
 def lookup_join(left: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``left`` to a lookup table on equal columns, broadcasting it when its size allows."""
-    return left.join(sized_lookup(lookup), on, how)
+    """Join ``left`` to a lookup table on equal columns; Spark broadcasts it when its bytes allow."""
+    return left.join(lookup, on, how)
 
 
 def null_safe_pair_join(
@@ -52,16 +29,13 @@ def null_safe_pair_join(
     right: DataFrame,
     pair: tuple[str, str],
     how: str = "left",
-    sized: bool = True,
 ) -> DataFrame:
     """Join on two columns where NULL matches NULL; right-side pair columns are dropped.
 
-    The right side is a lookup table and is broadcast when its size allows,
-    so a hot pair on the left never gathers in one shuffle partition.
+    Spark broadcasts the right side when its bytes allow; otherwise adaptive
+    execution splits the partition of a hot pair.
     """
     a, b = pair
     r = right.withColumnsRenamed({a: f"_r_{a}", b: f"_r_{b}"})
-    if sized:
-        r = sized_lookup(r)
     cond: Column = left[a].eqNullSafe(r[f"_r_{a}"]) & left[b].eqNullSafe(r[f"_r_{b}"])
     return left.join(r, cond, how).drop(f"_r_{a}", f"_r_{b}")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import elapsed_micros, floor_div, half_up_ratio, parse_stamp
-from starmart.operators import sized_lookup
 from starmart.functions.stamps import elapsed_days
 from starmart.plans.dimensions import payment_rows, product_rows
 from starmart.plans.measures import (
@@ -236,7 +235,7 @@ def freight_share_by_category(items: DataFrame, products: DataFrame, category_na
             F.sum(F.col("freight_value").cast("decimal(12,2)")).alias("_freight"),
         )
     )
-    f = per_product.join(sized_lookup(cats), "product_id")
+    f = per_product.join(cats, "product_id")
     g = f.groupBy("product_category_name").agg(
         F.sum("items").alias("items"), F.sum("_price").alias("_price"), F.sum("_freight").alias("_freight")
     )
@@ -309,7 +308,7 @@ def delivery_distance_bands(star: Star) -> DataFrame:
     customers = star.customers.select(
         "customer_key" if star.keyed else "customer_id", F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng")
     )
-    f = star.fact.join(sized_lookup(sellers), sellers.columns[0]).join(sized_lookup(customers), customers.columns[0])
+    f = star.fact.join(sellers, sellers.columns[0]).join(customers, customers.columns[0])
     f = f.where(F.col("_s_lat").isNotNull() & F.col("_s_lng").isNotNull() & F.col("_c_lat").isNotNull() & F.col("_c_lng").isNotNull())
     distance = great_circle_km(F.col("_s_lat"), F.col("_s_lng"), F.col("_c_lat"), F.col("_c_lng"))
     band = (F.floor(distance / DISTANCE_BAND_KM) * DISTANCE_BAND_KM).cast("int")

@@ -18,6 +18,7 @@ from starmart.functions import UNKNOWN_DATE_KEY, parse_stamp
 from starmart.plans import reports as R
 from starmart.plans.dimensions import DEFAULT_AS_OF
 from starmart.plans.measures import revenue
+from starmart.plans.quality import require_purchase_stamps
 from starmart.plans.star import star_from_warehouse
 from starmart.plans.warehouse import warehouse_tables
 from starmart.schemas import RAW_SCHEMAS, RAW_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
@@ -39,7 +40,7 @@ def stage_raw_tables(raw: RawTables, staging: TableStore, names: tuple[str, ...]
 
 def staged_tables(staging: TableStore) -> RawTables:
     """The staged tables, read back as the input of a build."""
-    return tables_from_frames(staging.spark, [(n, staging.read(n)) for n in RAW_TABLES])
+    return tables_from_frames(staging.spark, list(staging.read_all(RAW_TABLES).items()))
 
 
 def full_refresh(
@@ -51,13 +52,15 @@ def full_refresh(
 ) -> DataFrame:
     """Stage the raw tables, build all seven warehouse tables and publish them together.
 
-    The previous warehouse stays readable until the single commit at the end.
+    The previous warehouse stays readable until the single commit at the end. An
+    order without a readable purchase stamp stops the refresh before anything is built.
     Rerunning a stopped refresh with its ``version`` overwrites the leftovers
     of that run before committing. Returns table_name and row_count per table.
     """
     version = version or new_version()
     staging = TableStore(spark, f"{target.rstrip('/')}/staging")
     stage_raw_tables(read_raw_tables(spark, raw_dir), staging)
+    require_purchase_stamps(staging.read("shop_orders"))
     warehouse = TableStore(spark, f"{target.rstrip('/')}/warehouse")
     warehouse.publish(warehouse_tables(staged_tables(staging), as_of), version=version, schemas=WAREHOUSE_SCHEMAS)
     return warehouse.row_counts(list(WAREHOUSE_TABLES))
@@ -96,8 +99,7 @@ def publish_processed(spark: SparkSession, processed_dir: str, warehouse: TableS
 def refresh_summary(warehouse: TableStore) -> DataFrame:
     """Rows per warehouse table, with the calendar's first and last day."""
     parts = []
-    for name in WAREHOUSE_TABLES:
-        df = warehouse.read(name)
+    for name, df in warehouse.read_all(WAREHOUSE_TABLES).items():
         if name == "dim_date":
             first, last = F.min("full_date"), F.max("full_date")
         else:
@@ -120,7 +122,7 @@ def warehouse_reconciliation(raw: RawTables, warehouse: TableStore) -> DataFrame
     They are stacked with ``unionByName`` and folded into one row per check by
     a grouped aggregate. The result has check_name, expected, observed, passed.
     """
-    star = star_from_warehouse({n: warehouse.read(n) for n in WAREHOUSE_TABLES})
+    star = star_from_warehouse(warehouse.read_all(WAREHOUSE_TABLES))
     fact = star.fact
     status = R.order_status_breakdown(star)
 
@@ -171,7 +173,7 @@ def dashboard_refresh(warehouse: TableStore, reports: TableStore) -> DataFrame:
     version even if a refresh publishes meanwhile. Each report replaces its
     saved table whole. Returns report_name and row_count per saved report.
     """
-    star = star_from_warehouse({n: warehouse.read(n) for n in WAREHOUSE_TABLES})
+    star = star_from_warehouse(warehouse.read_all(WAREHOUSE_TABLES))
     results = {name: build(star) for name, build in R.DASHBOARD_REPORTS.items()}
     reports.publish(results)
     return reports.row_counts(list(results), label="report_name")
@@ -192,7 +194,7 @@ def partitioned_fact_export(fact: DataFrame, folder: str) -> DataFrame:
             "month": F.when(known, (key / 10000).cast("int") % 100).cast("int"),
         }
     )
-    out.write.mode("overwrite").partitionBy("year", "month").parquet(folder)
+    out.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(folder)
     back = fact.sparkSession.read.parquet(folder)
     return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("row_count")

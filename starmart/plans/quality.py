@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import normalize_token, pad_zip, parse_stamp, sentinel_to_null
 from starmart.functions.text import EDGE_SPACE
-from starmart.operators import bounded_broadcast, sized_lookup
+from starmart.operators import bounded_broadcast
 from starmart.plans.dimensions import product_rows
 from starmart.plans.orders import ORDER_STAMPS, order_payment_mode
 from starmart.schemas import RAW_TABLES
@@ -30,9 +30,15 @@ def _exists(ids: DataFrame, column: str, flag: str) -> DataFrame:
     return ids.select(F.col(column)).distinct().withColumn(flag, F.lit(True))
 
 
-def _exists_lookup(ids: DataFrame, column: str, flag: str) -> DataFrame:
-    """Like :func:`_exists`, broadcast when the id set is within the lookup size limit."""
-    return sized_lookup(_exists(ids, column, flag))
+class BadPurchaseStamps(ValueError):
+    """Staged orders have purchase stamps that no calendar can be built from."""
+
+
+def require_purchase_stamps(orders: DataFrame) -> None:
+    """Fail if any order's purchase stamp does not parse."""
+    bad = orders.where(parse_stamp(F.col("order_purchase_timestamp")).isNull()).count()
+    if bad:
+        raise BadPurchaseStamps(f"{bad} orders without a readable purchase stamp")
 
 
 def staging_quality_report(raw: RawTables) -> DataFrame:
@@ -76,7 +82,7 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
             "bad_other_stamp": F.count_if(other_bad),
         },
     )
-    known_customers = _exists_lookup(raw.customers, "customer_id", "_known")
+    known_customers = _exists(raw.customers, "customer_id", "_known")
     add(
         "shop_orders",
         orders.join(known_customers, "customer_id", "left"),
@@ -84,8 +90,8 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
     )
     items = (
         raw.items.join(_exists(orders, "order_id", "_o"), "order_id", "left")
-        .join(_exists_lookup(raw.products, "product_id", "_p"), "product_id", "left")
-        .join(_exists_lookup(raw.sellers, "seller_id", "_s"), "seller_id", "left")
+        .join(_exists(raw.products, "product_id", "_p"), "product_id", "left")
+        .join(_exists(raw.sellers, "seller_id", "_s"), "seller_id", "left")
     )
     add(
         "shop_order_items",
@@ -105,7 +111,7 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
                 F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(*CLEAN_PAYMENT_TYPES)
             ),
             "bad_installments": F.count_if(
-                F.col("payment_installments").isNull() | ~F.col("payment_installments").rlike("^[0-9]+$")
+                F.col("payment_installments").isNull() | ~F.col("payment_installments").rlike(r"^[0-9]+\z")
             ),
         },
     )
@@ -148,8 +154,8 @@ def orphan_order_items(raw: RawTables) -> DataFrame:
     )
     flagged = (
         items.join(_exists(raw.orders, "order_id", "_o"), "order_id", "left")
-        .join(_exists_lookup(raw.products, "product_id", "_p"), "product_id", "left")
-        .join(_exists_lookup(raw.sellers, "seller_id", "_s"), "seller_id", "left")
+        .join(_exists(raw.products, "product_id", "_p"), "product_id", "left")
+        .join(_exists(raw.sellers, "seller_id", "_s"), "seller_id", "left")
         .select(
             "order_id",
             "order_item_id",
@@ -265,12 +271,12 @@ def customers_without_location(raw: RawTables) -> DataFrame:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and their unaccented base letters, derived from Unicode."""
+    """Precomposed letters and their unaccented base letters, derived from Unicode."""
     source, target = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in range(0x00C0, 0x2C00):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)
-        if len(base) > 1 and base[0].isascii() and base[0].isalpha() and all(unicodedata.combining(m) for m in base[1:]):
+        if len(base) > 1 and base[0].isalpha() and all(unicodedata.combining(m) for m in base[1:]):
             source.append(ch)
             target.append(base[0])
     return "".join(source), "".join(target)

@@ -13,12 +13,12 @@ Reports are written once against a ``Star`` and work in two settings:
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators import bounded_broadcast, null_safe_pair_join, sized_lookup
+from starmart.operators import bounded_broadcast, null_safe_pair_join
 from starmart.plans import dimensions as D
 from starmart.plans.facts import sales_items
 from starmart.sources.raw import RawTables
@@ -33,8 +33,6 @@ class Star:
     calendar: DataFrame
     payments: DataFrame
     keyed: bool
-    # Per dimension, a cheap table with at least as many rows, counted for the broadcast check.
-    bounds: dict[str, DataFrame] = field(default_factory=dict)
 
     def _key(self, dim: str) -> str:
         return f"{dim}_key" if self.keyed else f"{dim}_id"
@@ -42,7 +40,7 @@ class Star:
     def _attach(self, dim: str, table: DataFrame, fact: DataFrame, cols: tuple[str, ...]) -> DataFrame:
         key = self._key(dim)
         lookup = table.select(key, *[c for c in cols if c != key])
-        return fact.join(sized_lookup(lookup, self.bounds.get(dim)), key)
+        return fact.join(lookup, key)
 
     def with_customer(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join customer attributes ``cols``; items without a known customer drop out."""
@@ -59,7 +57,7 @@ class Star:
     def with_payment(self, fact: DataFrame, *cols: str) -> DataFrame:
         """Inner-join payment attributes; orders whose dominant pair has no row drop out."""
         if self.keyed:
-            return fact.join(sized_lookup(self.payments.select("payment_key", *cols)), "payment_key")
+            return fact.join(self.payments.select("payment_key", *cols), "payment_key")
         pair = ("payment_type", "payment_installments")
         return null_safe_pair_join(fact, self.payments.select(*pair), pair, "inner")
 
@@ -97,7 +95,6 @@ def star_from_raw(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> Star:
         calendar=D.dim_date(raw.orders),
         payments=D.payment_methods(raw.payments),
         keyed=False,
-        bounds={"customer": raw.customers, "seller": raw.sellers, "product": raw.products},
     )
 
 

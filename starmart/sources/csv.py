@@ -46,5 +46,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV file or folder under a declared schema; bad rows fail the read."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read a headed CSV file or folder under a declared schema; bad rows fail the read.
+
+    Columns are matched by the header's names, in whatever order it has them. A
+    missing or unknown column fails, as does a file whose header differs from the
+    others of its folder.
+    """
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    if header and sorted(header) != sorted(schema.names):
+        raise ValueError(f"{path} has columns {', '.join(header)}; expected {', '.join(schema.names)}")
+    found = StructType([schema[name] for name in header]) if header else schema
+    return spark.read.schema(found).options(**READ_OPTIONS, enforceSchema="false").csv(path).select(schema.names)

@@ -3,7 +3,7 @@
 Only files directly inside the folder whose names end in exactly ``.csv``
 are staged (``.CSV``, other suffixes and subfolders are skipped). A file
 named after a known raw table is read under that table's declared schema;
-any other file is read with every column as text.
+any other file gets column types inferred from its values.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def landing_files(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_landing_file(spark: SparkSession, name: str, path: str) -> DataFrame:
     if name in RAW_SCHEMAS:
         return read_csv(spark, path, RAW_SCHEMAS[name])
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS, inferSchema="true").csv(path)
 
 
 def ingest_folder(spark: SparkSession, folder: str, staging: TableStore) -> DataFrame:

@@ -3,16 +3,18 @@
 Layout under a root folder::
 
     <root>/<table>/<version>/<attempt>/  Parquet files of one write of a table
-    <root>/_commits/<version>            commit marker: JSON {table: "<table>/<version>/<attempt>", ...}
+    <root>/_commits/<number>             commit marker: JSON {table: "<table>/<version>/<attempt>", ...}
+    <root>/_versions/<version>           left once a version is published
 
 A writer first writes every table of a publication into fresh folders, then
 creates one commit marker naming them. Creating the marker is the only
 visible step and is atomic, so readers see either all tables of a
 publication or none of them, and an interrupted run leaves only unreferenced
-folders behind. A reader takes, per table, the folder named by the latest
-commit that includes the table. Nothing is ever deleted or overwritten.
+folders behind. Markers are numbered in the order of publication, and each
+names the current folder of every table, so a reader needs the latest one only
+and gets all tables from one state. Nothing is ever deleted or overwritten.
 
-Versions sort by time. A caller that reruns an interrupted publication may
+A caller that reruns an interrupted publication may
 pass the same ``version``; its tables are written again into new attempt
 folders, and the commit names those, so leftovers of the stopped run are
 replaced in the published warehouse without being touched.
@@ -23,6 +25,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +35,11 @@ from pyspark.sql.types import StructType
 from starmart.sources.files import exists, list_folder, read_text, write_text_atomically
 
 COMMITS = "_commits"
+VERSIONS = "_versions"
 
 
 def new_version() -> str:
-    """A unique, time-ordered version id."""
+    """A unique version id."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -51,33 +55,33 @@ class TableStore:
         self.root = root.rstrip("/")
         self._pending: dict[str, dict[str, str]] = {}
 
-    def _commit_path(self, version: str) -> str:
-        return f"{self.root}/{COMMITS}/{version}"
+    def _version_path(self, version: str) -> str:
+        return f"{self.root}/{VERSIONS}/{version}"
 
-    def commits(self) -> list[tuple[str, dict[str, str]]]:
-        """All commits, oldest first: version and table-to-folder mapping."""
-        entries = [e for e in list_folder(self.spark, f"{self.root}/{COMMITS}") if not e.name.startswith(".")]
-        out = []
-        for e in sorted(entries, key=lambda e: e.name):
-            out.append((e.name, json.loads(read_text(self.spark, e.path))))
-        return out
+    def commits(self) -> list[str]:
+        """Names of all commit markers, oldest first."""
+        entries = list_folder(self.spark, f"{self.root}/{COMMITS}")
+        return sorted(e.name for e in entries if not e.name.startswith("."))
 
     def current_versions(self) -> dict[str, str]:
-        """Table name to its published folder, relative to the root."""
-        current: dict[str, str] = {}
-        for _, tables in self.commits():
-            current.update(tables)
-        return current
+        """Table name to its published folder, relative to the root, as of the latest commit."""
+        names = self.commits()
+        return json.loads(read_text(self.spark, f"{self.root}/{COMMITS}/{names[-1]}")) if names else {}
 
     def names(self) -> list[str]:
         return sorted(self.current_versions())
 
     def read(self, name: str) -> DataFrame:
         """The published version of a table."""
+        return self.read_all([name])[name]
+
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables as one commit left them, whatever is published meanwhile."""
         folders = self.current_versions()
-        if name not in folders:
-            raise KeyError(f"no published table {name!r} under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{folders[name]}")
+        missing = [name for name in names if name not in folders]
+        if missing:
+            raise KeyError(f"no published table {', '.join(missing)} under {self.root}")
+        return {name: self.spark.read.parquet(f"{self.root}/{folders[name]}") for name in names}
 
     def write_version(self, name: str, df: DataFrame, version: str, schema: StructType | None = None) -> None:
         """Write one table's files for ``version`` into a fresh folder, without publishing them."""
@@ -89,13 +93,22 @@ class TableStore:
 
     def commit(self, version: str, names: list[str]) -> None:
         """Publish the tables this store wrote for ``version`` in one atomic step."""
-        if exists(self.spark, self._commit_path(version)):
+        if exists(self.spark, self._version_path(version)):
             raise AlreadyCommittedError(version)
         written = self._pending.get(version, {})
         missing = [n for n in names if n not in written]
         if missing:
             raise KeyError(f"tables not written for version {version}: {', '.join(missing)}")
-        write_text_atomically(self.spark, self._commit_path(version), json.dumps({n: written[n] for n in names}))
+        while True:
+            numbers = self.commits()
+            number = int(numbers[-1]) + 1 if numbers else 1
+            tables = self.current_versions() | {n: written[n] for n in names}
+            try:
+                write_text_atomically(self.spark, f"{self.root}/{COMMITS}/{number:012d}", json.dumps(tables))
+                break
+            except FileExistsError:  # another writer took the number; start from its tables
+                continue
+        write_text_atomically(self.spark, self._version_path(version), f"{number:012d}")
         self._pending.pop(version, None)
 
     def publish(
@@ -106,7 +119,7 @@ class TableStore:
     ) -> str:
         """Write all ``tables`` and publish them together; returns the version."""
         version = version or new_version()
-        if exists(self.spark, self._commit_path(version)):
+        if exists(self.spark, self._version_path(version)):
             raise AlreadyCommittedError(version)
         for name, df in tables.items():
             self.write_version(name, df, version, (schemas or {}).get(name))
@@ -120,6 +133,6 @@ class TableStore:
     def row_counts(self, names: list[str], label: str = "table_name") -> DataFrame:
         """One row per table: its name and published row count."""
         parts = [
-            self.read(n).agg(F.lit(n).alias(label), F.count(F.lit(1)).alias("row_count")) for n in names
+            df.agg(F.lit(n).alias(label), F.count(F.lit(1)).alias("row_count")) for n, df in self.read_all(names).items()
         ]
         return reduce(DataFrame.unionByName, parts)

@@ -11,11 +11,17 @@ from starmart.plans.measures import money, revenue_sum
 from starmart.plans.orders import order_header
 from starmart.operators import lookup_join, null_safe_pair_join
 from starmart.schemas import RAW_SCHEMAS
+from starmart.sources.files import list_folder
 from starmart.sources.warehouse import TableStore
 
 
 def _landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the raw table's files landing in ``folder``; a file off-schema fails the stream."""
+    """A stream of the raw table's files landing in ``folder``; a file that lacks a column stops it before it starts."""
+    for entry in list_folder(spark, folder):
+        if not entry.is_dir and not entry.name.startswith(("_", ".")):
+            missing = set(RAW_SCHEMAS[table].names) - set(spark.read.parquet(entry.path).columns)
+            if missing:
+                raise ValueError(f"{entry.path} lacks {', '.join(sorted(missing))}")
     return spark.readStream.schema(RAW_SCHEMAS[table]).parquet(folder)
 
 

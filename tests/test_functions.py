@@ -112,3 +112,18 @@ def test_half_up_ratio_with_scaled_operands(spark):
     df = spark.createDataFrame([(Decimal("220.00"), Decimal("302.00"))], "n decimal(23,2), d decimal(23,2)")
     r = df.select(half_up_ratio(F.col("n"), F.col("d"), 4, num_scale=2, den_scale=2)).first()[0]
     assert r == Decimal("0.7285")
+
+
+def test_text_that_only_looks_like_a_stamp_or_number(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.functions.numbers import coerce_int
+    from starmart.functions.stamps import parse_stamp
+    from starmart.plans.quality import fold_text
+
+    stamps = spark.createDataFrame([("2022-01-01 00:00:00\n",), ("2022-01-01 00:00:00",)], "s string")
+    assert [r[0] is None for r in stamps.select(parse_stamp(F.col("s"))).collect()] == [True, False]
+    numbers = spark.createDataFrame([("2d",), ("3f",), ("0x1p3",), ("NaN",), ("3.7",), ("12",)], "s string")
+    assert [r[0] for r in numbers.select(coerce_int(F.col("s"))).collect()] == [1, 1, 1, 1, 3, 12]
+    letters = spark.createDataFrame([("ẽй", "ẽй")], "a string, b string")
+    assert letters.where(fold_text(F.col("a")) == fold_text(F.col("b"))).count() == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import pipeline as P
 from starmart.schemas import RAW_SCHEMAS, WAREHOUSE_TABLES
@@ -61,3 +62,45 @@ def test_folder_ingest_takes_only_direct_csv_files(spark, scratch):
             fh.write("x,y\n1,2\n")
     got = counts(ingest_folder(spark, landing, TableStore(spark, f"{scratch}/staging")))
     assert got == {"a": 1}
+
+
+def test_rerun_after_another_refresh_becomes_current(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write_version("t", spark.range(1), "stopped")
+    store.replace("t", spark.range(2))
+    store.replace("u", spark.range(5))
+    assert store.read("t").count() == 2
+    TableStore(spark, scratch).publish({"t": spark.range(3)}, version="stopped")
+    assert store.read("t").count() == 3 and store.read("u").count() == 5
+
+
+def test_tables_read_together_come_from_one_commit(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish({"t": spark.range(1), "u": spark.range(1)})
+    tables = store.read_all(["t", "u"])
+    store.publish({"t": spark.range(2), "u": spark.range(2)})
+    assert [df.count() for df in tables.values()] == [1, 1]
+
+
+def test_bad_purchase_stamp_stops_the_refresh_and_keeps_the_warehouse(spark, small_dir, scratch):
+    from starmart.plans.quality import BadPurchaseStamps
+    from starmart.schemas import RAW_TABLES
+
+    before = counts(P.full_refresh(spark, small_dir, f"{scratch}/w"))
+    for name in RAW_TABLES:
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "shop_orders":  # a stamp corrupted for this test
+            df = df.withColumn("order_purchase_timestamp", F.lit("2022-01-01 00:00:00\n"))
+        df.write.parquet(f"{scratch}/raw/{name}.parquet")
+    with pytest.raises(BadPurchaseStamps):
+        P.full_refresh(spark, f"{scratch}/raw", f"{scratch}/w")
+    store = P.warehouse_store(spark, f"{scratch}/w")
+    assert {name: store.read(name).count() for name in WAREHOUSE_TABLES} == before
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    write_csv(spark.createDataFrame([("x", 1)], "b string, a int"), f"{scratch}/csv")
+    wanted = spark.createDataFrame([], "a int, b string").schema
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/csv", wanted).collect()] == [(1, "x")]
+    with pytest.raises(ValueError):
+        read_csv(spark, f"{scratch}/csv", spark.createDataFrame([], "a int, c string").schema)
