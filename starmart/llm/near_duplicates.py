@@ -109,18 +109,21 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, word_weights: np.ndarray,
 def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of all texts (columns ``key``, ``node``, ``text``) that are linked to different ones.
 
-    In each band of equal keys one text leads and is compared with all others. While
+    In each band of equal keys the text with most matches in all bands leads and is
+    compared with all others; in a group of copies that is the original or close to it. While
     texts that never led are still apart from the band's largest component, some of
     them lead next, more in each round. So every candidate pair is compared unless
     other links join it already, and most texts are compared with one other.
     """
     word_weights = document_frequencies(texts)
     bands = sampled_bands(texts, word_weights)
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    open_ = materialize(bands.join(shared, "band"), "open-bands")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    matched = materialize(bands.join(shared, "band"), "open-bands")
+    matches = matched.groupBy("node").agg(F.sum("n").alias("matches"))
+    open_ = materialize(matched.join(matches, "node").select("band", "node", "matches"), "open-bands")
     one_each = texts.groupBy("node").agg(F.min("key").alias("key")).join(open_.select("node").distinct(), "node", "left_semi")
     candidates = materialize(texts.join(one_each, ["node", "key"], "left_semi").select("node", "text"), "candidate-texts")
-    order = F.struct(F.xxhash64("node"), "node")
+    order = F.struct(-F.col("matches"), "node")  # the text that most others are like comes first
     leaders = open_.groupBy("band").agg(F.min(order).getField("node").alias("leader"))
     edges, components, most_leaders = None, None, LATER_LEADERS
     while True:
@@ -132,13 +135,14 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
         edges = materialize(found if edges is None else edges.unionByName(found), "similar-texts")
         components = connected_components(edges)
         led = leaders.select("band", F.col("leader").alias("node"))
-        rest = open_.select("band", "node").join(led, ["band", "node"], "left_anti").join(components, "node", "left")
+        rest = open_.select("band", "node", "matches").join(led, ["band", "node"], "left_anti").join(components, "node", "left")
         rest = materialize(rest.withColumn("component", F.coalesce("component", "node")), "open-bands")
         sizes = rest.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
         largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
         open_ = rest.join(largest.select("band", "largest"), "band")
         apart = open_.where("component != largest").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(most_leaders)).alias("part")).agg(F.min(order).getField("node").alias("leader"))
-        leaders = materialize(apart.drop("part"), "leaders")
+        # A text leads in all its bands at once, so no pair is compared again in another round.
+        leaders = materialize(open_.select("band", F.col("node").alias("leader")).join(apart.select("leader").distinct(), "leader"), "leaders")
         if leaders.isEmpty():
             return components
         most_leaders *= 4

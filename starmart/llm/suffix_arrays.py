@@ -63,35 +63,34 @@ class StringHashes:
         return found ^ (found >> np.uint64(29)) ^ (ends - starts).astype(np.uint64) * MIX
 
 
-def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """Smallest or largest value of each window, by doubling."""
+def sliding(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest value of each window, by doubling."""
     reach = 1
     while reach * 2 <= width:
-        values = pick(values[:-reach], values[reach:])
+        values = np.minimum(values[:-reach], values[reach:])
         reach *= 2
     rest = width - reach
-    return pick(values[: len(values) - rest], values[rest:]) if rest else values
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of each anchor of a text, and the hash of its surroundings.
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The anchors of a text: start and end of their surroundings, their place in them, their hash, and the surroundings' hash.
 
-    Every string of ``length`` bytes holds an anchor at a place that depends on the
-    string alone. The surroundings hold all such strings around the anchor.
+    Every string of ``length`` bytes has one anchor, the leftmost smallest hash in it,
+    at a place that depends on the string alone. The surroundings of an anchor are all
+    adjacent strings that have it.
     """
     core = anchor_length(length)
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashes = StringHashes(data)
     starts = np.arange(len(data) - core + 1)
     own = hashes.of(starts, starts + core)
-    window = length - core + 1
-    order = (own >> np.uint64(32)).astype(np.uint32)
-    least = sliding(order, window, np.minimum)
-    edge = np.zeros(window - 1, np.uint32)
-    places = np.flatnonzero(order == sliding(np.concatenate([edge, least, edge]), window, np.maximum))
-    around = hashes.of(np.maximum(places - (length - core), 0), np.minimum(places + length, len(data)))
-    return places, own[places], around
+    order = (own & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
+    places = (sliding(order, length - core + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.diff(places, prepend=-1) != 0)
+    ends = np.append(first[1:], len(places)) - 1 + length
+    return first, ends, places[first] - first, own[places[first]], hashes.of(first, ends)
 
 
 def anchor_length(length: int) -> int:
@@ -234,7 +233,6 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
     spark = texts.sparkSession
     kind = texts.schema["key"].dataType
     key_field = ("key", to_arrow_type(kind))
-    beyond = length - anchor_length(length)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,26 +240,26 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
             for start in range(0, len(batch), 200):
                 found = [anchors(np.frombuffer(text.as_py().encode(), np.uint8), length) for text in batch.column(2)[start : start + 200]]
                 rows = pa.array(np.repeat(np.arange(start, start + len(found)), [len(f[0]) for f in found]))
-                columns = [np.concatenate([f[i] for f in found]) for i in range(3)]
+                columns = [np.concatenate([f[i] for f in found]) for i in range(5)]
                 yield pa.RecordBatch.from_arrays(
-                    [keys.take(rows), hashes.take(rows), pa.array(columns[0].astype(np.int32)), *(pa.array(c.view(np.int64)) for c in columns[1:])],
-                    names=["key", "text_hash", "at", "anchor", "around"],
+                    [keys.take(rows), hashes.take(rows), *(pa.array(c.astype(np.int32)) for c in columns[:3]), *(pa.array(c.view(np.int64)) for c in columns[3:])],
+                    names=["key", "text_hash", "start", "end", "lead", "anchor", "around"],
                 )
 
     key_type = f"key {kind.simpleString()}, text_hash long"
-    anchored = texts.select("key", "text_hash", "text").mapInArrow(find_anchors, f"{key_type}, at int, anchor long, around long")
+    anchored = texts.select("key", "text_hash", "text").mapInArrow(find_anchors, f"{key_type}, start int, end int, lead int, anchor long, around long")
     repeated = anchored.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     hits = materialize(anchored.join(repeated, "anchor"), "repeated-anchors")
 
-    kinds = hits.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "text_hash", "at")).alias("first"))
+    kinds = hits.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "text_hash", "start", "end", "lead")).alias("first"))
     kinds = materialize(kinds, "anchor-surroundings")
     whole = hits.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
-        "key", "text_hash", F.greatest(F.col("at") - beyond, F.lit(0)).alias("start"), (F.col("at") + length).alias("end")
+        "key", "text_hash", "start", "end"
     )
 
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     shards = F.ceil(F.col("kinds") / shard_contexts).cast("int")
-    sought = kinds.join(mixed, "anchor").select("first.*", F.struct("at", "anchor", F.pmod(F.xxhash64("around"), shards).cast("int").alias("shard"), shards.alias("shards")).alias("place"))
+    sought = kinds.join(mixed, "anchor").select("first.*", F.struct("start", "end", "lead", "anchor", F.pmod(F.xxhash64("around"), shards).cast("int").alias("shard"), shards.alias("shards")).alias("place"))
     per_text = sought.groupBy("key", "text_hash").agg(F.collect_list("place").alias("places"))
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +267,7 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
             for key, text_hash, text, places in zip(*(batch.column(i) for i in range(4))):
                 raw = text.as_py().encode()
                 rows = [
-                    {"key": key.as_py(), "text_hash": text_hash.as_py(), "from": max(0, p["at"] - beyond), "lead": min(p["at"], beyond), "context": raw[max(0, p["at"] - beyond) : p["at"] + length], **p}
+                    {"key": key.as_py(), "text_hash": text_hash.as_py(), "from": p["start"], "context": raw[p["start"] : p["end"]], **p}
                     for p in places.as_py()
                 ]
                 yield pa.RecordBatch.from_pylist(rows, schema=context_schema)
