@@ -18,15 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.shingles import document_frequencies, weighted_jaccard, weighted_shingles
+from starmart.llm.shingles import document_frequencies, weighted_shingles
 from starmart.llm.suffix_arrays import MIX
 from starmart.session import materialize, shuffle_partitions
 
 BANDS, BAND_SAMPLES = 14, 4
 DRAWS = 1 << 12  # random numbers per sample
 SIMILARITY = 0.8
-COMPARED_PER_TASK = 500  # texts compared with one copy of their leader
-LATER_LEADERS = 16  # of a band in the second round; four times as many in each later one
+TYPICAL_CHARS = 8000  # a text of this length counts as two short ones
+BLOCK_SIZE = 500  # short texts in a block of leaders or of texts compared with them
+LATER_LEADERS = 256  # of a band in the second round; sixteen times as many in each later one
 
 
 @lru_cache(maxsize=1)
@@ -66,41 +67,90 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def sampled_bands(texts: DataFrame, word_weights: np.ndarray) -> DataFrame:
-    """``node`` and ``band`` for each distinct text and band; texts without words have none."""
+    """``node``, ``size`` and ``band`` for each distinct text and band; texts without words have none."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 shingles = weighted_shingles(text.as_py(), word_weights)
                 keys.append(band_keys(*shingles) if len(shingles[0]) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["node", "bands"])
-
-    sampled = texts.select("node", "text").mapInArrow(sample, "node binary, bands array<long>")
-    return sampled.select("node", F.explode("bands").alias("band")).distinct()
-
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], names=["node", "size", "bands"])
+
+    size = (1 + F.length("text") / TYPICAL_CHARS).alias("size")
+    sampled = texts.select("node", size, "text").mapInArrow(sample, "node binary, size double, bands array<long>")
+    return sampled.select("node", "size", F.explode("bands").alias("band")).distinct()
+
+
+class LeaderBlock:
+    """Leaders by their shingles, so that a text is compared with all of them at once."""
+
+    def __init__(self, nodes: list[bytes], components: list[bytes], shingles: list[tuple[np.ndarray, np.ndarray]]):
+        self.nodes = nodes
+        self.first_of = {component: at for at, component in reversed(list(enumerate(components)))}
+        self.sets = np.array([self.first_of[component] for component in components])
+        self.totals = np.array([weights.sum(dtype=np.float64) for _, weights in shingles])
+        found = np.concatenate([own for own, _ in shingles])
+        order = np.argsort(found, kind="stable")
+        self.shingles = found[order]
+        self.weights = np.concatenate([weights for _, weights in shingles])[order]
+        self.owners = np.repeat(np.arange(len(nodes)), [len(own) for own, _ in shingles])[order]
+
+    def similarities(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of a text to each leader."""
+        start = np.searchsorted(self.shingles, shingles, "left")
+        counts = np.searchsorted(self.shingles, shingles, "right") - start
+        at = np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(self.owners[at], np.minimum(self.weights[at], np.repeat(weights, counts)), len(self.nodes))
+        return shared / (self.totals + weights.sum(dtype=np.float64) - shared)
+
+    def links(self, component: bytes, similar: np.ndarray) -> list[bytes]:
+        """One similar leader of each set that doesn't hold the text's component yet; these sets become one."""
+        own = self.sets[self.first_of[component]] if component in self.first_of else -1
+        similar = similar[self.sets[similar] != own]
+        sets, first = np.unique(self.sets[similar], return_index=True)
+        if len(sets):
+            self.sets[np.isin(self.sets, [*sets, own])] = sets[0]
+        return [self.nodes[at] for at in similar[first]]
+
+
+def similar_pairs(texts: DataFrame, leaders: DataFrame, members: DataFrame, word_weights: np.ndarray, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that join all members to the leaders of their group that are similar enough.
+
+    Both tables have ``group``, ``node``, ``size`` and ``component``; texts of one component
+    are joined already. Every member meets every leader, in blocks: a group with many
+    texts is cut into blocks of leaders and of members, and each pair of blocks is a
+    piece of work. Links that others of the same piece imply are left out.
+    """
+    blocks = F.ceil(F.sum("size") / BLOCK_SIZE).cast("int")
+    cut = leaders.groupBy("group").agg(blocks.alias("leader_blocks")).join(members.groupBy("group").agg(blocks.alias("member_blocks")), "group")
 
-def similar_pairs(texts: DataFrame, pairs: DataFrame, word_weights: np.ndarray, similarity: float) -> DataFrame:
-    """Those of the pairs (``leader``, ``node``) whose texts are similar enough.
+    def dealt(rows: DataFrame, own: str, other: str, leads: bool) -> DataFrame:
+        placed = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).cast("int").alias(own)
+        copied = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other)
+        return rows.join(cut, "group").select("group", "node", "component", placed, copied, F.lit(leads).alias("leads"))
 
-    Texts travel to their leader's. A leader with many texts is copied to several tasks.
-    """
-    spread = pairs.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / COMPARED_PER_TASK).cast("int").alias("parts"))
-    dealt = pairs.join(spread, "leader").select("node", "leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("leads"))
-    leaders = spread.select(F.col("leader").alias("node"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("leads"))
-    needed = texts.join(dealt.unionByName(leaders), "node").select("leader", "part", "leads", "node", "text")
-    together = needed.repartition(shuffle_partitions(texts.sparkSession), "leader", "part").sortWithinPartitions("leader", "part", F.desc("leads"))
+    everyone = dealt(leaders, "leader", "member", True).unionByName(dealt(members, "member", "leader", False))
+    piece = F.xxhash64("group", "leader", "member").alias("piece")
+    needed = texts.join(everyone, "node").select(piece, "leads", "node", "component", "text")
+    together = needed.repartition(shuffle_partitions(texts.sparkSession), "piece").sortWithinPartitions("piece", F.desc("leads"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, shingles = None, None
+        current, held, block = None, [], None
         for batch in batches:
             found = []
-            for own_leader, leads, node, text in zip(*(batch.column(i) for i in (0, 2, 3, 4))):
+            for piece, leads, node, component, text in zip(*batch.columns):
+                if piece.as_py() != current:
+                    current, held, block = piece.as_py(), [], None
+                node, component = node.as_py(), component.as_py()
                 own = weighted_shingles(text.as_py(), word_weights)
                 if leads.as_py():
-                    leader, shingles = own_leader.as_py(), own
-                elif weighted_jaccard(shingles, own) >= similarity:
-                    found.append({"a": leader, "b": node.as_py()})
+                    held.append((node, component, own))
+                elif held or block:
+                    if block is None:
+                        block, held = LeaderBlock(*map(list, zip(*held))), []
+                    similar = np.flatnonzero(block.similarities(*own) >= similarity)
+                    found += [{"a": leader, "b": node} for leader in block.links(component, similar)]
             yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
     return together.mapInArrow(compare, "a binary, b binary")
@@ -120,32 +170,32 @@ def linked_texts(texts: DataFrame, similarity: float) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     matched = materialize(bands.join(shared, "band"), "open-bands")
     matches = matched.groupBy("node").agg(F.sum("n").alias("matches"))
-    open_ = materialize(matched.join(matches, "node").select("band", "node", "matches"), "open-bands")
-    one_each = texts.groupBy("node").agg(F.min("key").alias("key")).join(open_.select("node").distinct(), "node", "left_semi")
-    candidates = materialize(texts.join(one_each, ["node", "key"], "left_semi").select("node", "text"), "candidate-texts")
+    open_ = materialize(matched.join(matches, "node").select("band", "node", "size", "matches", F.col("node").alias("component")), "open-bands")
+    one_each = texts.groupBy("node").agg(F.min("key").alias("first_key")).join(open_.select("node").distinct(), "node", "left_semi").withColumnRenamed("node", "first_node")
+    is_first = (F.col("node") == F.col("first_node")) & F.col("key").eqNullSafe(F.col("first_key"))
+    candidates = materialize(texts.join(one_each, is_first, "left_semi").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
     order = F.struct(-F.col("matches"), "node")  # the text that most others are like comes first
-    leaders = open_.groupBy("band").agg(F.min(order).getField("node").alias("leader"))
-    edges, components, most_leaders = None, None, LATER_LEADERS
+    led = materialize(open_.groupBy("band").agg(F.min(order).getField("node").alias("node")), "leaders")
+    # Most leaders lead in several bands, and meet a text that shares some of them once.
+    met = open_.join(led.withColumnRenamed("node", "group"), "band").select("group", "node", "size", "component").distinct()
+    edges = materialize(similar_pairs(candidates, met.where("node = group"), met.where("node != group"), word_weights, similarity), "similar-texts")
+    most_leaders = LATER_LEADERS
     while True:
-        pairs = open_.join(leaders, "band")
-        if components is not None:
-            own = components.select(F.col("node").alias("leader"), F.col("component").alias("leader_component"))
-            pairs = pairs.join(own, "leader", "left").where(F.coalesce("component", "node") != F.coalesce("leader_component", "leader"))
-        found = similar_pairs(candidates, pairs.where("node != leader").select("leader", "node").distinct(), word_weights, similarity)
-        edges = materialize(found if edges is None else edges.unionByName(found), "similar-texts")
         components = connected_components(edges)
-        led = leaders.select("band", F.col("leader").alias("node"))
-        rest = open_.select("band", "node", "matches").join(led, ["band", "node"], "left_anti").join(components, "node", "left")
+        rest = open_.select("band", "node", "size", "matches").join(led, ["band", "node"], "left_anti").join(components, "node", "left")
         rest = materialize(rest.withColumn("component", F.coalesce("component", "node")), "open-bands")
         sizes = rest.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
         largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
         open_ = rest.join(largest.select("band", "largest"), "band")
-        apart = open_.where("component != largest").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(most_leaders)).alias("part")).agg(F.min(order).getField("node").alias("leader"))
+        apart = open_.where("component != largest").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(most_leaders)).alias("part")).agg(F.min(order).getField("node").alias("node"))
         # A text leads in all its bands at once, so no pair is compared again in another round.
-        leaders = materialize(open_.select("band", F.col("node").alias("leader")).join(apart.select("leader").distinct(), "leader"), "leaders")
+        leaders = materialize(open_.join(apart.select("node").distinct(), "node").withColumnRenamed("band", "group"), "leaders")
         if leaders.isEmpty():
             return components
-        most_leaders *= 4
+        found = similar_pairs(candidates, leaders, open_.withColumnRenamed("band", "group"), word_weights, similarity)
+        edges = materialize(edges.unionByName(found), "similar-texts")
+        led = leaders.select(F.col("group").alias("band"), "node")
+        most_leaders *= 16
 
 
 def near_duplicate_groups(df: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:

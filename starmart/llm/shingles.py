@@ -81,13 +81,3 @@ def weighted_shingles(text: str, word_weights: np.ndarray) -> tuple[np.ndarray,
     means = (sums[size:] - sums[:-size]) / size
     found, first, count = np.unique(shingles, return_index=True, return_counts=True)
     return found, (means[first] * (1 + np.log(count))).astype(np.float32)
-
-
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller weights over the sum of the larger ones; 1.0 for two empty sets."""
-    total = float(a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64))
-    if not total:
-        return 1.0
-    _, left, right = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = float(np.minimum(a[1][left], b[1][right]).sum(dtype=np.float64))
-    return shared / (total - shared)

@@ -12,7 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from starmart.llm import bpe_codec, chunk_fingerprints, decontamination, near_duplicates, quality_model, suffix_arrays, token_counts
-from starmart.llm.shingles import shingle_hashes, word_hashes
+from starmart.llm.shingles import document_frequencies, shingle_hashes, weighted_shingles, word_hashes
 from starmart.llm.vocabulary import SPLIT_PATTERN, read_merges, read_ranks, vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string"
@@ -114,6 +114,31 @@ def test_near_duplicate_groups(docs):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 6, None, 7, 8, 9, 10])
 
 
+def test_groups_of_barely_similar_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", 7)
+    monkeypatch.setattr(near_duplicates, "LATER_LEADERS", 3)
+    texts = []
+    for n in range(90):  # made-up copies of two originals, each with its own changes
+        copy = words(30 + n % 2, 150).split()
+        for at in random.Random(n).sample(range(150), n % 7):
+            copy[at] = f"new{n}"
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = document_frequencies(df)
+    shingles = [dict(zip(*map(np.ndarray.tolist, weighted_shingles(text, weights)))) for text in texts]
+    bands = [set(near_duplicates.band_keys(*weighted_shingles(text, weights)).tolist()) for text in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = sum(min(shingles[a][s], shingles[b][s]) for s in shingles[a].keys() & shingles[b].keys())
+            if texts[a] == texts[b] or bands[a] & bands[b] and shared / (sum(shingles[a].values()) + sum(shingles[b].values()) - shared) >= near_duplicates.SIMILARITY:
+                low, high = sorted((group[a], group[b]))
+                group = [low if own == high else own for own in group]
+    assert len(set(group)) > 5
+    found = near_duplicates.near_duplicate_groups(df)
+    assert by_key(found, "doc_id", "group_id") == sorted(enumerate(group), key=str)
+
+
 def test_similar_texts_share_bands_as_often_as_expected():
     base = words(7, 300).split()
     hits = 0
