@@ -24,6 +24,7 @@ from starmart.session import materialize, shuffle_partitions
 
 BANDS, BAND_SAMPLES = 14, 4
 DRAWS = 1 << 12  # random numbers per sample
+ROUNDING = np.float32(1e-4)  # more than single precision loses in a value
 SIMILARITY = 0.8
 TYPICAL_CHARS = 8000  # a text of this length counts as two short ones
 BLOCK_SIZE = 500  # short texts in a block of leaders or of texts compared with them
@@ -42,23 +43,43 @@ def draws() -> tuple[np.ndarray, ...]:
 
 
 def band_keys(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One key per band from the shingles that consistent weighted sampling draws."""
+    """One key per band from the shingles that consistent weighted sampling draws.
+
+    A shingle's value is at least ``ln c - r - ln weight``. So only shingles whose bound
+    is under the value of the one with the least bound are valued exactly.
+    """
     factors, r, inverse, beta, base = draws()
     samples = len(factors)
-    offsets = np.arange(samples, dtype=np.int32)[:, None] * DRAWS
+    offsets = np.arange(samples)[:, None] * DRAWS
     logs = np.log(weights)
     least, drawn, steps = np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint64), np.zeros(samples, np.float32)
     rows = np.arange(samples)
+
+    def valued(at: np.ndarray, log: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        level = np.floor(log * inverse[at] + beta[at])
+        return base[at] - r[at] * (level - beta[at]), level
+
     for start in range(0, len(shingles), 1000):
-        part = shingles[start : start + 1000]
-        at = ((part * factors) >> np.uint64(52)).astype(np.int32) + offsets
-        shift = beta[at]
-        level = np.floor(logs[start : start + 1000] * inverse[at] + shift)
-        value = base[at] - r[at] * (level - shift)
-        best = value.argmin(axis=1)
-        found = value[rows, best]
-        better = found < least
-        least[better], drawn[better], steps[better] = found[better], part[best][better], level[rows, best][better]
+        part, log = shingles[start : start + 1000], logs[start : start + 1000]
+        at = part * factors
+        at >>= np.uint64(52)
+        at = at.view(np.int64)
+        at += offsets
+        bound = base.take(at, mode="clip")
+        bound -= log
+        first = bound.argmin(axis=1)
+        limit = np.minimum(valued(at[rows, first], log[first])[0], least) + ROUNDING
+        close = np.flatnonzero(bound <= limit[:, None])
+        column = close % len(part)
+        value = valued(at.ravel()[close], log[column])[0]
+        bound.fill(np.inf)
+        bound.ravel()[close] = value
+        best = bound.argmin(axis=1)
+        found = bound[rows, best]
+        better = np.flatnonzero(found < least)
+        best = best[better]
+        least[better], drawn[better] = found[better], part[best]
+        steps[better] = valued(at[better, best], log[best])[1]
     tokens = (drawn ^ steps.astype(np.int64).view(np.uint64)) * MIX
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in tokens.reshape(BANDS, BAND_SAMPLES).T:
