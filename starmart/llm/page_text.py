@@ -4,7 +4,9 @@ Pages of one host come from few templates. Each page is read as a stream of
 structural tags and text slots. Aligning the streams of a host one after another
 gives its wrapper, a regular expression without alternatives: what only some
 streams have becomes an optional group, what follows itself becomes a repeated
-one. The text slots of the wrapper's article are the main text of its pages.
+one. Each slot keeps the elements that are open around it in the pages. A page's
+main text is what it has in slots of articles, or in other content slots if it has
+no article.
 """
 
 from __future__ import annotations
@@ -169,6 +171,12 @@ def slot_paths(tokens: Iterator[str]) -> Iterator[tuple[str, ...]]:
             stack.append(token)
 
 
+def with_paths(tokens: list[str]) -> list[str]:
+    """The tokens of a page, each text slot with the elements that are open around it there."""
+    paths = slot_paths(iter(tokens))
+    return [SLOT + "/".join(next(paths)) if token == SLOT else token for token in tokens]
+
+
 def is_article(path: tuple[str, ...]) -> bool:
     """Whether an article or main element is open and the path goes on to no boilerplate."""
     return any(element.partition(".")[0] in ("article", "main") for element in path) and is_content(path)
@@ -185,10 +193,15 @@ def is_content(path: tuple[str, ...]) -> bool:
     return True
 
 
-def content_paths(wrapper: list) -> list[tuple[str, ...]]:
-    """Paths of the wrapper's slots that hold main text: those of its articles, or all content if it has none."""
-    paths = list(dict.fromkeys(slot_paths(flat(wrapper))))
-    return [path for path in paths if is_article(path)] or [path for path in paths if is_content(path)]
+def wrapper_slots(wrapper: list) -> frozenset[tuple[str, ...]]:
+    """Paths of all text slots of a wrapper, as pages have them."""
+    return frozenset(tuple(token[1:].split("/")) if token != SLOT else () for token in flat(wrapper) if token[0] == SLOT)
+
+
+def main_slots(paths: list[tuple[str, ...]], slots: frozenset) -> set[tuple[str, ...]]:
+    """Those of a page's paths that hold its main text: slots of its articles, or all content slots if it has none."""
+    known = slots.intersection(paths)
+    return set(filter(is_article, known)) or set(filter(is_content, known))
 
 
 def packed(wrapper: list) -> str:
@@ -211,7 +224,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, htmls in sliced(batches, 1):
-            found = {(host.as_py(), packed(folded([token for token, _ in read_page(html)]))) for host, html in zip(batch.column(0), htmls)}
+            found = {(host.as_py(), packed(folded(with_paths([token for token, _ in read_page(html)])))) for host, html in zip(batch.column(0), htmls)}
             yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": wrapper} for host, wrapper in found], schema=fields)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,10 +267,12 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
                 if wrapper not in known:
                     if len(known) > 1_000:
                         known.clear()
-                    known[wrapper] = frozenset(content_paths(unpacked(wrapper)))
+                    known[wrapper] = wrapper_slots(unpacked(wrapper))
                 tokens = list(read_page(page))
+                paths = list(slot_paths(token for token, _ in tokens))
+                chosen = main_slots(paths, known[wrapper])
                 blocks = (text for token, text in tokens if token == SLOT)
-                texts.append(" ".join(text for text, path in zip(blocks, slot_paths(token for token, _ in tokens)) if path in known[wrapper]))
+                texts.append(" ".join(text for text, path in zip(blocks, paths) if path in chosen))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=[key, url, "text", "n_chars"])
 
     joined = rows.join(wrappers, "host").select("key", "url", "html", "wrapper")

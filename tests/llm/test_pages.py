@@ -29,6 +29,14 @@ def test_main_text(spark):
     assert found == [(key, text, len(text)) for key, text in texts]
 
 
+def test_each_template_of_a_host_keeps_its_text(spark):
+    # Made-up pages of one host: optional parts that never nest in each other, and pages with and without an article.
+    bodies = ["<div><p>A</div>", "<article><p>B</article>", "<div><section><p>C</section></div>", "<div>D</div><article>E</article>"]
+    rows = [(n, "http://one.example.com/", f"<html><body>{body}</body></html>") for n, body in enumerate(bodies)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row.page_id: row.text for row in found.collect()} == {0: "A", 1: "B", 2: "C", 3: "E"}
+
+
 def test_wrapper_covers_optional_and_repeated_parts():
     streams = [page_text.folded([token for token, _ in page_text.read_page(page)]) for page in (ARTICLE.format(""), ARTICLE.format("<p>x<p>y").replace("</html>", ""))]
     wrapper = page_text.aligned(*streams)
