@@ -6,14 +6,17 @@ gives its wrapper, a regular expression without alternatives: what only some
 streams have becomes an optional group, what follows itself becomes a repeated
 one. Each slot keeps the elements that are open around it in the pages. A page's
 main text is what it has in slots of articles, or in other content slots if it has
-no article.
+no article. Text that most pages of the host have in the same slot belongs to the
+template and not to the page.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -48,10 +51,26 @@ MARKED = frozenset(
     "newsletter notice notices pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that make a class say what an element has or is set to, as in has-sidebar or comments-open, and not what it is.
+STATES = frozenset("has with without no is open opened closed enabled disabled".split())
+#: Text blocks that end where any other begins, and those that end before certain others.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre dt figcaption caption option".split())
+ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}}
+
+
+def marks(attributes: str) -> list[str]:
+    """Words of an element's class, id and role that mark it as boilerplate."""
+    names = [re.findall("[a-z]+", name) for found in NAMED.findall(attributes) for name in "".join(found).lower().split()]
+    return sorted({word for words in names if not STATES.intersection(words) for word in words} & MARKED)
+
 
 def read_page(html: str) -> Iterator[tuple[str, str]]:
-    """Tokens of a page in order: structural tags as (tag, ''), blocks of text as (SLOT, text)."""
+    """Tokens of a page in order: structural tags as (tag, ''), blocks of text as (SLOT, text).
+
+    End tags of text blocks count only where the block is marked as boilerplate.
+    """
     parts: list[str] = []
+    marked: list[str] = []
     at = 0
 
     def block() -> Iterator[tuple[str, str]]:
@@ -71,10 +90,14 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
             continue
         yield from block()
         if found[2]:
-            if name not in TEXT_BLOCKS:
+            if name not in TEXT_BLOCKS or name in marked:
                 yield f"/{name}", ""
+            if name in marked:
+                marked.remove(name)
         else:
-            words = sorted({w for names in NAMED.findall(found[4]) for w in re.split(r"[^a-z]+", "".join(names).lower())} & MARKED)
+            words = marks(found[4])
+            if words and name in TEXT_BLOCKS:
+                marked.append(name)
             yield ".".join([name, *words]), ""
     parts.append(html[at:])
     yield from block()
@@ -167,8 +190,12 @@ def slot_paths(tokens: Iterator[str]) -> Iterator[tuple[str, ...]]:
             names = [element.partition(".")[0] for element in stack]
             if token[1:] in names:
                 del stack[len(names) - 1 - names[::-1].index(token[1:]) :]
-        elif token.partition(".")[0] not in TEXT_BLOCKS:
-            stack.append(token)
+        else:
+            name, _, words = token.partition(".")
+            while stack and (last := stack[-1].partition(".")[0]) in TEXT_BLOCKS and (last in PARAGRAPHS or name in ENDED_BY.get(last, ())):
+                stack.pop()
+            if words or name not in TEXT_BLOCKS:
+                stack.append(token)
 
 
 def with_paths(tokens: list[str]) -> list[str]:
@@ -183,25 +210,52 @@ def is_article(path: tuple[str, ...]) -> bool:
 
 
 def is_content(path: tuple[str, ...]) -> bool:
-    """Whether no element of the path is boilerplate by its tag or marked so; a header within an article is not."""
-    for at, element in enumerate(path):
-        name, _, marks = element.partition(".")
-        if name in OUTSIDE or marks and name not in ("html", "body"):
+    """Whether no element of the path is boilerplate by its tag or marked so.
+
+    A header within an article is not. Marks on a main element, on what is around it,
+    and on an outermost article say nothing about the text inside.
+    """
+    names = [element.partition(".")[0] for element in path]
+    article = names.index("article") if "article" in names else len(names)
+    inside = len(names) - names[::-1].index("main") if "main" in names else 0
+    for at, (name, element) in enumerate(zip(names, path)):
+        if name in OUTSIDE or name == "header" and at < article:
             return False
-        if name == "header" and not any(above.startswith("article") for above in path[:at]):
+        if name != element and at >= inside and at != article and name not in ("html", "body"):
             return False
     return True
 
 
+def without_outer_marks(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path without marks on elements around its outermost article."""
+    names = [element.partition(".")[0] for element in path]
+    article = names.index("article") if "article" in names else 0
+    return (*names[:article], *path[article:])
+
+
 def wrapper_slots(wrapper: list) -> frozenset[tuple[str, ...]]:
     """Paths of all text slots of a wrapper, as pages have them."""
     return frozenset(tuple(token[1:].split("/")) if token != SLOT else () for token in flat(wrapper) if token[0] == SLOT)
 
 
 def main_slots(paths: list[tuple[str, ...]], slots: frozenset) -> set[tuple[str, ...]]:
-    """Those of a page's paths that hold its main text: slots of its articles, or all content slots if it has none."""
+    """Those of a page's paths that hold its main text: slots of its articles, or all content slots if it has none.
+
+    If only marked elements are left, articles within them are the main text.
+    """
     known = slots.intersection(paths)
-    return set(filter(is_article, known)) or set(filter(is_content, known))
+    return set(filter(is_article, known)) or set(filter(is_content, known)) or {path for path in known if is_article(without_outer_marks(path))}
+
+
+def text_mark(path: tuple[str, ...], text: str) -> int:
+    """A number for a text in a slot."""
+    return int.from_bytes(blake2b("\0".join([*path, "", text]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def own_texts(found: list[tuple[tuple[str, ...], str]], constants: frozenset[int]) -> list[str]:
+    """A page's texts without the template's; all of them if most are the template's, as in copies of one article."""
+    own = [text for path, text in found if text_mark(path, text) not in constants] if constants else []
+    return own if 2 * len(own) >= len(found) and own else [text for _, text in found]
 
 
 def packed(wrapper: list) -> str:
@@ -246,6 +300,28 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return parts.repartition(partitions, "host").sortWithinPartitions("host", "wrapper").mapInArrow(align, "host string, wrapper string")
 
 
+def infer_constants(pages: DataFrame) -> DataFrame:
+    """``host`` and ``constants``, numbers of the texts that over half of its pages with a slot have there, and two at least."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, htmls in sliced(batches, 1):
+            counts: Counter = Counter()
+            for host, html in zip(batch.column(0).to_pylist(), htmls):
+                tokens = list(read_page(html))
+                texts = (text for token, text in tokens if token == SLOT)
+                found = {(path, text) for path, text in zip(slot_paths(token for token, _ in tokens), texts) if is_content(path)}
+                counts.update({(host, text_mark(path, ""), None) for path, _ in found})
+                counts.update((host, text_mark(path, ""), text_mark(path, text)) for path, text in found)
+            yield pa.RecordBatch.from_pylist([{"host": host, "slot": slot, "mark": mark, "n": n} for (host, slot, mark), n in counts.items()], schema=fields)
+
+    fields = pa.schema([("host", pa.string()), ("slot", pa.int64()), ("mark", pa.int64()), ("n", pa.int64())])
+    counts = pages.select("host", "html").mapInArrow(count, "host string, slot long, mark long, n long").groupBy("host", "slot", "mark").agg(F.sum("n").alias("n"))
+    counts = materialize(counts.where("n > 1"), "slot-texts")
+    slots = counts.where("mark is null").select("host", "slot", F.col("n").alias("pages"))
+    constant = counts.where("mark is not null").join(slots, ["host", "slot"]).where("2 * n > pages")
+    return constant.groupBy("host").agg(F.collect_set("mark").alias("constants"))
+
+
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Main text of every page.
 
@@ -257,23 +333,24 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"), host.alias("host"))
-    wrappers = materialize(infer_wrappers(rows), "page-wrappers")
+    wrappers = materialize(infer_wrappers(rows).join(infer_constants(rows), "host", "left"), "page-wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset] = {}
+        known: dict[str, tuple[frozenset, frozenset]] = {}
         for batch, htmls in sliced(batches, 2):
             texts = []
-            for page, wrapper in zip(htmls, batch.column(3).to_pylist()):
-                if wrapper not in known:
+            for at, (page, host) in enumerate(zip(htmls, batch.column(3).to_pylist())):
+                if host not in known:
                     if len(known) > 1_000:
                         known.clear()
-                    known[wrapper] = wrapper_slots(unpacked(wrapper))
+                    known[host] = wrapper_slots(unpacked(batch.column(4)[at].as_py())), frozenset(batch.column(5)[at].as_py() or ())
                 tokens = list(read_page(page))
                 paths = list(slot_paths(token for token, _ in tokens))
-                chosen = main_slots(paths, known[wrapper])
+                slots, constants = known[host]
+                chosen = main_slots(paths, slots)
                 blocks = (text for token, text in tokens if token == SLOT)
-                texts.append(" ".join(text for text, path in zip(blocks, paths) if path in chosen))
+                texts.append(" ".join(own_texts([(path, text) for path, text in zip(paths, blocks) if path in chosen], constants)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=[key, url, "text", "n_chars"])
 
-    joined = rows.join(wrappers, "host").select("key", "url", "html", "wrapper")
+    joined = rows.join(wrappers, "host").select("key", "url", "html", "host", "wrapper", "constants")
     return joined.mapInArrow(extract, f"`{key}` {joined.schema['key'].dataType.simpleString()}, `{url}` string, text string, n_chars long")

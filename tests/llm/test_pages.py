@@ -37,6 +37,20 @@ def test_each_template_of_a_host_keeps_its_text(spark):
     assert {row.page_id: row.text for row in found.collect()} == {0: "A", 1: "B", 2: "C", 3: "E"}
 
 
+def test_template_text_goes_and_marked_articles_stay(spark):
+    # Made-up pages: a notice without any mark in each article, and class words around and within articles.
+    repeated = [f"<article><h1>Title {n}</h1><p>Story {n}</p><p>Write to us.</p></article>" for n in range(3)]
+    marked = [
+        '<main class="has-sidebar"><p>A</main>', '<article class="comments-open"><p class="notice">Old</p>B<p>C</article>', '<div class="has-sidebar"><p>D</div>',
+        '<article><ul><li class="promo"><p>Buy</p><p>now</p><li>E</ul><div class="comments"><article class="comment">Nice</article></div></article>',
+        '<div class="sidebar-right"><article>F</article></div>',
+    ]
+    rows = [(n, "http://one.example.com/", body) for n, body in enumerate(repeated)] + [(10 + n, f"http://{n}.example.com/", body) for n, body in enumerate(marked)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = {n: f"Title {n} Story {n}" for n in range(3)} | {10: "A", 11: "B C", 12: "D", 13: "E", 14: "F"}
+    assert {row.page_id: row.text for row in found.collect()} == expected
+
+
 def test_wrapper_covers_optional_and_repeated_parts():
     streams = [page_text.folded([token for token, _ in page_text.read_page(page)]) for page in (ARTICLE.format(""), ARTICLE.format("<p>x<p>y").replace("</html>", ""))]
     wrapper = page_text.aligned(*streams)
