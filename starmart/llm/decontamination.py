@@ -1,11 +1,9 @@
 """Benchmark decontamination by edit distance.
 
-A random walk copies a sequence of words into a longer one, stepping on or
-staying at each word by a random bit that depends on the word and the step (the
-CGK embedding). Sequences a few edits apart soon walk in step again, so their
-embeddings differ in few places. Some places of the embedding, sampled several
-times over, make hash keys. Every window of a document that shares a key with a
-benchmark item is then compared with the item by exact edit distance.
+An item may be changed in a fifth of its words. Cut into one piece more than it may
+have edits, it keeps one piece whole wherever the edits are, so every changed copy
+shares a piece with its item. Around each shared piece, the edit distance between
+the item and all windows of the document is computed exactly.
 """
 
 from __future__ import annotations
@@ -22,107 +20,93 @@ from starmart.llm.shingles import word_hashes
 from starmart.llm.texts import sliced
 
 MOST_EDITS = 0.2  # of an item's words
-TABLES, SAMPLES = 8, 3
-#: Items by their number of words: from each limit up to the next, windows are walked for so many steps.
-SIZE_CLASSES = ((1, 6), (12, 18), (32, 48))
+LONGEST_PIECE = 8  # words; of longer pieces the beginning is enough
 KEY_BITS = 18
-LEAST_EQUAL = 0.2  # of the places of two embeddings, for their sequences to be compared
 ITEMS_PER_PASS = 20_000
 
 
-class WindowTables:
-    """Sampled keys of the embeddings of all items, and the search for windows that share one."""
+class ItemPieces:
+    """The pieces of all items by their length, and the search for places where texts have one."""
 
-    def __init__(self, items: list[np.ndarray]):
-        self.items = items
+    def __init__(self, items: list[np.ndarray], most_edits: float):
+        self.most = np.array([int(most_edits * len(item)) for item in items], np.int64)
         random = np.random.Generator(np.random.PCG64(20240610))
-        self.steps = max(steps for _, steps in SIZE_CLASSES)
-        self.bits = random.integers(0, 2**31, self.steps, np.uint32) * np.uint32(2) + np.uint32(1)
-        sizes = np.array([len(item) for item in items])
-        classes = np.searchsorted([least for least, _ in SIZE_CLASSES], sizes, side="right") - 1
-        self.places, self.factors, self.owners = [], [], []
-        for number, (_, steps) in enumerate(SIZE_CLASSES):
-            for table in range(TABLES):
-                drawn = np.sort(random.choice(steps, SAMPLES, replace=False))
-                if table == 0:
-                    drawn = np.arange(SAMPLES)  # the first words alone, which even the shortest items have
-                self.places.append(drawn)
-                self.factors.append(random.integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1))
-                self.owners.append(np.flatnonzero(classes == number))
-        walks = [self.item_walk(item) for item in items]
-        self.inside = np.array([(walk < len(item)).sum() for walk, item in zip(walks, items)], np.int64)
-        self.embedded = np.array([np.append(item, np.uint32(0))[walk] for walk, item in zip(walks, items)], np.uint32).reshape(-1, self.steps).T.copy()
-        self.keys: list[tuple[np.ndarray, np.ndarray]] = []
-        self.marked = np.zeros((len(self.places), 1 << KEY_BITS), bool)
-        for table, (places, factors, owners) in enumerate(zip(self.places, self.factors, self.owners)):
-            inside = [i for i in owners.tolist() if walks[i][places[-1]] < len(items[i])]
-            keys = np.array([(items[i][walks[i][places]] * factors).sum(dtype=np.uint32) for i in inside], np.uint32)
-            order = np.argsort(keys, kind="stable")
-            self.keys.append((keys[order], np.array(inside, np.int64)[order]))
-            self.marked[table, keys >> np.uint32(32 - KEY_BITS)] = True
-        self.used = [table for table in range(len(self.places)) if len(self.keys[table][0])]
-
-    def item_walk(self, item: np.ndarray) -> np.ndarray:
-        """Place in the item at each step; its length once the walk has left it."""
-        out, at = np.full(self.steps, len(item)), 0
-        for step in range(self.steps):
-            if at >= len(item):
-                break
-            out[step] = at
-            at += (int(item[at]) * int(self.bits[step]) >> 31) & 1
-        return out
-
-    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of windows and the items that share a key with them and differ from them in few enough places."""
-        size = len(words)
-        padded = np.concatenate([words, np.zeros(self.steps + 1, np.uint32)])
-        at, sums = np.arange(size, dtype=np.int32), {}
-        last = max((int(self.places[table][-1]) for table in self.used), default=-1)
-        found = []
-        for step in range(last + 1):
-            here = padded[at]
-            for table in self.used:
-                for place, factor in zip(self.places[table], self.factors[table]):
-                    if place == step:
-                        part = here * factor
-                        sums[table] = sums[table] + part if table in sums else part
-                if self.places[table][-1] == step:
-                    own = sums.pop(table)
-                    some = np.flatnonzero(self.marked[table][own >> np.uint32(32 - KEY_BITS)])
-                    keys, items = self.keys[table]
-                    first, end = np.searchsorted(keys, own[some], "left"), np.searchsorted(keys, own[some], "right")
-                    count = end - first
-                    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    found.append(np.stack([np.repeat(some, count), items[np.repeat(first, count) + within]]))
-            at += ((here * self.bits[step]) >> np.uint32(31)).astype(np.int32)
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        starts, items = np.concatenate(found, axis=1)
-        starts, items = np.divmod(np.unique(starts * len(self.items) + items), len(self.items))
-        at, equal = starts.copy(), np.zeros(len(starts), np.int32)
-        for step in range(self.steps):
-            here = padded[np.minimum(at, size)]
-            equal += (here == self.embedded[step][items]) & (step < self.inside[items])
-            at += (here * self.bits[step]) >> np.uint32(31)
-        near = equal >= LEAST_EQUAL * self.inside[items]
-        return starts[near], items[near]
-
-
-def window_edits(item: np.ndarray, words: np.ndarray, most: int) -> int:
-    """Edit distance between an item and the best-fitting beginning of ``words``; above ``most`` it may be any larger number."""
-    if len(words) >= len(item) and (words[: len(item)] == item).all():
-        return 0
-    words = words[: len(item) + most]
-    places = np.arange(len(words) + 1)
-    row = places.copy()
-    for number, word in enumerate(item, 1):
-        change = np.empty_like(row)
-        change[0] = number
-        np.minimum(row[1:] + 1, row[:-1] + (words != word), out=change[1:])
-        row = np.minimum.accumulate(change - places) + places
-        if row.min() > most:
-            return most + 1
-    return int(row.min())
+        self.factors = random.integers(0, 2**31, LONGEST_PIECE, np.uint32) * np.uint32(2) + np.uint32(1)
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for number, (item, most) in enumerate(zip(items, self.most.tolist())):
+            edges = [len(item) * n // (most + 1) for n in range(most + 2)]
+            for start, end in zip(edges, edges[1:]):
+                size = min(end - start, LONGEST_PIECE)
+                key = int((item[start : start + size] * self.factors[:size]).sum(dtype=np.uint32))
+                pieces.setdefault(size, []).append((key, number, start))
+        self.tables = {}
+        for size, own in pieces.items():
+            keys, numbers, starts = np.array(sorted(own), np.int64).T
+            marked = np.zeros(1 << KEY_BITS, bool)
+            marked[keys >> (32 - KEY_BITS)] = True
+            self.tables[size] = keys.astype(np.uint32), numbers, starts, marked
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where pieces occur: the item, the place of the piece, and where the item would begin if nothing before the piece were changed."""
+        padded = np.concatenate([words, np.zeros(LONGEST_PIECE, np.uint32)])
+        sums, found = np.zeros(len(words), np.uint32), [np.zeros((3, 0), np.int64)]
+        for size in range(1, max(self.tables, default=0) + 1):
+            sums = sums + padded[size - 1 : size - 1 + len(words)] * self.factors[size - 1]
+            if size in self.tables:
+                keys, numbers, starts, marked = self.tables[size]
+                some = np.flatnonzero(marked[sums >> np.uint32(32 - KEY_BITS)])
+                first, end = np.searchsorted(keys, sums[some], "left"), np.searchsorted(keys, sums[some], "right")
+                count = end - first
+                index = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
+                place = np.repeat(some, count)
+                found.append(np.stack([numbers[index], place, place - starts[index]]))
+        items, places, begins = np.concatenate(found, axis=1)
+        return items, places, begins
+
+
+def window_edits(item: list[int], words: list[int]) -> list[int]:
+    """For each start in ``words``, the edit distance between the item and the best-fitting window from there.
+
+    Columns of the distance table are kept as bits of their differences (Myers), from
+    the last word to the first, so a window may end anywhere.
+    """
+    size = len(item)
+    whole, top = (1 << size) - 1, 1 << (size - 1)
+    where: dict[int, int] = {}
+    for at, word in enumerate(reversed(item)):
+        where[word] = where.get(word, 0) | 1 << at
+    more, less, edits, out = whole, 0, size, []
+    for word in reversed(words):
+        same = where.get(word, 0)
+        down = same | less
+        across = (((same & more) + more) ^ more) | same
+        rises, falls = less | whole & ~(across | more), more & across
+        edits += bool(rises & top) - bool(falls & top)
+        rises, falls = rises << 1 & whole, falls << 1 & whole
+        more, less = falls | whole & ~(down | rises), rises & down
+        out.append(edits)
+    return out[::-1]
+
+
+def matches_in(words: np.ndarray, ends: np.ndarray, items: list[np.ndarray], pieces: ItemPieces) -> Iterator[tuple[int, int, int, int]]:
+    """Document, item, fewest edits and number of matching windows, for documents that end at ``ends`` in ``words``."""
+    numbers, places, begins = pieces.places(words)
+    documents = np.searchsorted(ends, places, "right")
+    order = np.lexsort((begins, numbers, documents))
+    numbers, documents, begins = numbers[order], documents[order], begins[order]
+    most = pieces.most[numbers]
+    # Starts up to as many words away as there may be edits are tried; stretches of them that overlap are tried together.
+    new = np.flatnonzero((np.diff(numbers, prepend=-1) != 0) | (np.diff(documents, prepend=-1) != 0) | (np.diff(begins, prepend=0) > 2 * most))
+    last = np.append(new[1:], len(numbers))[: len(new)] - 1
+    borders = np.append(0, ends)
+    for number, document, limit, first, final in zip(*(a.tolist() for a in (numbers[new], documents[new], most[new], begins[new], begins[last]))):
+        start, end = max(first - limit, int(borders[document])), int(borders[document + 1])
+        item = items[number]
+        stop = min(final + limit + 1, end)
+        edits = window_edits(item.tolist(), words[start : min(stop + len(item) + limit, end)].tolist())[: max(0, stop - start)]
+        near = [n for n in edits if n <= limit]
+        if near:
+            yield document, number, min(near), len(near)
 
 
 def benchmark_matches(df: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -130,30 +114,24 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, most_edits: float = M
 
     One row per document and item: both keys, ``edits`` (words inserted, left out or
     replaced in the best window, at most ``most_edits`` of the item's words) and
-    ``windows`` that match so. Documents without a match have no row. Null and empty
+    ``windows``, the number of places from which a window matches so. No such document
+    is missed, wherever the edits are. Documents without a match have no row. Null and empty
     texts match nothing. Items are searched for in passes of a fixed number, so the
     part of the benchmark that tasks hold is bounded.
     """
     items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("text is not null").dropDuplicates()
-    fields = [(key, to_arrow_type(df.schema[key].dataType)), (item_key, to_arrow_type(benchmark.schema[item_key].dataType)), ("edits", pa.int32())]
+    fields = [(key, to_arrow_type(df.schema[key].dataType)), (item_key, to_arrow_type(benchmark.schema[item_key].dataType)), ("edits", pa.int32()), ("windows", pa.int64())]
     schema = pa.schema(fields)
-    columns = f"`{key}` {df.schema[key].dataType.simpleString()}, `{item_key}` {benchmark.schema[item_key].dataType.simpleString()}, edits int"
+    columns = f"`{key}` {df.schema[key].dataType.simpleString()}, `{item_key}` {benchmark.schema[item_key].dataType.simpleString()}, edits int, windows long"
     texts = df.select(key, F.coalesce(text, F.lit("")).alias(text))
 
     def search(names: list, words_of: list[np.ndarray]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = WindowTables(words_of)
+            pieces = ItemPieces(words_of, most_edits)
             for batch, own_texts in sliced(batches, 1):
                 words = [short_words(own) for own in own_texts]
-                ends = np.cumsum([len(w) for w in words])
-                together = np.concatenate(words)
-                found = []
-                for start, item in zip(*(a.tolist() for a in tables.candidates(together))):
-                    document = int(np.searchsorted(ends, start, "right"))
-                    most = int(most_edits * len(words_of[item]))
-                    edits = window_edits(words_of[item], together[start : ends[document]], most)
-                    if edits <= most:
-                        found.append({key: batch.column(0)[document].as_py(), item_key: names[item], "edits": edits})
+                matches = matches_in(np.concatenate(words), np.cumsum([len(w) for w in words]), words_of, pieces)
+                found = [{key: batch.column(0)[document].as_py(), item_key: names[item], "edits": edits, "windows": windows} for document, item, edits, windows in matches]
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
         return run
@@ -173,7 +151,7 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, most_edits: float = M
             add_pass()
     if held or matches is None:
         add_pass()
-    return matches.groupBy(key, item_key).agg(F.min("edits").alias("edits"), F.count(F.lit(1)).alias("windows"))
+    return matches.groupBy(key, item_key).agg(F.min("edits").alias("edits"), F.sum("windows").alias("windows"))
 
 
 def short_words(text: str) -> np.ndarray:

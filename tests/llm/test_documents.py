@@ -163,6 +163,34 @@ def test_benchmark_items_are_found_with_edits(spark, docs):
     assert decontamination.benchmark_matches(more, benchmark.where("item_id = 2")).count() == 0
 
 
+def test_items_are_found_wherever_their_edits_are(spark):
+    rows, items, expected = [], [], []
+    for size in (1, 2, 5, 9, 14, 40, 300):  # made-up items, each with the most edits allowed at its beginning, middle and end, and spread out
+        item, most = words(700 + size, size).split(), size // 5
+        items.append((size, " ".join(item)))
+        for way, places in enumerate((range(most), range(size // 2 - most // 2, size // 2 - most // 2 + most), range(size - most, size), range(2, size, 5))):
+            changed = [f"new{at}" if at in list(places)[:most] else word for at, word in enumerate(item)]
+            rows.append((size * 10 + way, f"{words(800 + size, 30)} {' '.join(changed)} {words(900 + size, 30)}"))
+            expected.append((size * 10 + way, size))
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(row.doc_id, row.item_id): row.edits for row in found.collect()}
+    assert set(expected) <= set(pairs)
+    assert all(pairs[key, size] <= size // 5 for key, size in expected)
+
+
+def test_window_edits_equal_the_distance_table():
+    source = random.Random(5)
+    for _ in range(200):
+        item, text = ([source.randrange(4) for _ in range(source.randint(1, 12))] for _ in range(2))
+        for start, edits in enumerate(decontamination.window_edits(item, text)):
+            row = list(range(len(text) - start + 1))
+            for number, word in enumerate(item, 1):
+                above, row = row, [number]
+                for at, other in enumerate(text[start:]):
+                    row.append(min(above[at + 1] + 1, row[at] + 1, above[at] + (word != other)))
+            assert edits == min(row)
+
+
 def test_quality_model_rejects_noise_and_keeps_unseen_good_text(spark):
     good = [(n, words(100 + n, 80), "en") for n in range(120)]
     noise = [(1000 + n, " ".join(w.upper() + "!!" for w in words(500 + n, 80).split()), "en") for n in range(10)]
