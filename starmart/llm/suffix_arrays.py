@@ -260,7 +260,7 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     shards = F.ceil(F.col("kinds") / shard_contexts).cast("int")
     sought = kinds.join(mixed, "anchor").select("first.*", F.struct("start", "end", "lead", "anchor", F.pmod(F.xxhash64("around"), shards).cast("int").alias("shard"), shards.alias("shards")).alias("place"))
-    per_text = sought.groupBy("key", "text_hash").agg(F.collect_list("place").alias("places"))
+    per_text = sought.groupBy(F.col("key").alias("own_key"), F.col("text_hash").alias("own_hash")).agg(F.collect_list("place").alias("places"))
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,7 +276,7 @@ def repeated_spans(texts: DataFrame, length: int, shard_contexts: int = SHARD_CO
         [key_field, ("text_hash", pa.int64()), ("anchor", pa.int64()), ("shard", pa.int32()), ("shards", pa.int32()), ("from", pa.int32()), ("lead", pa.int32()), ("context", pa.binary())]
     )
     # A text that occurs in several equal rows needs its surroundings only once.
-    wanted = texts.join(per_text, ["key", "text_hash"]).select("key", "text_hash", "text", "places")
+    wanted = texts.join(per_text, F.col("key").eqNullSafe(F.col("own_key")) & (F.col("text_hash") == F.col("own_hash"))).select("key", "text_hash", "text", "places")
     contexts = materialize(wanted.mapInArrow(cut_contexts, f"{key_type}, anchor long, shard int, shards int, `from` int, lead int, context binary"), "anchor-contexts")
     sharded = contexts.repartition(shuffle_partitions(spark), "anchor", "shard").sortWithinPartitions("anchor", "shard")
 

@@ -98,6 +98,14 @@ def test_repeated_bytes_equal_brute_force(docs, monkeypatch, shard):
     assert by_key(suffix_arrays.repeated_bytes(docs, length), "doc_id", "n_bytes", "n_removed", "kept_sha256") == sorted(expected, key=str)
 
 
+def test_strings_shared_with_rows_without_a_key_go(spark):
+    shared = words(40, 150)[:500]
+    rows = [(None, f"{words(41, 90)} {shared} {words(42, 90)}"), (1, f"{words(43, 90)} {shared} {words(44, 90)}"), (2, words(45, 200))]
+    found = suffix_arrays.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = {row.doc_id: row.n_removed for row in found.collect()}
+    assert removed[None] == removed[1] >= 500 and removed[2] == 0
+
+
 def test_cut_texts_keep_rows_and_columns(docs):
     cut = suffix_arrays.without_repeats(docs, 400)
     assert cut.columns == docs.columns and cut.count() == len(TEXTS)
