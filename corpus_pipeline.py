@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starmart.llm import bpe_codec, decontamination, near_duplicates, quality_model, suffix_arrays, vocabulary
 from starmart.session import materialize
 
-#: Shortest passage that is cut where it repeats, in bytes: about 50 words.
-PASSAGE_BYTES = 300
+#: Passages of more words than this are cut where they repeat.
+PASSAGE_WORDS = 50
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur elsewhere too; those with nothing left go."""
-    cut = suffix_arrays.without_repeats(docs, PASSAGE_BYTES)
+    cut = suffix_arrays.without_passages(docs, PASSAGE_WORDS)
     return cut.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -13,7 +13,9 @@ shards by binary search.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +32,11 @@ MIX = np.uint64(0xBF58476D1CE4E5B9)
 FACTOR = 0x9E3779B97F4A7C15
 SHARD_CONTEXTS = 5_000  # surroundings sorted at a time; an anchor with more of them is spread over shards
 EIGHTHS = 8
+CODE_BYTES = 8  # of the code that stands for a word
+
+#: Characters of scripts without spaces, which count as a word each.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3001-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,40}}")
 
 
 @lru_cache(maxsize=1)
@@ -454,3 +461,41 @@ def without_repeats(df: DataFrame, length: int, key: str = "doc_id", text: str =
     found = with_spans(df, key, text, length)
     shortened = F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut(text, "spans"))
     return found.withColumn(text, shortened).select(df.columns)
+
+
+@lru_cache(maxsize=200_000)
+def word_code(word: str) -> str:
+    """CODE_BYTES characters that stand for a word."""
+    return base64.b64encode(hashlib.blake2b(word.encode(), digest_size=CODE_BYTES * 3 // 4).digest()).decode()
+
+
+def without_passages(df: DataFrame, most_words: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``df`` without passages of more than ``most_words`` words that occur elsewhere too; all other columns and rows stay.
+
+    Every word is searched for by a code of fixed length, so that passages of short
+    and of long words count alike. Null texts stay null.
+    """
+
+    @F.pandas_udf("string")
+    def coded(texts: pd.Series) -> pd.Series:
+        return pd.Series(["".join(map(word_code, WORD.findall(own or ""))) for own in texts], dtype=object)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for own, gone in zip(texts, spans):
+            if gone is None or own is None:
+                out.append(own)
+                continue
+            starts = [word.start() for word in WORD.finditer(own)] + [len(own)]
+            kept, at = [], 0
+            for start, end in merged(list(gone), (len(starts) - 1) * CODE_BYTES):
+                first, last = -(-start // CODE_BYTES), end // CODE_BYTES  # words that are covered whole
+                if last - first > most_words:
+                    kept.append(own[at : starts[first]])
+                    at = starts[last]
+            out.append("".join(kept) + own[at:])
+        return pd.Series(out, dtype=object)
+
+    found = with_spans(df.withColumn("word_codes", coded(text)), key, "word_codes", (most_words + 1) * CODE_BYTES)
+    return found.withColumn(text, F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut(text, "spans"))).select(df.columns)

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import bpe_codec, chunk_fingerprints, decontamination, near_duplicates, quality_model, suffix_arrays, token_counts
 from starmart.llm.shingles import document_frequencies, shingle_hashes, weighted_shingles, word_hashes
 from starmart.llm.vocabulary import SPLIT_PATTERN, read_merges, read_ranks, vocabulary_path
@@ -113,6 +114,16 @@ def test_cut_texts_keep_rows_and_columns(docs):
     assert left[1] == "" and left[6] == words(2, 300) and left[4] is None
 
 
+def test_passages_are_measured_in_words(spark):
+    short = " ".join(word[:2] for word in words(50, 51).split())  # 152 bytes
+    long = " ".join(word * 4 for word in words(51, 50).split())  # one word less, but over 400 bytes
+    around = [words(60 + n, 30) for n in range(8)]
+    texts = [f"{around[0]} {short} {around[1]}", f"{around[2]} {short} {around[3]}", f"{around[4]} {long} {around[5]}", f"{around[6]} {long} {around[7]}", None]
+    df = spark.createDataFrame([(n, text, len(text or "")) for n, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    assert left == {0: f"{around[0]} {around[1]}", 1: f"{around[2]} {around[3]}", 2: texts[2], 3: texts[3]}
+
+
 def test_near_duplicate_groups(docs):
     groups = {row.doc_id: (row.group_id, row.group_size) for row in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups[1] == groups[2] == groups[3] == (1, 3)
