@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import with_dense_key
@@ -105,3 +105,10 @@ def merge_dimension_keys(existing: DataFrame, rows: DataFrame, id_col: str, key_
     largest = existing.agg(F.max(key_col)).first()[0] or 0
     numbered = with_dense_key(fresh, key_col, [F.col(id_col).asc()], start=int(largest) + 1)
     return known.select(key_col, *rows.columns).unionByName(numbered.select(key_col, *rows.columns))
+
+
+def continue_keys(matched: DataFrame, key: str, order_by: Sequence[Column], existing: DataFrame) -> DataFrame:
+    """Number the rows whose ``key`` is NULL after the largest key of ``existing``, in ``order_by`` order."""
+    largest = existing.agg(F.max(key)).first()[0] or 0
+    fresh = with_dense_key(matched.where(F.col(key).isNull()).drop(key), key, order_by, start=int(largest) + 1)
+    return matched.where(F.col(key).isNotNull()).unionByName(fresh)

@@ -166,12 +166,14 @@ def location_rows(geolocation: DataFrame) -> DataFrame:
     )
 
 
+def location_members(geolocation: DataFrame) -> DataFrame:
+    """Location rows with the zero-padded zip text in front and the numeric ``zip`` last."""
+    return location_rows(geolocation).select(pad_zip(F.col("zip")).alias("zip_code_prefix"), "city", "state", "lat", "lng", "zip")
+
+
 def dim_location(geolocation: DataFrame) -> DataFrame:
     """Location dimension: location_key numbers zips by numeric value from 1."""
-    keyed = with_dense_key(location_rows(geolocation), "location_key", [F.col("zip").asc()])
-    return keyed.select(
-        "location_key", pad_zip(F.col("zip")).alias("zip_code_prefix"), "city", "state", "lat", "lng"
-    )
+    return with_dense_key(location_members(geolocation), "location_key", [F.col("zip").asc()]).drop("zip")
 
 
 def dim_date(orders: DataFrame, span_columns: tuple[str, ...] = ()) -> DataFrame:

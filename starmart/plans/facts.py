@@ -7,10 +7,11 @@ ids to the dimensions' surrogate keys and numbers the rows.
 Plan shape: order-grain work (timeline, payment mode, review average and
 the customer key) happens on order-sized tables; the items are then
 shuffled once by ``order_id`` to meet them. Payment, product and seller keys
-are lookups: each dimension is broadcast when its counted rows are within
-the configured limit, so a hot seller, product or payment pair never gathers
-in one shuffle partition; beyond the limit the join shuffles and adaptive
-execution splits skewed partitions.
+are lookups: Spark broadcasts a dimension when its bytes allow; otherwise the
+join shuffles, and adaptive execution splits the partition of a hot seller,
+product or payment pair. Items are numbered before they meet anything else,
+so only their few raw columns are sorted and stored for it, and the fact itself is
+written once, when it is published.
 """
 
 from __future__ import annotations
@@ -79,12 +80,14 @@ def attach_order_data(
     payments: DataFrame,
     reviews: DataFrame,
     normalize_payments: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Left-join each item to its order row, payment mode and review average.
 
     All three are keyed by the item's ``order_id``; an item whose order row is
     missing still gets the payment mode and review average of its order id.
     Missing date keys become the unknown key and a missing late flag false.
+    ``keep`` names further item columns to carry along.
     """
     mode = order_payment_mode(payments, normalize_payments)
     score = order_review_average(reviews).select("order_id", "review_score_avg")
@@ -98,6 +101,7 @@ def attach_order_data(
             c = F.coalesce(c, F.lit(MISSING_ORDER_DEFAULTS[name]))
         out.append(c.alias(name))
     return joined.select(
+        *keep,
         "order_id",
         "order_item_id",
         "product_id",
@@ -127,22 +131,27 @@ class KeyedDimensions:
     payment: DataFrame
 
 
-def fact_rows(
-    items: DataFrame,
+def number_items(items: DataFrame) -> DataFrame:
+    """Items with ``sales_key`` 1..N by order and item number; copies take consecutive keys."""
+    return with_dense_key(items, "sales_key", [F.col("order_id").asc(), F.col("order_item_id").asc()])
+
+
+def keyed_fact(
+    numbered_items: DataFrame,
     orders: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
     dims: KeyedDimensions,
     normalize_payments: bool = False,
 ) -> DataFrame:
-    """Fact rows with every surrogate key resolved, before the rows are numbered.
+    """The sales fact of items that already have their ``sales_key``, with every surrogate key resolved.
 
     ``normalize_payments`` votes on normalised payment types, so untidy
     spellings find their payment dimension row instead of a NULL key.
     """
     header = order_header(orders)
     header = lookup_join(header, dims.customer.select("customer_id", "customer_key"), "customer_id")
-    rows = attach_order_data(items, header, payments, reviews, normalize_payments)
+    rows = attach_order_data(numbered_items, header, payments, reviews, normalize_payments, keep=("sales_key",))
     rows = null_safe_pair_join(
         rows,
         dims.payment.select("payment_type", "payment_installments", "payment_key"),
@@ -151,7 +160,7 @@ def fact_rows(
     )
     rows = lookup_join(rows, dims.product.select("product_id", "product_key"), "product_id")
     rows = lookup_join(rows, dims.seller.select("seller_id", "seller_key"), "seller_id")
-    return rows.select(*FACT_COLUMNS[1:])
+    return rows.select(*FACT_COLUMNS)
 
 
 def fact_order(
@@ -163,5 +172,4 @@ def fact_order(
     normalize_payments: bool = False,
 ) -> DataFrame:
     """The published sales fact: surrogate keys, date keys, measures; sales_key by item."""
-    rows = fact_rows(items, orders, payments, reviews, dims, normalize_payments)
-    return with_dense_key(rows, "sales_key", [F.col("order_id").asc(), F.col("order_item_id").asc()])
+    return keyed_fact(number_items(items), orders, payments, reviews, dims, normalize_payments)

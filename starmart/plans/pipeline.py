@@ -1,8 +1,8 @@
 """The nightly refresh and its companions: stage, build, publish, export, check.
 
 Storage is a :class:`~starmart.sources.warehouse.TableStore`: every
-publication writes new version folders and becomes visible through one atomic
-commit, so readers never see a half-written table or a mixed set, and a run
+publication writes new folders and readers switch to all of them at once,
+so they never see a half-written table or a mixed set, and a run
 that stops part-way leaves the previous warehouse in place.
 """
 
@@ -22,17 +22,17 @@ from starmart.plans.quality import require_purchase_stamps
 from starmart.plans.star import star_from_warehouse
 from starmart.plans.warehouse import warehouse_tables
 from starmart.schemas import RAW_SCHEMAS, RAW_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from starmart.session import intermediate_tables
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.raw import RawTables, read_raw_tables, tables_from_frames
-from starmart.sources.warehouse import TableStore, new_version
+from starmart.sources.warehouse import TableStore
 
 
 def stage_raw_tables(raw: RawTables, staging: TableStore, names: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Copy each raw table under its declared schema into staging, replacing it whole.
 
-    Rows are neither dropped, added, deduplicated nor altered. All tables are
-    published in one commit, so the staging area switches to the new copies
-    together. Returns one row per staged table with its row count.
+    Rows are neither dropped, added, deduplicated nor altered. The staging area
+    switches to the new copies together. Returns one row per staged table with its row count.
     """
     staging.publish({name: raw[name] for name in names}, schemas={name: RAW_SCHEMAS[name] for name in names})
     return staging.row_counts(list(names))
@@ -43,29 +43,30 @@ def staged_tables(staging: TableStore) -> RawTables:
     return tables_from_frames(staging.spark, list(staging.read_all(RAW_TABLES).items()))
 
 
-def full_refresh(
-    spark: SparkSession,
-    raw_dir: str,
-    target: str,
-    as_of: _dt.date = DEFAULT_AS_OF,
-    version: str | None = None,
-) -> DataFrame:
+def refresh_warehouse(raw: RawTables, staging: TableStore, warehouse: TableStore, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the raw tables, build all seven warehouse tables and publish them together.
 
-    The previous warehouse stays readable until the single commit at the end. An
+    The previous warehouse stays readable until all tables are written. An
     order without a readable purchase stamp stops the refresh before anything is built.
-    Rerunning a stopped refresh with its ``version`` overwrites the leftovers
-    of that run before committing. Returns table_name and row_count per table.
+    A stopped refresh is simply run again. Returns table_name and row_count per table.
     """
-    version = version or new_version()
-    staging = TableStore(spark, f"{target.rstrip('/')}/staging")
-    stage_raw_tables(read_raw_tables(spark, raw_dir), staging)
+    stage_raw_tables(raw, staging)
     require_purchase_stamps(staging.read("shop_orders"))
-    warehouse = TableStore(spark, f"{target.rstrip('/')}/warehouse")
-    warehouse.publish(warehouse_tables(staged_tables(staging), as_of), version=version, schemas=WAREHOUSE_SCHEMAS)
+    with intermediate_tables(warehouse.spark):
+        warehouse.publish(warehouse_tables(staged_tables(staging), as_of), WAREHOUSE_SCHEMAS)
     return warehouse.row_counts(list(WAREHOUSE_TABLES))
 
 
+def full_refresh(spark: SparkSession, raw_dir: str, target: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """:func:`refresh_warehouse` from a folder of raw tables to the staging area and warehouse under ``target``."""
+    return refresh_warehouse(read_raw_tables(spark, raw_dir), staging_store(spark, target), warehouse_store(spark, target), as_of)
+
+
+def staging_store(spark: SparkSession, target: str) -> TableStore:
+    """The staged raw tables under ``target``."""
+    return TableStore(spark, f"{target.rstrip('/')}/staging")
+
+
 def warehouse_store(spark: SparkSession, target: str) -> TableStore:
     """The published warehouse written by :func:`full_refresh` under ``target``."""
     return TableStore(spark, f"{target.rstrip('/')}/warehouse")

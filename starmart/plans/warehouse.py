@@ -8,14 +8,15 @@ seven DataFrames are returned lazily; publishing them is the caller's step.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import with_dense_key
 from starmart.plans import dimensions as D
-from starmart.plans.facts import KeyedDimensions, fact_order
+from starmart.plans.facts import KeyedDimensions, keyed_fact, number_items
 from starmart.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from starmart.sources.raw import RawTables
 
@@ -33,9 +34,14 @@ class LazyDimensions(KeyedDimensions):
         self._as_of = as_of
         self._built: dict[str, DataFrame] = {}
 
-    def _get(self, name: str, build) -> DataFrame:
+    def number(self, name: str, rows: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+        """Give the members of a dimension their surrogate keys."""
+        return with_dense_key(rows, key, order_by)
+
+    def _keyed(self, name: str, rows: Callable[[], DataFrame], *order_by: Column) -> DataFrame:
         if name not in self._built:
-            self._built[name] = conform_to_warehouse(name, build())
+            key = WAREHOUSE_SCHEMAS[name].names[0]
+            self._built[name] = conform_to_warehouse(name, self.number(name, rows(), key, order_by))
         return self._built[name]
 
     @cached_property
@@ -45,28 +51,30 @@ class LazyDimensions(KeyedDimensions):
     @property
     def customer(self) -> DataFrame:
         rows = lambda: D.customer_rows(self._raw.customers, self._centroids, self._as_of)
-        return self._get("dim_customer", lambda: with_dense_key(rows(), "customer_key", [F.col("customer_id").asc()]))
+        return self._keyed("dim_customer", rows, F.col("customer_id").asc())
 
     @property
     def seller(self) -> DataFrame:
         rows = lambda: D.seller_rows(self._raw.sellers, self._centroids, self._as_of)
-        return self._get("dim_seller", lambda: with_dense_key(rows(), "seller_key", [F.col("seller_id").asc()]))
+        return self._keyed("dim_seller", rows, F.col("seller_id").asc())
 
     @property
     def product(self) -> DataFrame:
-        return self._get("dim_product", lambda: D.dim_product(self._raw.products, self._raw.category_names))
+        rows = lambda: D.product_rows(self._raw.products, self._raw.category_names)
+        return self._keyed("dim_product", rows, F.col("product_id").asc())
 
     @property
     def location(self) -> DataFrame:
-        return self._get("dim_location", lambda: D.dim_location(self._raw.geolocation))
-
-    @property
-    def date(self) -> DataFrame:
-        return self._get("dim_date", lambda: D.dim_date(self._raw.orders))
+        return self._keyed("dim_location", lambda: D.location_members(self._raw.geolocation), F.col("zip").asc())
 
     @property
     def payment(self) -> DataFrame:
-        return self._get("dim_payment", lambda: D.dim_payment(self._raw.payments))
+        rows = lambda: D.payment_methods(self._raw.payments)
+        return self._keyed("dim_payment", rows, F.col("payment_type").asc_nulls_last(), F.col("payment_installments").asc())
+
+    @cached_property
+    def date(self) -> DataFrame:
+        return conform_to_warehouse("dim_date", D.dim_date(self._raw.orders))
 
 
 def keyed_dimensions(raw: RawTables, as_of: _dt.date = D.DEFAULT_AS_OF) -> KeyedDimensions:
@@ -80,7 +88,13 @@ def warehouse_tables(
     names: tuple[str, ...] = WAREHOUSE_TABLES,
 ) -> dict[str, DataFrame]:
     """The requested warehouse tables, in publication order; only those are built."""
-    dims = keyed_dimensions(raw, as_of)
+    return tables_of(raw, keyed_dimensions(raw, as_of), number_items, names)
+
+
+def tables_of(
+    raw: RawTables, dims: KeyedDimensions, number: Callable[[DataFrame], DataFrame], names: tuple[str, ...] = WAREHOUSE_TABLES
+) -> dict[str, DataFrame]:
+    """Warehouse tables over given dimensions; ``number`` gives items their ``sales_key``."""
     builders = {
         "dim_customer": lambda: dims.customer,
         "dim_seller": lambda: dims.seller,
@@ -89,7 +103,7 @@ def warehouse_tables(
         "dim_date": lambda: dims.date,
         "dim_payment": lambda: dims.payment,
         "fact_order": lambda: conform_to_warehouse(
-            "fact_order", fact_order(raw.items, raw.orders, raw.payments, raw.reviews, dims)
+            "fact_order", keyed_fact(number(raw.items), raw.orders, raw.payments, raw.reviews, dims)
         ),
     }
     return {name: builders[name]() for name in WAREHOUSE_TABLES if name in names}

@@ -11,9 +11,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import delete_folder
+
+_intermediate: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating one only in local mode."""
@@ -52,13 +59,33 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts lineage like a reliable checkpoint but runs the plan a single
     time, and later reads scan only the columns they need. The files stay in
-    the checkpoint folder, which the cluster's operators clean up.
+    the checkpoint folder, which the cluster's operators clean up, unless the
+    call is made inside :func:`intermediate_tables`.
     """
     path = scratch_path(df.sparkSession, purpose)
+    made = _intermediate.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`materialize` writes inside the block when it ends.
+
+    For jobs whose results are all published by then.
+    """
+    token = _intermediate.set([])
+    try:
+        yield
+    finally:
+        made = _intermediate.get()
+        _intermediate.reset(token)
+        for path in made:
+            delete_folder(spark, path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle width, used where a job sets partition counts."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

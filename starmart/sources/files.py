@@ -40,38 +40,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; it becomes visible whole or not at all.
-
-    The text is written to a hidden sibling first and renamed into place.
-    Fails if ``path`` already exists.
-    """
-    jvm = spark._jvm
-    target, fs = _fs(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(path)
-    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "." + target.getName() + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not commit {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole content of a small text file."""
-    jvm = spark._jvm
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders that they wrote themselves."""
     p, fs = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    fs.delete(p, True)

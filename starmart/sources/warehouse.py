@@ -1,134 +1,93 @@
-"""A versioned table store on plain files with atomic publication.
-
-Layout under a root folder::
-
-    <root>/<table>/<version>/<attempt>/  Parquet files of one write of a table
-    <root>/_commits/<number>             commit marker: JSON {table: "<table>/<version>/<attempt>", ...}
-    <root>/_versions/<version>           left once a version is published
-
-A writer first writes every table of a publication into fresh folders, then
-creates one commit marker naming them. Creating the marker is the only
-visible step and is atomic, so readers see either all tables of a
-publication or none of them, and an interrupted run leaves only unreferenced
-folders behind. Markers are numbered in the order of publication, and each
-names the current folder of every table, so a reader needs the latest one only
-and gets all tables from one state. Nothing is ever deleted or overwritten.
-
-A caller that reruns an interrupted publication may
-pass the same ``version``; its tables are written again into new attempt
-folders, and the commit names those, so leftovers of the stopped run are
-replaced in the published warehouse without being touched.
+"""Tables stored as Parquet folders, replaced together.
+
+Each publication writes its tables into a new folder and then appends one row to a
+small table, ``current``, which names the folder of every table. Readers
+follow its latest row, so they see all tables of a publication or none. A
+publication that stops before that row is written changes nothing for readers; running
+it again writes new folders.
+
+There is one writer at a time, as a nightly refresh is. Old folders stay readable until
+they are deleted: :meth:`TableStore.drop_old_copies` deletes those that the same
+``TableStore`` object wrote and names the others.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.files import exists, list_folder, read_text, write_text_atomically
-
-COMMITS = "_commits"
-VERSIONS = "_versions"
-
-
-def new_version() -> str:
-    """A unique version id."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+from starmart.sources.files import delete_folder, exists
 
-
-class AlreadyCommittedError(RuntimeError):
-    """The version was already published; published versions are immutable."""
+CURRENT = "publication BIGINT, folders MAP<STRING, STRING>"
 
 
 class TableStore:
-    """Tables under one root, replaced whole and published atomically."""
+    """Tables under one root, replaced whole and published together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pending: dict[str, dict[str, str]] = {}
-
-    def _version_path(self, version: str) -> str:
-        return f"{self.root}/{VERSIONS}/{version}"
+        self._written: set[str] = set()
 
-    def commits(self) -> list[str]:
-        """Names of all commit markers, oldest first."""
-        entries = list_folder(self.spark, f"{self.root}/{COMMITS}")
-        return sorted(e.name for e in entries if not e.name.startswith("."))
+    def publications(self) -> DataFrame:
+        """Every publication: its number and the folder of each table as it left them."""
+        path = f"{self.root}/current"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], CURRENT)
+        return self.spark.read.schema(CURRENT).parquet(path)
 
-    def current_versions(self) -> dict[str, str]:
-        """Table name to its published folder, relative to the root, as of the latest commit."""
-        names = self.commits()
-        return json.loads(read_text(self.spark, f"{self.root}/{COMMITS}/{names[-1]}")) if names else {}
+    def _latest(self) -> Row:
+        return self.publications().agg(F.max("publication").alias("number"), F.max_by("folders", "publication").alias("folders")).first()
 
     def names(self) -> list[str]:
-        return sorted(self.current_versions())
+        return sorted(self._latest().folders or {})
 
     def read(self, name: str) -> DataFrame:
         """The published version of a table."""
         return self.read_all([name])[name]
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables as one commit left them, whatever is published meanwhile."""
-        folders = self.current_versions()
+        """Several tables as one publication left them, whatever is published meanwhile."""
+        folders = self._latest().folders or {}
         missing = [name for name in names if name not in folders]
         if missing:
             raise KeyError(f"no published table {', '.join(missing)} under {self.root}")
         return {name: self.spark.read.parquet(f"{self.root}/{folders[name]}") for name in names}
 
-    def write_version(self, name: str, df: DataFrame, version: str, schema: StructType | None = None) -> None:
-        """Write one table's files for ``version`` into a fresh folder, without publishing them."""
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        folder = f"{name}/{version}/{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        self._pending.setdefault(version, {})[name] = folder
-
-    def commit(self, version: str, names: list[str]) -> None:
-        """Publish the tables this store wrote for ``version`` in one atomic step."""
-        if exists(self.spark, self._version_path(version)):
-            raise AlreadyCommittedError(version)
-        written = self._pending.get(version, {})
-        missing = [n for n in names if n not in written]
-        if missing:
-            raise KeyError(f"tables not written for version {version}: {', '.join(missing)}")
-        while True:
-            numbers = self.commits()
-            number = int(numbers[-1]) + 1 if numbers else 1
-            tables = self.current_versions() | {n: written[n] for n in names}
-            try:
-                write_text_atomically(self.spark, f"{self.root}/{COMMITS}/{number:012d}", json.dumps(tables))
-                break
-            except FileExistsError:  # another writer took the number; start from its tables
-                continue
-        write_text_atomically(self.spark, self._version_path(version), f"{number:012d}")
-        self._pending.pop(version, None)
-
-    def publish(
-        self,
-        tables: dict[str, DataFrame],
-        version: str | None = None,
-        schemas: dict[str, StructType] | None = None,
-    ) -> str:
-        """Write all ``tables`` and publish them together; returns the version."""
-        version = version or new_version()
-        if exists(self.spark, self._version_path(version)):
-            raise AlreadyCommittedError(version)
+    def publish(self, tables: dict[str, DataFrame], schemas: dict[str, StructType] | None = None) -> None:
+        """Write all ``tables``, then show them to readers together; other tables stay as they are."""
+        folder, new = uuid.uuid4().hex[:12], {}
         for name, df in tables.items():
-            self.write_version(name, df, version, (schemas or {}).get(name))
-        self.commit(version, list(tables))
-        return version
-
-    def replace(self, name: str, df: DataFrame, schema: StructType | None = None) -> str:
+            if schemas and name in schemas:
+                df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas[name].fields])
+            new[name] = f"{folder}/{name}"
+            df.write.parquet(f"{self.root}/{new[name]}")
+            self._written.add(new[name])
+        latest = self._latest()
+        folders = (latest.folders or {}) | new
+        row = self.spark.createDataFrame([((latest.number or 0) + 1, folders)], CURRENT)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/current")
+
+    def replace(self, name: str, df: DataFrame, schema: StructType | None = None) -> None:
         """Replace one table whole, schema included."""
-        return self.publish({name: df}, schemas={name: schema} if schema is not None else None)
+        self.publish({name: df}, {name: schema} if schema is not None else None)
+
+    def drop_old_copies(self, name: str) -> list[str]:
+        """Delete the earlier copies of a table that this object wrote; return the folders of those it didn't.
+
+        Copies that another run wrote are left for whoever looks after the storage to delete.
+        """
+        current = self._latest().folders[name]
+        known = {row.folder for row in self.publications().select(F.element_at("folders", name).alias("folder")).distinct().collect()}
+        old = {folder for folder in known - {current, None} if exists(self.spark, f"{self.root}/{folder}")}
+        for folder in old & self._written:
+            delete_folder(self.spark, f"{self.root}/{folder}")
+        return sorted(f"{self.root}/{folder}" for folder in old - self._written)
 
     def row_counts(self, names: list[str], label: str = "table_name") -> DataFrame:
         """One row per table: its name and published row count."""

@@ -9,21 +9,34 @@ from starmart.plans import pipeline as P
 from starmart.schemas import RAW_SCHEMAS, WAREHOUSE_TABLES
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.folder import ingest_folder
-from starmart.sources.warehouse import AlreadyCommittedError, TableStore
+from starmart.sources.warehouse import TableStore
 
 
 def counts(df):
     return dict((r.table_name, r.row_count) for r in df.collect())
 
 
-def test_unpublished_versions_are_invisible(spark, scratch):
+def test_a_stopped_publication_changes_nothing(spark, scratch):
     store = TableStore(spark, scratch)
-    store.write_version("t", spark.range(3), "v1")
     assert store.names() == []
-    store.commit("v1", ["t"])
-    assert store.read("t").count() == 3
-    with pytest.raises(AlreadyCommittedError):
-        store.commit("v1", ["t"])
+    store.publish({"t": spark.range(3), "u": spark.range(1)})
+    broken = spark.range(2).withColumn("id", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        store.publish({"t": spark.range(9), "u": broken})
+    assert store.read("t").count() == 3 and store.read("u").count() == 1
+    TableStore(spark, scratch).publish({"t": spark.range(9), "u": spark.range(2)})
+    assert store.read("t").count() == 9 and store.read("u").count() == 2
+
+
+def test_old_copies_are_deleted_by_the_store_that_wrote_them(spark, scratch):
+    TableStore(spark, scratch).publish({"t": spark.range(1), "u": spark.range(1)})
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.range(2))
+    store.replace("t", spark.range(3))
+    left = store.drop_old_copies("t")
+    assert len(left) == 1 and spark.read.parquet(left[0]).count() == 1
+    assert store.drop_old_copies("t") == left
+    assert store.read("t").count() == 3 and store.read("u").count() == 1
 
 
 def test_replace_changes_schema_whole(spark, scratch):
@@ -38,7 +51,7 @@ def test_refresh_twice_gives_identical_tables(spark, small_dir, scratch):
     second = counts(P.full_refresh(spark, small_dir, f"{scratch}/a"))
     assert first == second and set(first) == set(WAREHOUSE_TABLES)
     store = P.warehouse_store(spark, f"{scratch}/a")
-    assert len(store.commits()) == 2
+    assert store.publications().count() == 2
     fact = store.read("fact_order")
     keys = sorted(r.sales_key for r in fact.select("sales_key").collect())
     assert keys == list(range(1, fact.count() + 1))
@@ -64,17 +77,7 @@ def test_folder_ingest_takes_only_direct_csv_files(spark, scratch):
     assert got == {"a": 1}
 
 
-def test_rerun_after_another_refresh_becomes_current(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.write_version("t", spark.range(1), "stopped")
-    store.replace("t", spark.range(2))
-    store.replace("u", spark.range(5))
-    assert store.read("t").count() == 2
-    TableStore(spark, scratch).publish({"t": spark.range(3)}, version="stopped")
-    assert store.read("t").count() == 3 and store.read("u").count() == 5
-
-
-def test_tables_read_together_come_from_one_commit(spark, scratch):
+def test_tables_read_together_come_from_one_publication(spark, scratch):
     store = TableStore(spark, scratch)
     store.publish({"t": spark.range(1), "u": spark.range(1)})
     tables = store.read_all(["t", "u"])
