@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
+from starmart.plans import delivery, market, payments
 from starmart.plans import dimensions as D
 from starmart.plans import orders as O
 from starmart.plans import pipeline as P
@@ -419,3 +420,63 @@ def seller_on_time_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, spend and active months per buyer."""
     return A.customer_lifetime_value(_raw(spark, raw_dir))
+
+
+# Payments, delivery and demand ---------------------------------------------
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose payments don't add up to the value of their items."""
+    raw = _raw(spark, raw_dir)
+    return payments.payment_reconciliation(raw.items, raw.payments)
+
+
+def payment_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every payment spread over the items of its order, to the cent."""
+    raw = _raw(spark, raw_dir)
+    return payments.payment_allocation(raw.items, raw.payments)
+
+
+def open_orders_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders under way and overdue at the end of each calendar day."""
+    return delivery.open_orders_by_day(_raw(spark, raw_dir).orders)
+
+
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late items per purchase month, by who delayed them."""
+    raw = _raw(spark, raw_dir)
+    return delivery.late_delivery_causes(raw.items, raw.orders)
+
+
+def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: _dt.date = _dt.date(2023, 6, 1)) -> DataFrame:
+    """Probability that each new order arrives late, known at purchase."""
+    raw = _raw(spark, raw_dir)
+    return delivery.late_delivery_risk(raw.orders, raw.items, raw.customers, raw.sellers, cutoff)
+
+
+def categories_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of categories in one order, with their lift."""
+    raw = _raw(spark, raw_dir)
+    return market.categories_bought_together(raw.items, raw.products)
+
+
+def review_word_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean score of the reviews that hold each word."""
+    return market.review_word_scores(_raw(spark, raw_dir).reviews)
+
+
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every subtotal of the sales by month, state, category and payment type."""
+    return market.sales_cube(_raw(spark, raw_dir))
+
+
+def anonymised_sales_export(spark: SparkSession, raw_dir: str, target: str | None = None, k: int = 10) -> DataFrame:
+    """Publish the sales without ids, each area and month shown covering at least ``k`` people."""
+    store = TableStore(spark, target) if target else _scratch_store(spark, "anonymised")
+    store.replace("anonymised_sales", market.anonymised_sales(_raw(spark, raw_dir), k))
+    return store.read("anonymised_sales")
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str, cutoff: _dt.date = _dt.date(2023, 6, 1), months: int = 3) -> DataFrame:
+    """Items expected to be bought per category and coming month."""
+    return market.demand_forecast(_raw(spark, raw_dir), cutoff, months)

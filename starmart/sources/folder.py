@@ -3,7 +3,7 @@
 Only files directly inside the folder whose names end in exactly ``.csv``
 are staged (``.CSV``, other suffixes and subfolders are skipped). A file
 named after a known raw table is read under that table's declared schema;
-any other file gets column types inferred from its values.
+any other file gets column types worked out from all of its values.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import RAW_SCHEMAS
-from starmart.sources.csv import READ_OPTIONS, read_csv
+from starmart.sources.csv import read_csv
 from starmart.sources.files import list_folder
+from starmart.sources.untyped import read_untyped_csv
 from starmart.sources.warehouse import TableStore
 
 SUFFIX = ".csv"
@@ -30,7 +31,7 @@ def landing_files(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_landing_file(spark: SparkSession, name: str, path: str) -> DataFrame:
     if name in RAW_SCHEMAS:
         return read_csv(spark, path, RAW_SCHEMAS[name])
-    return spark.read.options(**READ_OPTIONS, inferSchema="true").csv(path)
+    return read_untyped_csv(spark, path)[0]
 
 
 def ingest_folder(spark: SparkSession, folder: str, staging: TableStore) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics_sql, orders_sql, quality_sql, reports_sql, warehouse_sql
+from starmart.plans import analytics_sql, market_sql, orders_sql, quality_sql, reports_sql, warehouse_sql
 from tests.compare import compare
 
 CASES = {
@@ -23,6 +23,7 @@ CASES = {
     "order_status_breakdown": (jobs.order_status_breakdown, reports_sql.ORDER_STATUS_BREAKDOWN_SQL),
 }
 CASES.update({name: (getattr(jobs, name), sql) for name, sql in analytics_sql.QUERIES.items()})
+CASES.update({name: (getattr(jobs, name), sql) for name, sql in market_sql.QUERIES.items()})
 CASES.update({name: (getattr(jobs, name), sql) for name, sql in quality_sql.QUERIES.items()})
 CASES.update({name: (getattr(jobs, name), sql) for name, sql in warehouse_sql.QUERIES.items()})
 

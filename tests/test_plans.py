@@ -22,6 +22,8 @@ PLAN_CHECKED = [
     "category_review_trend", "seller_on_time_trend", "customer_lifetime_value", "staging_quality_report",
     "orphan_order_items", "orders_without_items", "unmatched_payment_modes", "untranslated_categories",
     "repeated_row_report", "customers_without_location", "geolocation_dedup", "payment_type_cleanup",
+    "payment_reconciliation", "payment_allocation", "open_orders_by_day", "late_delivery_causes",
+    "categories_bought_together", "review_word_scores", "sales_cube",
     "order_delivery_metrics", "order_payment_mode", "order_review_average", "zip_centroids", "purchase_date_span",
 ]
 
