@@ -197,6 +197,7 @@ def encode_digests(df: DataFrame, tokens: list[bytes], key: str = "doc_id", text
                 ],
                 names=[key, "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        own.known.clear()  # the worker may go on to other work
 
     texts = keyed_texts(df, key, text)
     return texts.mapInArrow(run, f"`{key}` {texts.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
@@ -219,5 +220,6 @@ def encode_column(df: DataFrame, tokens: list[bytes], text: str = "text", ids: s
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
+        own.known.clear()
 
     return others.mapInArrow(run, schema)

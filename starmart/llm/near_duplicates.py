@@ -246,6 +246,8 @@ def one_per_group(df: DataFrame, similarity: float = SIMILARITY, key: str = "doc
     first = groups.where(F.col(key).eqNullSafe(F.col("group_id"))).groupBy("group_id").agg(F.min("text_id").alias("text_id"))
     alone = groups.where("group_id is null").select("group_id", "text_id")
     kept = first.where("group_id is not null").unionByName(alone).select(F.col("group_id").alias("kept_key"), F.unhex("text_id").alias("kept_text")).distinct()
-    marked = df.withColumns({"row_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "row_text": text_digest(F.col(text))})
-    kept = kept.select(F.coalesce(F.col("kept_key").cast("string"), F.lit("")).alias("row_key"), F.col("kept_text").alias("row_text"))
-    return marked.join(kept, ["row_key", "row_text"], "left_semi").dropDuplicates(["row_key", "row_text"]).select(df.columns)
+    kept = kept.select(F.coalesce(F.col("kept_key").cast("string"), F.lit("")).alias("kept_key"), "kept_text")
+    named = F.coalesce(F.col(key).cast("string"), F.lit("")).alias("own_key"), text_digest(F.col(text)).alias("own_text")
+    rows = df.select(*named, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    found = rows.join(kept, (F.col("own_key") == F.col("kept_key")) & (F.col("own_text") == F.col("kept_text")), "left_semi")
+    return found.dropDuplicates(["own_key", "own_text"]).select(*[F.col(f"row.`{c}`").alias(c) for c in df.columns])

@@ -16,13 +16,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -30,7 +30,9 @@ from starmart.session import materialize, shuffle_partitions
 
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 FACTOR = 0x9E3779B97F4A7C15
-SHARD_CONTEXTS = 5_000  # surroundings sorted at a time; an anchor with more of them is spread over shards
+INVERSE = pow(FACTOR, -1, 2**64)
+BLOCK = 1 << 14  # bytes hashed with one table of powers
+SHARD_CONTEXTS = 2_000  # surroundings sorted at a time; an anchor with more of them is spread over shards
 EIGHTHS = 8
 CODE_BYTES = 8  # of the code that stands for a word
 
@@ -45,26 +47,39 @@ def byte_values() -> np.ndarray:
     return np.random.Generator(np.random.PCG64(20240608)).integers(1, 2**63, 256, np.uint64)
 
 
-@lru_cache(maxsize=4)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd factor and of its inverse modulo 2**64."""
-    return (
-        np.cumprod(np.full(size, FACTOR, np.uint64)),
-        np.cumprod(np.full(size, pow(FACTOR, -1, 2**64), np.uint64)),
-    )
+@lru_cache(maxsize=1)
+def block_powers() -> tuple[np.ndarray, np.ndarray]:
+    """The first BLOCK powers of an odd factor and of its inverse modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(BLOCK - 1, base, np.uint64))) for base in (FACTOR, INVERSE))
+
+
+def leaps(base: int, count: int) -> np.ndarray:
+    """Powers of ``base`` ** BLOCK, one for each of ``count`` blocks."""
+    return np.cumprod(np.append(np.uint64(1), np.full(max(0, count - 1), pow(base, BLOCK, 2**64), np.uint64)))
 
 
 class StringHashes:
-    """Hashes of any substrings of one text, from prefix sums."""
+    """Hashes of any substrings of one text, from prefix sums.
+
+    A power is the product of one inside a block and one for the block, so no table grows with the text.
+    """
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, (len(data) + 1).bit_length())
-        factors, self.inverses = powers(size)
+        blocks = len(data) // BLOCK + 1
+        self.leaps = leaps(INVERSE, blocks)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_values()[data] * factors[: len(data)], out=self.sums[1:])
+        if blocks == 1:
+            np.multiply(byte_values()[data], block_powers()[0][: len(data)], out=self.sums[1:])
+        else:
+            for block, leap in enumerate(leaps(FACTOR, blocks)):
+                part = data[block * BLOCK : (block + 1) * BLOCK]
+                self.sums[1 + block * BLOCK : 1 + block * BLOCK + len(part)] = byte_values()[part] * block_powers()[0][: len(part)] * leap
+        np.cumsum(self.sums, out=self.sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        found = (self.sums[ends] - self.sums[starts]) * self.inverses[starts]
+        found = (self.sums[ends] - self.sums[starts]) * block_powers()[1][starts % BLOCK]
+        if len(self.leaps) > 1:
+            found *= self.leaps[starts // BLOCK]
         found ^= found >> np.uint64(31)
         found *= MIX
         return found ^ (found >> np.uint64(29)) ^ (ends - starts).astype(np.uint64) * MIX
@@ -396,12 +411,24 @@ def merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def with_spans(df: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """The rows of ``df`` with ``text_hash`` and the repeated ``spans`` of their text (null: none)."""
-    texts = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(texts, length).select(F.col("key").alias("span_key"), F.col("text_hash").alias("span_hash"), "spans")
-    own_hash = F.xxhash64(F.coalesce(df[text], F.lit("")))
-    return df.join(spans, df[key].eqNullSafe(F.col("span_key")) & (own_hash == F.col("span_hash")), "left").drop("span_key", "span_hash")
+def with_spans(df: DataFrame, key: str, text: str, length: int, searched: Column | None = None) -> DataFrame:
+    """Each row of ``df`` as ``row``, with the ``spans`` of its text that repeated strings cover (null: none).
+
+    ``searched`` is what to search instead of the text itself, such as a code of it.
+    """
+    own = F.coalesce(F.col(text), F.lit(""))
+    searched = own if searched is None else searched
+    texts = df.select(F.col(key).alias("key"), F.xxhash64(own).alias("text_hash"), searched.alias("text"))
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(key).alias("own_key"), F.xxhash64(own).alias("own_hash"))
+    spans = repeated_spans(texts, length)
+    return rows.join(spans, F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_hash") == F.col("text_hash")), "left").select("row", "spans")
+
+
+def with_text(found: DataFrame, df: DataFrame, text: str, cut: Callable[[Column, str], Column]) -> DataFrame:
+    """The rows of ``df`` out of ``found``, with their texts ``cut`` where there are spans."""
+    own = F.col(f"row.`{text}`")
+    shortened = F.when(F.col("spans").isNull(), own).otherwise(cut(own, "spans"))
+    return found.select(*[(shortened if c == text else F.col(f"row.`{c}`")).alias(c) for c in df.columns])
 
 
 def repeated_bytes(df: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -409,9 +436,9 @@ def repeated_bytes(df: DataFrame, length: int = 400, key: str = "doc_id", text:
 
     Every byte covered by such a string goes, wherever else the string starts, in the
     same text or another. One row per input row: the key, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (stretches removed) and ``kept_sha256`` of the bytes left. Null texts
-    count as empty; texts shorter than ``length`` stay whole. Repeated rows repeat
-    each other.
+    ``n_spans`` (stretches removed), ``kept_sha256`` of the bytes left, and these as ``text``,
+    without characters that a cut split. Null texts count as empty; texts shorter than ``length``
+    stay whole. Repeated rows repeat each other. A very long text is searched and cut by one task.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -421,16 +448,17 @@ def repeated_bytes(df: DataFrame, length: int = 400, key: str = "doc_id", text:
                 raw = own_text.as_py().encode()
                 gone = merged(spans.as_py(), len(raw))
                 edges = [0, *(edge for span in gone for edge in span), len(raw)]
-                kept = hashlib.sha256()
-                for start, end in zip(edges[::2], edges[1::2]):
-                    kept.update(raw[start:end])
-                rows.append({key: own_key.as_py(), "n_bytes": len(raw), "n_removed": sum(end - start for start, end in gone), "n_spans": len(gone), "kept_sha256": kept.hexdigest()})
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                parts = [raw[start:end] for start, end in zip(edges[::2], edges[1::2])]
+                digest = hashlib.sha256(b"".join(parts)).hexdigest()
+                left = "".join(part.decode(errors="ignore") for part in parts)
+                rows.append((own_key, len(raw), len(raw) - sum(map(len, parts)), len(gone), digest, left))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, list(zip(*rows))[1:])], schema=schema)
 
     kind = df.schema[key].dataType
-    schema = pa.schema([(key, to_arrow_type(kind)), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
-    found = with_spans(df.select(key, F.coalesce(text, F.lit("")).alias(text)), key, text, length)
-    return found.select(key, text, "spans").mapInArrow(cut, f"`{key}` {kind.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = pa.schema([(key, to_arrow_type(kind)), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("text", pa.string())])
+    found = with_spans(df.select(key, text), key, text, length)
+    texts = found.select(F.col(f"row.`{key}`"), F.coalesce(F.col(f"row.`{text}`"), F.lit("")).alias("whole"), "spans")
+    return texts.mapInArrow(cut, f"`{key}` {kind.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def without_repeats(df: DataFrame, length: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -459,11 +487,9 @@ def without_repeats(df: DataFrame, length: int, key: str = "doc_id", text: str =
         return pd.Series(out, dtype=object)
 
     found = with_spans(df, key, text, length)
-    shortened = F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut(text, "spans"))
-    return found.withColumn(text, shortened).select(df.columns)
+    return with_text(found, df, text, cut)
 
 
-@lru_cache(maxsize=200_000)
 def word_code(word: str) -> str:
     """CODE_BYTES characters that stand for a word."""
     return base64.b64encode(hashlib.blake2b(word.encode(), digest_size=CODE_BYTES * 3 // 4).digest()).decode()
@@ -478,7 +504,14 @@ def without_passages(df: DataFrame, most_words: int, key: str = "doc_id", text:
 
     @F.pandas_udf("string")
     def coded(texts: pd.Series) -> pd.Series:
-        return pd.Series(["".join(map(word_code, WORD.findall(own or ""))) for own in texts], dtype=object)
+        codes: dict[str, str] = {}  # of one batch only, so that workers keep nothing
+        out = []
+        for own in texts:
+            words = WORD.findall(own or "")
+            for word in set(words).difference(codes):
+                codes[word] = word_code(word)
+            out.append("".join(map(codes.__getitem__, words)))
+        return pd.Series(out, dtype=object)
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -497,5 +530,4 @@ def without_passages(df: DataFrame, most_words: int, key: str = "doc_id", text:
             out.append("".join(kept) + own[at:])
         return pd.Series(out, dtype=object)
 
-    found = with_spans(df.withColumn("word_codes", coded(text)), key, "word_codes", (most_words + 1) * CODE_BYTES)
-    return found.withColumn(text, F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut(text, "spans"))).select(df.columns)
+    return with_text(with_spans(df, key, text, (most_words + 1) * CODE_BYTES, coded(text)), df, text, cut)

@@ -16,7 +16,9 @@ from starmart.llm import bpe_codec, chunk_fingerprints, decontamination, near_du
 from starmart.llm.shingles import document_frequencies, shingle_hashes, weighted_shingles, word_hashes
 from starmart.llm.vocabulary import SPLIT_PATTERN, read_merges, read_ranks, vocabulary_path
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string"
+#: The columns after ``n_chars`` have names that operators use inside.
+INNER = ["node", "spans", "text_hash", "row", "row_text", "row_key", "own_key", "key", "leaking"]
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} string" for name in INNER)
 
 
 def words(seed: int, count: int) -> str:
@@ -35,8 +37,7 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    # The extra column has a name that operators use inside.
-    return spark.createDataFrame([(key, text, "en", "made up", len(text or ""), "own") for key, text in TEXTS], SCHEMA)
+    return spark.createDataFrame([(key, text, "en", "made up", len(text or ""), *INNER) for key, text in TEXTS], SCHEMA)
 
 
 def by_key(df, *columns):
@@ -99,6 +100,17 @@ def test_repeated_bytes_equal_brute_force(docs, monkeypatch, shard):
     assert by_key(suffix_arrays.repeated_bytes(docs, length), "doc_id", "n_bytes", "n_removed", "kept_sha256") == sorted(expected, key=str)
 
 
+def test_hashes_of_strings_do_not_depend_on_their_place():
+    data = np.frombuffer((words(70, 9000) + words(71, 300) + words(72, 500) + words(71, 300)).encode(), np.uint8)
+    size = len(words(71, 300))
+    first, second = len(words(70, 9000)), len(data) - size
+    hashes = suffix_arrays.StringHashes(data)
+    assert second > 2 * suffix_arrays.BLOCK
+    starts = np.array([first, second, 5])
+    one, other, third = hashes.of(starts, starts + size)
+    assert one == other == suffix_arrays.StringHashes(data[first : first + size]).of(np.array([0]), np.array([size]))[0] != third
+
+
 def test_strings_shared_with_rows_without_a_key_go(spark):
     shared = words(40, 150)[:500]
     rows = [(None, f"{words(41, 90)} {shared} {words(42, 90)}"), (1, f"{words(43, 90)} {shared} {words(44, 90)}"), (2, words(45, 200))]
@@ -112,6 +124,7 @@ def test_cut_texts_keep_rows_and_columns(docs):
     assert cut.columns == docs.columns and cut.count() == len(TEXTS)
     left = {row.doc_id: row.text for row in cut.collect()}
     assert left[1] == "" and left[6] == words(2, 300) and left[4] is None
+    assert cut.select(INNER).distinct().collect() == [tuple(INNER)]
 
 
 def test_passages_are_measured_in_words(spark):
@@ -131,6 +144,7 @@ def test_near_duplicate_groups(docs):
     kept = near_duplicates.one_per_group(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 6, None, 7, 8, 9, 10])
+    assert kept.select(INNER).distinct().collect() == [tuple(INNER)]
 
 
 def test_groups_of_barely_similar_copies_equal_brute_force(spark, monkeypatch):
@@ -232,3 +246,10 @@ def test_empty_tables(spark, docs):
         quality_model.classify_quality(none, spark.createDataFrame([], "doc_id long, quality int, toxic int")),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_documents_with_leaks_go_with_all_their_columns_kept(spark, docs, tmp_path):
+    spark.createDataFrame([(1, words(2, 300))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert Counter(row.doc_id for row in left.collect()) == Counter(key for key, _ in TEXTS if key != 6)
