@@ -4,18 +4,18 @@ Pages of one host come from few templates. Each page is read as a stream of
 structural tags and text slots. Aligning the streams of a host one after another
 gives its wrapper, a regular expression without alternatives: what only some
 streams have becomes an optional group, what follows itself becomes a repeated
-one. Each slot keeps the elements that are open around it in the pages. A page's
-main text is what it has in slots of articles, or in other content slots if it has
-no article. Text that most pages of the host have in the same slot belongs to the
-template and not to the page.
+one, and texts that differ at one place become a slot for text. Text that stayed the same at its
+place in the wrapper belongs to the template. A page's main text is what its articles hold,
+all of it; in a page without an article it is the content that isn't the template's.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
@@ -28,7 +28,8 @@ from starmart.session import materialize, shuffle_partitions
 
 SLOT = "#"
 LONGEST_GROUP = 12  # tokens in a group that folding looks for
-SHARDS = 16  # parts of a host's streams that are aligned apart before the parts' wrappers are
+TEXT = "\x1f"  # comes before the mark of a slot's text
+FAN = 50  # streams or wrappers of a host that one task aligns before the results are aligned
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -103,11 +104,16 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
+def shape(item: str | tuple) -> str | tuple:
+    """A token or group with texts left out of its slots."""
+    return item.partition(TEXT)[0] if isinstance(item, str) else tuple(map(shape, item))
+
+
 def absorbed(items: list, group: tuple) -> list:
-    """``items`` with every run of ``group`` folded into one repeated group."""
+    """``items`` with every run of ``group``, whatever its texts, folded into one repeated group."""
     size, folded, out, at = len(group), ("+", *group), [], 0
     while at < len(items):
-        if items[at] == folded or tuple(items[at : at + size]) == group:
+        if items[at] == folded or tuple(map(shape, items[at : at + size])) == group:
             at += 1 if items[at] == folded else size
             if not out or out[-1] != folded:
                 out.append(folded)
@@ -118,13 +124,14 @@ def absorbed(items: list, group: tuple) -> list:
 
 
 def folded(items: list) -> list:
-    """``items`` with adjacent equal groups folded, shortest first."""
+    """``items`` with adjacent groups of one shape folded, shortest first."""
+    shapes = list(map(shape, items))
     for size in range(1, LONGEST_GROUP + 1):
         at = 0
         while at + 2 * size <= len(items):
-            group = tuple(items[at : at + size])
-            if group == tuple(items[at + size : at + 2 * size]):
-                items = items[:at] + absorbed(items[at:], group)
+            group = tuple(shapes[at : at + size])
+            if group == tuple(shapes[at + size : at + 2 * size]):
+                items, shapes = (own[:at] + absorbed(own[at:], group) for own in (items, shapes))
             at += 1
     return items
 
@@ -136,34 +143,29 @@ def groups(items: list, mark: str) -> Iterator[tuple]:
             yield item[1:]
 
 
+def same_slot(x: str | tuple, y: str | tuple) -> str | tuple:
+    """What two tokens of one shape have in common: their text, now seen twice, or else a slot for any text."""
+    if not isinstance(x, str) or TEXT not in x or TEXT not in y:
+        return shape(x)
+    place, _, text = x.partition(TEXT)
+    return f"{place}{TEXT}!{text[1:]}" if text[1:] == y.partition(TEXT)[2][1:] else place
+
+
 def aligned(a: list, b: list) -> list:
-    """The smallest wrapper found that covers both: common tokens stay, the rest becomes optional."""
+    """A wrapper that covers both: common tokens stay, the rest becomes optional. Memory grows with their lengths only."""
     for group in dict.fromkeys([*groups(a, "+"), *groups(b, "+")]):
         a, b = absorbed(a, group), absorbed(b, group)
-    if a == b:
-        return a
-    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    end = next((i for i, (x, y) in enumerate(zip(a[start:][::-1], b[start:][::-1])) if x != y), min(len(a), len(b)) - start)
-    left, right = a[start : len(a) - end], b[start : len(b) - end]
     bare = lambda item: item[1:] if isinstance(item, tuple) and item[0] == "?" else (item,)
-    xs = [(token, bare(item) != (item,)) for item in left for token in bare(item)]
-    ys = [(token, bare(item) != (item,)) for item in right for token in bare(item)]
-    longest = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-    for i in range(len(xs) - 1, -1, -1):
-        for j in range(len(ys) - 1, -1, -1):
-            longest[i][j] = longest[i + 1][j + 1] + 1 if xs[i][0] == ys[j][0] else max(longest[i + 1][j], longest[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < len(xs) or j < len(ys):
-        if i < len(xs) and j < len(ys) and xs[i][0] == ys[j][0]:
-            out.append(("?", xs[i][0]) if xs[i][1] or ys[j][1] else xs[i][0])
-            i, j = i + 1, j + 1
-        elif j == len(ys) or i < len(xs) and longest[i + 1][j] >= longest[i][j + 1]:
-            out.append(("?", xs[i][0]))
-            i += 1
+    xs, ys = ([(token, bare(item) != (item,)) for item in own for token in bare(item)] for own in (a, b))
+    out = []
+    for kind, start, end, first, last in SequenceMatcher(None, *[[shape(token) for token, _ in own] for own in (xs, ys)], autojunk=False).get_opcodes():
+        if kind == "equal":
+            for (x, x_optional), (y, y_optional) in zip(xs[start:end], ys[first:last]):
+                token = same_slot(x, y)
+                out.append(("?", token) if x_optional or y_optional else token)
         else:
-            out.append(("?", ys[j][0]))
-            j += 1
-    return a[:start] + absorbed_options(out) + a[len(a) - end :]
+            out += [("?", token) for token, _ in xs[start:end] + ys[first:last]]
+    return absorbed_options(out)
 
 
 def absorbed_options(items: list) -> list:
@@ -198,17 +200,13 @@ def slot_paths(tokens: Iterator[str]) -> Iterator[tuple[str, ...]]:
                 stack.append(token)
 
 
-def with_paths(tokens: list[str]) -> list[str]:
-    """The tokens of a page, each text slot with the elements that are open around it there."""
-    paths = slot_paths(iter(tokens))
-    return [SLOT + "/".join(next(paths)) if token == SLOT else token for token in tokens]
-
-
+@lru_cache(maxsize=10_000)
 def is_article(path: tuple[str, ...]) -> bool:
     """Whether an article or main element is open and the path goes on to no boilerplate."""
     return any(element.partition(".")[0] in ("article", "main") for element in path) and is_content(path)
 
 
+@lru_cache(maxsize=10_000)
 def is_content(path: tuple[str, ...]) -> bool:
     """Whether no element of the path is boilerplate by its tag or marked so.
 
@@ -233,29 +231,56 @@ def without_outer_marks(path: tuple[str, ...]) -> tuple[str, ...]:
     return (*names[:article], *path[article:])
 
 
-def wrapper_slots(wrapper: list) -> frozenset[tuple[str, ...]]:
-    """Paths of all text slots of a wrapper, as pages have them."""
-    return frozenset(tuple(token[1:].split("/")) if token != SLOT else () for token in flat(wrapper) if token[0] == SLOT)
+def main_slots(paths: list[tuple[str, ...]]) -> tuple[set[tuple[str, ...]], bool]:
+    """Those of a page's paths that can hold its main text, and whether they are an article's.
 
+    These are slots of its articles, or all content slots if it has none. If only marked elements
+    are left, articles within them are the main text.
+    """
+    known = set(paths)
+    if article := set(filter(is_article, known)):
+        return article, True
+    if content := set(filter(is_content, known)):
+        return content, False
+    return {path for path in known if is_article(without_outer_marks(path))}, True
 
-def main_slots(paths: list[tuple[str, ...]], slots: frozenset) -> set[tuple[str, ...]]:
-    """Those of a page's paths that hold its main text: slots of its articles, or all content slots if it has none.
 
-    If only marked elements are left, articles within them are the main text.
-    """
-    known = slots.intersection(paths)
-    return set(filter(is_article, known)) or set(filter(is_content, known)) or {path for path in known if is_article(without_outer_marks(path))}
+def text_mark(text: str) -> str:
+    """A short name for a text."""
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
-def text_mark(path: tuple[str, ...], text: str) -> int:
-    """A number for a text in a slot."""
-    return int.from_bytes(blake2b("\0".join([*path, "", text]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def slot_of(path: tuple[str, ...]) -> str:
+    return SLOT + "/".join(path)
 
 
-def own_texts(found: list[tuple[tuple[str, ...], str]], constants: frozenset[int]) -> list[str]:
-    """A page's texts without the template's; all of them if most are the template's, as in copies of one article."""
-    own = [text for path, text in found if text_mark(path, text) not in constants] if constants else []
-    return own if 2 * len(own) >= len(found) and own else [text for _, text in found]
+def page_stream(html: str) -> list[str]:
+    """The tokens of a page, each text slot with the elements open around it, and with a mark of its text where the template may own it."""
+    tokens = list(read_page(html))
+    paths = list(slot_paths(token for token, _ in tokens))
+    slots, article = main_slots(paths)
+    open_, following = set() if article else slots, iter(paths)
+    return [
+        token if token != SLOT else slot_of(path := next(following)) + (f"{TEXT}={text_mark(text)}" if path in open_ else "")
+        for token, text in tokens
+    ]
+
+
+def template_texts(wrapper: list) -> frozenset[str]:
+    """The slots of a wrapper that always had one text, with the text's mark; none if no slot ever had different ones."""
+    found = list(flat(wrapper))
+    fixed = frozenset(token.replace(f"{TEXT}!", TEXT) for token in found if f"{TEXT}!" in token)
+    varied = any(token[0] == SLOT and f"{TEXT}!" not in token and is_content(tuple(token.partition(TEXT)[0][1:].split("/"))) for token in found)
+    return fixed if varied else frozenset()
+
+
+def main_text(html: str, template: frozenset[str]) -> str:
+    """The main text of a page, given the texts of its host's template."""
+    tokens = list(read_page(html))
+    paths = list(slot_paths(token for token, _ in tokens))
+    slots, article = main_slots(paths)
+    found = zip(paths, (text for token, text in tokens if token == SLOT))
+    return " ".join(text for path, text in found if path in slots and (article or slot_of(path) + TEXT + text_mark(text) not in template))
 
 
 def packed(wrapper: list) -> str:
@@ -272,54 +297,36 @@ def unpacked(text: str) -> list:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` from all pages (columns ``host``, ``html``).
 
-    Equal streams count once. The others of a host are aligned in shards first, so a
-    host with very many pages keeps no single task busy.
+    Equal streams count once. The others are aligned in groups of about FAN, then the groups' wrappers, and so
+    on, so a host with very many pages keeps no single task busy.
     """
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, htmls in sliced(batches, 1):
-            found = {(host.as_py(), packed(folded(with_paths([token for token, _ in read_page(html)])))) for host, html in zip(batch.column(0), htmls)}
+            found = {(host.as_py(), packed(folded(page_stream(html)))) for host, html in zip(batch.column(0), htmls)}
             yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": wrapper} for host, wrapper in found], schema=fields)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, wrapper = None, None
+        last, wrapper = None, None
         for batch in batches:
-            for own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if wrapper is not None and own != host:
-                    yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": packed(wrapper)}], schema=fields)
+            for host, text, part in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if wrapper is not None and (host, part) != last:
+                    yield pa.RecordBatch.from_pylist([{"host": last[0], "wrapper": packed(wrapper)}], schema=fields)
                     wrapper = None
-                host, wrapper = own, unpacked(text) if wrapper is None else aligned(wrapper, unpacked(text))
+                last, wrapper = (host, part), unpacked(text) if wrapper is None else aligned(wrapper, unpacked(text))
         if wrapper is not None:
-            yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": packed(wrapper)}], schema=fields)
+            yield pa.RecordBatch.from_pylist([{"host": last[0], "wrapper": packed(wrapper)}], schema=fields)
 
     fields = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
-    partitions = shuffle_partitions(pages.sparkSession)
-    distinct = pages.select("host", "html").mapInArrow(streams, "host string, wrapper string").distinct()
-    shard = F.pmod(F.xxhash64("wrapper"), F.lit(SHARDS))
-    parts = distinct.repartition(partitions, "host", shard).sortWithinPartitions("host", shard, "wrapper").mapInArrow(align, "host string, wrapper string")
-    return parts.repartition(partitions, "host").sortWithinPartitions("host", "wrapper").mapInArrow(align, "host string, wrapper string")
-
-
-def infer_constants(pages: DataFrame) -> DataFrame:
-    """``host`` and ``constants``, numbers of the texts that over half of its pages with a slot have there, and two at least."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, htmls in sliced(batches, 1):
-            counts: Counter = Counter()
-            for host, html in zip(batch.column(0).to_pylist(), htmls):
-                tokens = list(read_page(html))
-                texts = (text for token, text in tokens if token == SLOT)
-                found = {(path, text) for path, text in zip(slot_paths(token for token, _ in tokens), texts) if is_content(path)}
-                counts.update({(host, text_mark(path, ""), None) for path, _ in found})
-                counts.update((host, text_mark(path, ""), text_mark(path, text)) for path, text in found)
-            yield pa.RecordBatch.from_pylist([{"host": host, "slot": slot, "mark": mark, "n": n} for (host, slot, mark), n in counts.items()], schema=fields)
-
-    fields = pa.schema([("host", pa.string()), ("slot", pa.int64()), ("mark", pa.int64()), ("n", pa.int64())])
-    counts = pages.select("host", "html").mapInArrow(count, "host string, slot long, mark long, n long").groupBy("host", "slot", "mark").agg(F.sum("n").alias("n"))
-    counts = materialize(counts.where("n > 1"), "slot-texts")
-    slots = counts.where("mark is null").select("host", "slot", F.col("n").alias("pages"))
-    constant = counts.where("mark is not null").join(slots, ["host", "slot"]).where("2 * n > pages")
-    return constant.groupBy("host").agg(F.collect_set("mark").alias("constants"))
+    columns, partitions = "host string, wrapper string", shuffle_partitions(pages.sparkSession)
+    wrappers = materialize(pages.select("host", "html").mapInArrow(streams, columns).distinct(), "page-streams")
+    while True:
+        sizes = wrappers.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+        if (sizes.agg(F.max("n")).first()[0] or 0) <= 1:
+            return wrappers
+        part = F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / FAN)).alias("part")
+        dealt = wrappers.join(sizes, "host").select("host", "wrapper", part).repartition(partitions, "host", "part").sortWithinPartitions("host", "part", "wrapper")
+        wrappers = materialize(dealt.mapInArrow(align, columns), "page-wrappers")
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -327,30 +334,26 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
 
     One row per input row: the key, the URL, ``text`` and ``n_chars``, its code
     points. References are decoded, white space within a block becomes one space, and
-    blocks are joined by one space. Null and empty pages, and pages without main
+    blocks are joined by one space. An article's text is kept whole, even if other pages have it
+    too. Without an article, text that the host's pages always have at the same place goes.
+    Null and empty pages, and pages without main
     text, give empty text. Null URLs share the empty host. Repeated rows repeat each
-    other.
+    other. A very long page is read by one task.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"), host.alias("host"))
-    wrappers = materialize(infer_wrappers(rows).join(infer_constants(rows), "host", "left"), "page-wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[frozenset, frozenset]] = {}
+        known: dict[str, frozenset[str]] = {}
         for batch, htmls in sliced(batches, 2):
             texts = []
             for at, (page, host) in enumerate(zip(htmls, batch.column(3).to_pylist())):
                 if host not in known:
                     if len(known) > 1_000:
                         known.clear()
-                    known[host] = wrapper_slots(unpacked(batch.column(4)[at].as_py())), frozenset(batch.column(5)[at].as_py() or ())
-                tokens = list(read_page(page))
-                paths = list(slot_paths(token for token, _ in tokens))
-                slots, constants = known[host]
-                chosen = main_slots(paths, slots)
-                blocks = (text for token, text in tokens if token == SLOT)
-                texts.append(" ".join(own_texts([(path, text) for path, text in zip(paths, blocks) if path in chosen], constants)))
+                    known[host] = template_texts(unpacked(batch.column(4)[at].as_py()))
+                texts.append(main_text(page, known[host]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=[key, url, "text", "n_chars"])
 
-    joined = rows.join(wrappers, "host").select("key", "url", "html", "host", "wrapper", "constants")
+    joined = rows.join(infer_wrappers(rows), "host").select("key", "url", "html", "host", "wrapper")
     return joined.mapInArrow(extract, f"`{key}` {joined.schema['key'].dataType.simpleString()}, `{url}` string, text string, n_chars long")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
+import os
+import re
 
 from starmart.llm import page_text, url_filter, web_archives
 
@@ -38,8 +41,8 @@ def test_each_template_of_a_host_keeps_its_text(spark):
 
 
 def test_template_text_goes_and_marked_articles_stay(spark):
-    # Made-up pages: a notice without any mark in each article, and class words around and within articles.
-    repeated = [f"<article><h1>Title {n}</h1><p>Story {n}</p><p>Write to us.</p></article>" for n in range(3)]
+    # Made-up pages: a notice without any mark beside each story, and class words around and within articles.
+    repeated = [f"<div><h1>Title {n}</h1><p>Story {n}</p></div>{'<p>Extra</p>' * (n == 1)}<div>Write to us.</div>" for n in range(3)]
     marked = [
         '<main class="has-sidebar"><p>A</main>', '<article class="comments-open"><p class="notice">Old</p>B<p>C</article>', '<div class="has-sidebar"><p>D</div>',
         '<article><ul><li class="promo"><p>Buy</p><p>now</p><li>E</ul><div class="comments"><article class="comment">Nice</article></div></article>',
@@ -47,10 +50,33 @@ def test_template_text_goes_and_marked_articles_stay(spark):
     ]
     rows = [(n, "http://one.example.com/", body) for n, body in enumerate(repeated)] + [(10 + n, f"http://{n}.example.com/", body) for n, body in enumerate(marked)]
     found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    expected = {n: f"Title {n} Story {n}" for n in range(3)} | {10: "A", 11: "B C", 12: "D", 13: "E", 14: "F"}
+    expected = {n: f"Title {n} Story {n}{' Extra' * (n == 1)}" for n in range(3)} | {10: "A", 11: "B C", 12: "D", 13: "E", 14: "F"}
     assert {row.page_id: row.text for row in found.collect()} == expected
 
 
+def test_only_the_wrapper_tells_template_text(spark, monkeypatch):
+    # Made-up pages without an article; 120 of them, so that their wrappers are aligned in turn.
+    rows = [(n, "http://one.example.com/", f"<div>Join us</div><div><p>Story {n}</div>") for n in range(120)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {row.text for row in page_text.extract_text(df).collect()} == {f"Story {n}" for n in range(120)}
+    anything = page_text.infer_wrappers(df.selectExpr("'one.example.com' AS host", "html")).selectExpr("host", """'["#"]' AS wrapper""")
+    monkeypatch.setattr(page_text, "infer_wrappers", lambda pages: anything)
+    assert {row.text for row in page_text.extract_text(df).collect()} == {f"Join us Story {n}" for n in range(120)}
+
+
+def test_articles_that_pages_share_stay_whole(spark):
+    shared = "<article><h1>Same title</h1><p>Same beginning.<p>{}</article>"  # made-up near copies of one article
+    rows = [(n, "http://one.example.com/", shared.format(f"End {n}.")) for n in range(4)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row.text for row in found.collect()} == {f"Same title Same beginning. End {n}." for n in range(4)}
+
+
+def test_very_long_pages_are_aligned():
+    a, b = ([f"{name}{n}" for n in range(20_000)] for name in "ab")
+    wrapper = page_text.aligned(["html", *a], ["html", *b])
+    assert wrapper[0] == "html" and len(wrapper) == 40_001
+
+
 def test_wrapper_covers_optional_and_repeated_parts():
     streams = [page_text.folded([token for token, _ in page_text.read_page(page)]) for page in (ARTICLE.format(""), ARTICLE.format("<p>x<p>y").replace("</html>", ""))]
     wrapper = page_text.aligned(*streams)
@@ -83,3 +109,15 @@ def test_url_models_learn_from_the_rules(spark):
 def test_empty_tables(spark):
     none = pages(spark).limit(0)
     assert page_text.extract_text(none).count() == url_filter.filter_urls(none).count() == web_archives.archive_pages(none).count() == 0
+
+
+def test_all_pages_equal_a_plain_reading_of_their_articles(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    table = spark.read.parquet(f"{folder}/pages.parquet")
+    expected = {}
+    for row in table.collect():  # one article to a page, made of headings and paragraphs
+        article = re.search(r"<article>(.*?)</article>", row.html or "", re.S)
+        blocks = re.split(r"</?(?:p|h1|br)>", article[1]) if article else []
+        texts = (" ".join(html.unescape(re.sub(r"<[^>]*>", "", block)).split()) for block in blocks)
+        expected[row.page_id] = " ".join(filter(None, texts))
+    assert {row.page_id: row.text for row in page_text.extract_text(table).collect()} == expected
