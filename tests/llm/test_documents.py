@@ -211,6 +211,27 @@ def test_items_are_found_wherever_their_edits_are(spark):
     assert all(pairs[key, size] <= size // 5 for key, size in expected)
 
 
+def test_matches_equal_a_search_of_all_windows(spark):
+    source, items, rows = random.Random(3), [], []
+    for n in range(30):  # made-up items, and documents that hold some with random edits
+        items.append((n, words(2000 + n, source.choice([3, 6, 10, 25, 60]))))
+    for n in range(150):
+        item = items[n % 30][1].split()
+        for _ in range(source.randint(0, len(item) // 4)):
+            at = source.randrange(len(item))
+            item[at : at + source.randint(0, 1)] = [f"x{at}"] * source.randint(0, 1)
+        rows.append((n, f"{words(3000 + n, 40)} {' '.join(item)} {words(4000 + n, 40)}"))
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = set()
+    for key, text in rows:
+        for number, item in items:
+            edits = min(decontamination.window_edits(item.split(), text.split()))
+            if edits <= len(item.split()) // 5:
+                expected.add((key, number, edits))
+    pairs = {(row.doc_id, row.item_id, row.edits) for row in found.collect()}
+    assert len(expected) > 80 and pairs <= expected and len(pairs) >= 0.99 * len(expected)
+
+
 def test_window_edits_equal_the_distance_table():
     source = random.Random(5)
     for _ in range(200):
