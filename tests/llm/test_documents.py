@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -256,6 +258,26 @@ def test_quality_model_rejects_noise_and_keeps_unseen_good_text(spark):
     assert not any(keep[1000 + n] for n in range(10)) and not keep[2000] and not keep[2001]
 
 
+def test_rare_words_are_judged_by_the_words_of_trusted_text(spark):
+    # Made-up texts: one word that no trusted text has, in an otherwise good text, and one as odd that many have.
+    good = [(n, words(100 + n, 80) + " xyzzyq" * (n % 2), "en") for n in range(300)]
+    odd = [(1000 + n, f"{words(900 + n, 40)} qzjxvkw {words(950 + n, 40)}", "en") for n in range(10)]
+    documents = spark.createDataFrame(good + odd, "doc_id long, text string, lang string").withColumn("text_hash", F.lit("own"))
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(200)], "doc_id long, quality int, toxic int")
+    kept = quality_model.good_documents(documents, labels)
+    assert kept.columns == documents.columns
+    ids = {row.doc_id for row in kept.collect()}
+    assert not ids & set(range(1000, 1010)) and len(ids & set(range(200, 300))) >= 95
+
+
+def test_toxic_documents_go_and_good_ones_stay(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality_model.classify_quality(documents, labels).join(labels, "doc_id").toPandas()
+    good, toxic = judged[(judged.quality == 1) & (judged.toxic == 0)], judged[(judged.quality == 1) & (judged.toxic == 1)]
+    assert good.keep.mean() >= 0.97 and toxic.keep.mean() <= 0.25
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     merges, special = read_merges(vocabulary_path("byte_bpe_50k.json"))
