@@ -19,8 +19,7 @@ PASSAGE_WORDS = 50
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality_model.fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(model.accepts(model.perplexity(F.col("text")), F.col("lang")))
+    return quality_model.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
