@@ -3,11 +3,11 @@
 A random walk reads a sequence word by word: each step notes the word it stands on, and a
 hash of the step and the word decides whether to go on to the next. Walks over equal
 words stay together, and after an edit they soon meet again, so the edit distance of two
-sequences shows as the number of steps that differ (Chakraborty, Goldenberg and Koucky). Walks
-start at every word of each item and each document, and the words noted at a few
-sampled steps make a key. An item with at most the allowed edits keeps a stretch of
-words whole; walks are as long as this stretch suggests, and are repeated with
-other hashes as often as the wanted recall takes. Where a document shares a key with an item, the
+sequences shows as the number of steps that differ (Chakraborty, Goldenberg and Koucky). The words
+noted at a few sampled steps make a key. An item is cut into one piece more than it may have edits, so
+one piece stays whole wherever they are. Walks begin at each piece and at every word of the
+documents, are as long as pieces suggest, and are repeated with other hashes as often as the
+wanted recall takes. Where a document shares a key with an item, the
 edit distance between the item and all windows of its size around there is computed exactly.
 """
 
@@ -30,39 +30,34 @@ from starmart.session import materialize
 
 MOST_EDITS = 0.2  # of an item's words
 RECALL = 0.99  # of items with as many edits as allowed, at the worst places
-LONGEST_STRETCH = 8  # words; of longer whole stretches the beginning is enough
-FILTER_BITS = 22  # of the filter that spares keys which no item has; full, it only spares fewer
+LONGEST_PIECE = 8  # words; of longer pieces the beginning is enough
+GAP = 2 * LONGEST_PIECE  # zeros after each text, so that no walk goes on to the next
+FILTER_BITS = 22
+ITEMS_PER_PASS = 20_000
 
 
-def whole_stretch(size: int, most_edits: float) -> int:
-    """Words in a row that an item of ``size`` words keeps at least, wherever its edits are."""
-    edits = int(most_edits * size)
-    return min(LONGEST_STRETCH, ceil((size - edits) / (edits + 1)))
+@lru_cache(maxsize=2 * LONGEST_PIECE)
+def walks_for(piece: int, steps: int, recall: float = RECALL) -> list[tuple[list[int], np.ndarray]]:
+    """Sampled steps and hash factors of each walk that pieces of this length need.
 
-
-@lru_cache(maxsize=LONGEST_STRETCH)
-def walks_for(stretch: int, recall: float = RECALL) -> list[tuple[list[int], np.ndarray]]:
-    """Sampled steps and hash factors of each walk that stretches of this length need.
-
-    A walk of half as many steps again as there are words mostly stays on them. The chance of that
+    A walk of at most as many steps as there are words stays on them, a longer one mostly does. The chance of that
     gives the number of walks of which one does with probability ``recall``.
     """
-    steps = stretch + stretch // 2
-    stays = sum(comb(steps - 1, moves) for moves in range(stretch)) / 2 ** (steps - 1)
+    stays = sum(comb(steps - 1, moves) for moves in range(piece)) / 2 ** (steps - 1)
     count = 1 if stays == 1 else ceil(log(1 - recall) / log(1 - stays))
-    random = np.random.Generator(np.random.PCG64(20240611 + stretch))
+    random = np.random.Generator(np.random.PCG64(20240611 + 64 * piece + steps))
     walks = []
     for _ in range(count):
-        between = random.choice(np.arange(1, steps - 1), max(0, steps - 2 - stretch // 4), replace=False) if steps > 2 else []
+        between = random.choice(np.arange(1, steps - 1), max(0, steps - 2 - piece // 4), replace=False) if steps > 2 else []
         walks.append((sorted({0, steps - 1, *map(int, between)}), random.integers(1, 2**63, steps, np.uint64) * np.uint64(2) + np.uint64(1)))
     return walks
 
 
-def walk_keys(words: np.ndarray, stretch: int) -> Iterator[np.ndarray]:
-    """For each walk, the keys of all its starts in ``words``, which end with LONGEST_STRETCH * 2 zeros."""
-    starts = np.arange(len(words) - 2 * LONGEST_STRETCH)
-    for number, (sampled, factors) in enumerate(walks_for(stretch)):
-        at, keys = starts.copy(), np.full(len(starts), stretch * 64 + number, np.uint64)
+def walk_keys(words: np.ndarray, piece: int, steps: int) -> Iterator[np.ndarray]:
+    """For each walk, the keys of all its starts in ``words``, which end with GAP zeros."""
+    starts = np.arange(len(words) - GAP)
+    for number, (sampled, factors) in enumerate(walks_for(piece, steps)):
+        at, keys = starts.copy(), np.full(len(starts), piece * 64 + number, np.uint64)
         for step, factor in enumerate(factors):
             under = words[at]
             if step in sampled:
@@ -71,12 +66,40 @@ def walk_keys(words: np.ndarray, stretch: int) -> Iterator[np.ndarray]:
         yield keys ^ (keys >> np.uint64(32))
 
 
-def padded_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Word hashes of all texts with zeros after each, where each begins, and the hashes of each alone."""
-    gap = np.zeros(2 * LONGEST_STRETCH, np.uint64)
-    words = [word_hashes(text) for text in texts]
-    starts = np.cumsum([0, *(len(own) + len(gap) for own in words)])
-    return np.concatenate([part for own in words for part in (own, gap)] or [gap]), starts, words
+class ItemWalks:
+    """The keys of all items' walks by the length of their pieces, and the search for texts that share them."""
+
+    def __init__(self, items: list[np.ndarray], most_edits: float):
+        self.most = np.array([int(most_edits * len(item)) for item in items], np.int64)
+        found: dict[tuple[int, int, int], list[tuple[np.ndarray, ...]]] = {}
+        for number, (item, most) in enumerate(zip(items, self.most.tolist())):
+            starts = np.array([len(item) * n // (most + 1) for n in range(most + 1)])
+            size = min(len(item) // (most + 1), LONGEST_PIECE)
+            steps = size + size // 2 if most else size  # short items without edits are found for certain
+            for walk, keys in enumerate(walk_keys(np.append(item, np.zeros(GAP, np.uint64)), size, steps)):
+                found.setdefault((size, steps, walk), []).append((keys[starts], np.full(len(starts), number), starts))
+        self.tables = {}
+        for own, parts in found.items():
+            keys, numbers, starts = map(np.concatenate, zip(*parts))
+            order = np.argsort(keys)
+            marked = np.zeros(1 << FILTER_BITS, bool)
+            marked[(keys >> np.uint64(64 - FILTER_BITS)).view(np.int64)] = True
+            self.tables[own] = keys[order], numbers[order], starts[order], marked
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where walks share keys: the item, the place, and where the item would begin if nothing before were changed."""
+        found = [np.zeros((3, 0), np.int64)]
+        for size, steps in sorted({own[:2] for own in self.tables}):
+            for walk, own in enumerate(walk_keys(words, size, steps)):
+                keys, numbers, starts, marked = self.tables[size, steps, walk]
+                some = np.flatnonzero(marked[(own >> np.uint64(64 - FILTER_BITS)).view(np.int64)])
+                first, end = np.searchsorted(keys, own[some], "left"), np.searchsorted(keys, own[some], "right")
+                count = end - first
+                index = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
+                place = np.repeat(some, count)
+                found.append(np.stack([numbers[index], place, place - starts[index]]))
+        items, places, begins = np.concatenate(found, axis=1)
+        return items, places, begins
 
 
 def window_edits(item: list[int], words: list[int]) -> list[int]:
@@ -103,77 +126,25 @@ def window_edits(item: list[int], words: list[int]) -> list[int]:
     return out[::-1]
 
 
-def near_windows(item: np.ndarray, words: np.ndarray, begins: list[int], most: int) -> tuple[int, int] | None:
-    """Fewest edits and number of windows of ``words`` within ``most`` edits of the item, which may begin near ``begins``."""
-    near, stop = [], 0
-    for begin in sorted(begins):
-        first, stop = max(stop, begin - most, 0), min(begin + most + 1, len(words))
-        if first < stop:
-            edits = window_edits(item.tolist(), words[first : stop + len(item) + most].tolist())[: stop - first]
-            near += [n for n in edits if n <= most]
-        stop = max(first, stop)
-    return (min(near), len(near)) if near else None
-
-
-def item_walks(benchmark: DataFrame, most_edits: float) -> DataFrame:
-    """``item``, ``item_hash``, ``words``, ``stretch`` and the keys of all walks over each item (columns ``item``, ``text``), with their starts."""
-    kind = benchmark.schema["item"].dataType
-    schema = pa.schema([("item", to_arrow_type(kind)), ("item_hash", pa.int64()), ("words", pa.binary()), ("stretch", pa.int32()), ("codes", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32()))])
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for item, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words, _, (own,) = padded_words([text])
-                if len(own):
-                    stretch = whole_stretch(len(own), most_edits)
-                    keys = [found[: len(own)] for found in walk_keys(words, stretch)]
-                    starts = np.tile(np.arange(len(own), dtype=np.int32), len(keys))
-                    rows.append({"item": item, "item_hash": text_hash, "words": own.tobytes(), "stretch": stretch, "codes": np.concatenate(keys).view(np.int64), "starts": starts})
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    columns = f"item {kind.simpleString()}, item_hash long, words binary, stretch int, codes array<long>, starts array<int>"
-    return benchmark.where("text is not null").select("item", F.xxhash64("text"), "text").dropDuplicates().mapInArrow(walk, columns)
-
-
-def document_walks(documents: DataFrame, stretches: list[int], known: np.ndarray) -> DataFrame:
-    """Documents (columns ``key``, ``text``) with walks whose keys the filter ``known`` has: ``key``, ``key_hash``, ``words``, ``codes`` and ``places``."""
-    kind = documents.schema["key"].dataType
-    schema = pa.schema([("key", to_arrow_type(kind)), ("key_hash", pa.int64()), ("words", pa.binary()), ("codes", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in sliced(batches, 2):
-            words, starts, own = padded_words(texts)
-            codes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for keys in (keys for stretch in stretches for keys in walk_keys(words, stretch)):
-                at = np.flatnonzero(known[(keys & np.uint64((1 << FILTER_BITS) - 1)).view(np.int64)])
-                at = at[words[at] != 0]
-                codes.append(keys[at])
-                places.append(at)
-            codes, places = np.concatenate(codes), np.concatenate(places)
-            order = np.argsort(places, kind="stable")
-            codes, places = codes[order], places[order]
-            borders = np.searchsorted(places, starts)
-            rows = [
-                {
-                    "key": batch.column(0)[at].as_py(), "key_hash": batch.column(1)[at].as_py(), "words": own[at].tobytes(),
-                    "codes": codes[borders[at] : borders[at + 1]].view(np.int64), "places": (places[borders[at] : borders[at + 1]] - starts[at]).astype(np.int32),
-                }
-                for at in np.flatnonzero(np.diff(borders)).tolist()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    columns = f"key {kind.simpleString()}, key_hash long, words binary, codes array<long>, places array<int>"
-    return documents.select("key", F.xxhash64("text"), "text").mapInArrow(walk, columns)
-
-
-def key_filter(codes: DataFrame) -> np.ndarray:
-    """Which values the last FILTER_BITS bits of the keys (column ``code``) take; the driver gets at most 65,536 numbers."""
-    bits = F.col("code").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    parts = codes.groupBy((bits / 64).cast("int").alias("part")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(code & 63 AS INT))")).alias("bits")).toPandas()
-    packed = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    packed[parts.part] = parts.bits
-    return np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
+def matches_in(words: np.ndarray, ends: np.ndarray, items: list[np.ndarray], walks: ItemWalks) -> Iterator[tuple[int, int, int, int]]:
+    """Document, item, fewest edits and number of matching windows, for documents that end at ``ends`` in ``words`` with GAP zeros each."""
+    numbers, places, begins = walks.places(words)
+    documents = np.searchsorted(ends, places, "right")
+    order = np.lexsort((begins, numbers, documents))
+    numbers, documents, begins = numbers[order], documents[order], begins[order]
+    most = walks.most[numbers]
+    # Starts up to as many words away as there may be edits are tried; stretches of them that overlap are tried together.
+    new = np.flatnonzero((np.diff(numbers, prepend=-1) != 0) | (np.diff(documents, prepend=-1) != 0) | (np.diff(begins, prepend=0) > 2 * most))
+    last = np.append(new[1:], len(numbers))[: len(new)] - 1
+    borders = np.append(0, ends)
+    for number, document, limit, first, final in zip(*(a.tolist() for a in (numbers[new], documents[new], most[new], begins[new], begins[last]))):
+        start, end = max(first - limit, int(borders[document])), int(borders[document + 1]) - GAP
+        item = items[number]
+        stop = min(final + limit + 1, end)
+        edits = window_edits(item.tolist(), words[start : min(stop + len(item) + limit, end)].tolist())[: max(0, stop - start)]
+        near = [n for n in edits if n <= limit]
+        if near:
+            yield document, number, min(near), len(near)
 
 
 def benchmark_matches(df: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -181,34 +152,42 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, most_edits: float = M
 
     One row per document and item: both keys, ``edits`` (words inserted, left out or
     replaced in the best window, at most ``most_edits`` of the item's words) and
-    ``windows``, the number of places from which a window matches so. Items without edits are always found,
-    those with as many as allowed with probability RECALL at least. Documents without a match have no row. Null and empty
-    texts match nothing, and repeated rows count once. Benchmark and documents meet in joins on keys, so neither is bounded in size; a very long
-    text is read by one task.
+    ``windows``, the number of places from which a window matches so. Items without
+    edits are always found, those with as many as allowed with probability RECALL at least. Documents without a match have no row. Null and empty
+    texts match nothing. Items are searched for in passes of ITEMS_PER_PASS, each done before the next is
+    read, so the part of the benchmark that the driver and tasks hold is bounded. A very long text is read by one task.
     """
-    items = materialize(item_walks(benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")), most_edits), "benchmark-walks")
-    codes = items.select("item", "item_hash", F.explode(F.arrays_zip("codes", "starts")).alias("walk")).select("item", "item_hash", F.col("walk.codes").alias("code"), F.col("walk.starts").alias("start"))
-    stretches = sorted(row.stretch for row in items.select("stretch").distinct().collect())  # LONGEST_STRETCH at most
-    texts = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    documents = materialize(document_walks(texts, stretches, key_filter(codes)), "document-walks")
-    hits = documents.select("key", "key_hash", F.explode(F.arrays_zip("codes", "places")).alias("walk"))
-    shared = hits.join(codes, F.col("walk.codes") == F.col("code")).select("key", "key_hash", "item", "item_hash", (F.col("walk.places") - F.col("start")).alias("begin"))
-    begins = shared.groupBy("key", "key_hash", "item", "item_hash").agg(F.collect_set("begin").alias("begins"))
-    own = documents.select(F.col("key").alias("own_key"), F.col("key_hash").alias("own_hash"), "words").dropDuplicates(["own_key", "own_hash"])
-    wanted = items.select(F.col("item").alias("own_item"), F.col("item_hash").alias("own_item_hash"), F.col("words").alias("item_words"))
-    pairs = begins.join(own, F.col("key").eqNullSafe(F.col("own_key")) & (F.col("key_hash") == F.col("own_hash")))
-    pairs = pairs.join(wanted, F.col("item").eqNullSafe(F.col("own_item")) & (F.col("item_hash") == F.col("own_item_hash")))
-    schema = pa.schema([("key", to_arrow_type(df.schema[key].dataType)), ("item", to_arrow_type(benchmark.schema[item_key].dataType)), ("edits", pa.int32()), ("windows", pa.int64())])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, item, begins, words, item_words in zip(*batch.columns):
-                words, item_words = (np.frombuffer(own.as_py(), np.uint64) for own in (words, item_words))
-                if near := near_windows(item_words, words, begins.as_py(), int(most_edits * len(item_words))):
-                    rows.append({"key": key.as_py(), "item": item.as_py(), "edits": near[0], "windows": near[1]})
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    columns = f"key {df.schema[key].dataType.simpleString()}, item {benchmark.schema[item_key].dataType.simpleString()}, edits int, windows long"
-    found = pairs.select("key", "item", "begins", "words", "item_words").mapInArrow(verify, columns)
-    return found.groupBy(F.col("key").alias(key), F.col("item").alias(item_key)).agg(F.min("edits").alias("edits"), F.sum("windows").alias("windows"))
+    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("text is not null").dropDuplicates()
+    fields = [(key, to_arrow_type(df.schema[key].dataType)), (item_key, to_arrow_type(benchmark.schema[item_key].dataType)), ("edits", pa.int32()), ("windows", pa.int64())]
+    schema = pa.schema(fields)
+    columns = f"`{key}` {df.schema[key].dataType.simpleString()}, `{item_key}` {benchmark.schema[item_key].dataType.simpleString()}, edits int, windows long"
+    texts = df.select(key, F.coalesce(text, F.lit("")).alias(text))
+
+    def search(names: list, words_of: list[np.ndarray]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            walks = ItemWalks(words_of, most_edits)
+            for batch, own_texts in sliced(batches, 1):
+                words = [np.append(word_hashes(own), np.zeros(GAP, np.uint64)) for own in own_texts]
+                matches = matches_in(np.concatenate(words), np.cumsum([len(w) for w in words]), words_of, walks)
+                found = [{key: batch.column(0)[document].as_py(), item_key: names[item], "edits": edits, "windows": windows} for document, item, edits, windows in matches]
+                yield pa.RecordBatch.from_pylist(found, schema=schema)
+
+        return run
+
+    matches, held = None, []
+
+    def add_pass() -> None:
+        nonlocal matches, held
+        own = texts.mapInArrow(search([name for name, _ in held], [words for _, words in held]), columns)
+        matches, held = own if matches is None else matches.unionByName(own), []
+
+    for row in items.toLocalIterator():
+        words = word_hashes(row.text)
+        if len(words):
+            held.append((row.item, words))
+        if len(held) == ITEMS_PER_PASS:
+            add_pass()
+            matches = materialize(matches, "benchmark-matches")
+    if held or matches is None:
+        add_pass()
+    return matches.groupBy(key, item_key).agg(F.min("edits").alias("edits"), F.sum("windows").alias("windows"))
