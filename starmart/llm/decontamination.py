@@ -33,7 +33,9 @@ RECALL = 0.99  # of items with as many edits as allowed, at the worst places
 LONGEST_PIECE = 8  # words; of longer pieces the beginning is enough
 GAP = 2 * LONGEST_PIECE  # zeros after each text, so that no walk goes on to the next
 FILTER_BITS = 22
-ITEMS_PER_PASS = 20_000
+ITEMS_PER_PASS = 5_000
+WORD_BITS = 12  # by which an item's words are told from others before edits are counted
+CELLS = 2_000_000  # words of candidate windows looked at together
 
 
 @lru_cache(maxsize=2 * LONGEST_PIECE)
@@ -70,7 +72,11 @@ class ItemWalks:
     """The keys of all items' walks by the length of their pieces, and the search for texts that share them."""
 
     def __init__(self, items: list[np.ndarray], most_edits: float):
-        self.most = np.array([int(most_edits * len(item)) for item in items], np.int64)
+        self.sizes = np.array([len(item) for item in items], np.int64)
+        self.most = (most_edits * self.sizes).astype(np.int64)
+        self.has = np.zeros((len(items), 1 << WORD_BITS), bool)
+        for number, item in enumerate(items):
+            self.has[number, (item >> np.uint64(64 - WORD_BITS)).view(np.int64)] = True
         found: dict[tuple[int, int, int], list[tuple[np.ndarray, ...]]] = {}
         for number, (item, most) in enumerate(zip(items, self.most.tolist())):
             starts = np.array([len(item) * n // (most + 1) for n in range(most + 1)])
@@ -101,6 +107,25 @@ class ItemWalks:
         items, places, begins = np.concatenate(found, axis=1)
         return items, places, begins
 
+    def plausible(self, words: np.ndarray, numbers: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Which candidates have enough of the item's words around them to be within its edits.
+
+        A window within ``most`` edits shares all but ``most`` of the item's words, so no match is lost.
+        """
+        short = (words >> np.uint64(64 - WORD_BITS)).view(np.int64)
+        first = np.maximum(begins - self.most[numbers], 0)
+        count = np.maximum(np.minimum(begins + self.sizes[numbers] + self.most[numbers], len(words)) - first, 1)
+        ends, out, start = np.cumsum(count), np.zeros(len(numbers), bool), 0
+        while start < len(numbers):
+            done = ends[start] - count[start]
+            stop = max(start + 1, int(np.searchsorted(ends, done + CELLS, "right")))
+            own, offsets = count[start:stop], ends[start:stop] - count[start:stop] - done
+            at = np.arange(own.sum()) + np.repeat(first[start:stop] - offsets, own)
+            shared = np.add.reduceat(self.has[np.repeat(numbers[start:stop], own), short[at]].astype(np.int32), offsets)
+            out[start:stop] = shared >= (self.sizes - self.most)[numbers[start:stop]]
+            start = stop
+        return out
+
 
 def window_edits(item: list[int], words: list[int]) -> list[int]:
     """For each start in ``words``, the edit distance between the item and the best-fitting window from there.
@@ -129,6 +154,8 @@ def window_edits(item: list[int], words: list[int]) -> list[int]:
 def matches_in(words: np.ndarray, ends: np.ndarray, items: list[np.ndarray], walks: ItemWalks) -> Iterator[tuple[int, int, int, int]]:
     """Document, item, fewest edits and number of matching windows, for documents that end at ``ends`` in ``words`` with GAP zeros each."""
     numbers, places, begins = walks.places(words)
+    likely = walks.plausible(words, numbers, begins)
+    numbers, places, begins = numbers[likely], places[likely], begins[likely]
     documents = np.searchsorted(ends, places, "right")
     order = np.lexsort((begins, numbers, documents))
     numbers, documents, begins = numbers[order], documents[order], begins[order]
