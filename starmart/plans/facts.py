@@ -89,8 +89,12 @@ def attach_order_data(
     Missing date keys become the unknown key and a missing late flag false.
     ``keep`` names further item columns to carry along.
     """
-    mode = order_payment_mode(payments, normalize_payments)
-    score = order_review_average(reviews).select("order_id", "review_score_avg")
+    return attach_order_rows(items, header, order_payment_mode(payments, normalize_payments), order_review_average(reviews), keep)
+
+
+def attach_order_rows(items: DataFrame, header: DataFrame, mode: DataFrame, score: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`attach_order_data`, with the payment mode and review average of each order worked out already."""
+    score = score.select("order_id", "review_score_avg")
     joined = items.join(header, "order_id", "left").join(mode, "order_id", "left").join(score, "order_id", "left")
     out = []
     for name in [*header.columns, "payment_type", "payment_installments", "review_score_avg"]:

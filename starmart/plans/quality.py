@@ -1,8 +1,8 @@
 """Checks on the raw tables: what the refresh relies on and what falls out of it.
 
 Each function returns a small DataFrame of findings. Existence tests are
-semi or anti joins on ids; copies are found by grouping rows on all columns,
-which Spark aggregates partially before the shuffle.
+semi or anti joins on ids; copies are found by grouping rows on digests of all
+columns, so that no text is shuffled for it.
 """
 
 from __future__ import annotations
@@ -30,6 +30,19 @@ def _exists(ids: DataFrame, column: str, flag: str) -> DataFrame:
     return ids.select(F.col(column)).distinct().withColumn(flag, F.lit(True))
 
 
+def copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row of ``df``: how many rows (``_n``) equal it in all columns, and whether its first column is NULL.
+
+    NULL equals NULL. Rows count as equal if two 64-bit digests agree; among 10^12 distinct rows the
+    chance that any two do so is about 10^-15.
+    """
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    values = [*[F.col(name) for name in df.columns], *[F.isnull(name) for name in df.columns]]
+    digests = F.xxhash64(*values).alias("_first"), F.xxhash64(F.lit("second"), *values).alias("_second")
+    keyed = df.select(*digests, F.isnull(df.columns[0]).alias("_null"))
+    return keyed.groupBy("_first", "_second", "_null").agg(F.count(F.lit(1)).alias("_n"))
+
+
 class BadPurchaseStamps(ValueError):
     """Staged orders have purchase stamps that no calendar can be built from."""
 
@@ -56,14 +69,13 @@ def staging_quality_report(raw: RawTables) -> DataFrame:
 
     for name in RAW_TABLES:
         df = raw[name]
-        first = df.columns[0]
         # One grouped pass gives both generic checks: copies and NULL first columns.
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = copies(df)
         add(
             name,
             groups,
             {
-                "null_first_column": F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)),
+                "null_first_column": F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)),
                 "repeated_rows": F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)),
             },
         )
@@ -236,10 +248,8 @@ def repeated_row_report(raw: RawTables, tables: tuple[str, ...] = REPEAT_CHECKED
     """Exact copies per table: totals, distinct rows, repeated groups, extra copies, largest group."""
     parts = []
     for name in tables:
-        df = raw[name]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
-            groups.agg(
+            copies(raw[name]).agg(
                 F.lit(name).alias("table_name"),
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
                 F.count(F.lit(1)).alias("distinct_rows"),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import round_half_even
-from starmart.plans.facts import KeyedDimensions, attach_order_data
+from starmart.plans.facts import FACT_COLUMNS, KeyedDimensions, attach_order_rows
 from starmart.plans.measures import money, revenue_sum
-from starmart.plans.orders import order_header
+from starmart.plans.orders import order_header, order_payment_mode, order_review_average
 from starmart.operators import lookup_join, null_safe_pair_join
 from starmart.schemas import RAW_SCHEMAS
+from starmart.session import materialize
 from starmart.sources.files import list_folder
 from starmart.sources.warehouse import TableStore
 
@@ -91,12 +92,15 @@ def run_fact_append(
     """Append enriched fact rows (without sales_key) as item files land.
 
     Orders, payments, reviews and dimensions are static and complete before
-    the stream starts; each item row is joined to them as it arrives and
-    appended once through the file sink.
+    the stream starts, so what each order carries is worked out once and stored;
+    each item row is joined to it as it arrives and appended once through the file sink.
     """
     header = lookup_join(order_header(orders), dims.customer.select("customer_id", "customer_key"), "customer_id")
+    header = materialize(header, "order-headers")
+    mode = materialize(order_payment_mode(payments), "payment-modes")
+    score = materialize(order_review_average(reviews), "review-averages")
     items = _landing(spark, landing, "shop_order_items")
-    rows = attach_order_data(items, header, payments, reviews)
+    rows = attach_order_rows(items, header, mode, score)
     rows = null_safe_pair_join(
         rows,
         dims.payment.select("payment_type", "payment_installments", "payment_key"),
@@ -105,8 +109,6 @@ def run_fact_append(
     )
     rows = lookup_join(rows, dims.product.select("product_id", "product_key"), "product_id")
     rows = lookup_join(rows, dims.seller.select("seller_id", "seller_key"), "seller_id")
-    from starmart.plans.facts import FACT_COLUMNS
-
     out = rows.select(*FACT_COLUMNS[1:])
     q = (
         out.writeStream.format("parquet")
@@ -123,11 +125,11 @@ def read_fact_stream_output(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-def run_review_scores(spark: SparkSession, landing: str, results: TableStore, checkpoint: str) -> None:
+def run_review_scores(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> None:
     """Keep per-order review sums and counts current as review files land.
 
-    The state store holds one row per order; each micro-batch emits only the
-    orders it changed (update mode) and merges them into the result table.
+    The state store holds one row per order. Each micro-batch appends the new state of the
+    orders it changed (update mode), so it writes as much as has landed and never what was there before.
     """
     reviews = _landing(spark, landing, "shop_order_reviews")
     state = reviews.groupBy("order_id").agg(
@@ -136,17 +138,12 @@ def run_review_scores(spark: SparkSession, landing: str, results: TableStore, ch
         F.count(F.lit(1)).alias("review_count"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if "review_scores" in results.names():
-            current = results.read("review_scores")
-            kept = current.join(batch.select("order_id"), "order_id", "left_anti")
-            results.replace("review_scores", kept.unionByName(batch))
-        else:
-            results.replace("review_scores", batch)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_path)
 
     q = (
         state.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -154,8 +151,12 @@ def run_review_scores(spark: SparkSession, landing: str, results: TableStore, ch
     q.awaitTermination()
 
 
-def read_review_scores(results: TableStore) -> DataFrame:
-    """Average review score per order (half to even, one place) and row count."""
-    s = results.read("review_scores")
+def read_review_scores(spark: SparkSession, table_path: str) -> DataFrame:
+    """Average review score per order (half to even, one place) and row count.
+
+    The latest batch counts; one that was written twice, after a failure, holds the same rows twice.
+    """
+    newest = F.max_by(F.struct("score_sum", "score_n", "review_count"), "batch_id").alias("s")
+    s = spark.read.parquet(table_path).groupBy("order_id").agg(newest).select("order_id", "s.*")
     mean = F.when(F.col("score_n") > 0, F.col("score_sum") / F.col("score_n"))
     return s.select("order_id", round_half_even(mean, 1).alias("review_score_avg"), "review_count")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart import streaming as S
+from starmart.plans.facts import fact_order
+from starmart.plans.warehouse import keyed_dimensions
 from starmart.sources.raw import read_raw_tables
 from starmart.sources.warehouse import TableStore
 
@@ -38,8 +40,23 @@ def test_monthly_revenue_stream_equals_batch_report(spark, small_dir, scratch):
 
 def test_review_scores_stream_equals_batch(spark, small_dir, scratch):
     raw = read_raw_tables(spark, small_dir)
-    results = TableStore(spark, f"{scratch}/results")
     for part in range(3):
         land(raw.reviews, f"{scratch}/in", part, parts=3)
-        S.run_review_scores(spark, f"{scratch}/in", results, f"{scratch}/ck")
-    assert sorted_rows(S.read_review_scores(results)) == sorted_rows(jobs.order_review_average(spark, small_dir))
+        S.run_review_scores(spark, f"{scratch}/in", f"{scratch}/results", f"{scratch}/ck")
+    expected = sorted_rows(jobs.order_review_average(spark, small_dir))
+    assert sorted_rows(S.read_review_scores(spark, f"{scratch}/results")) == expected
+    # A batch that is written again after a failure changes nothing.
+    stored = spark.read.parquet(f"{scratch}/results")
+    stored.where("batch_id = 1").write.parquet(f"{scratch}/again")
+    spark.read.parquet(f"{scratch}/again").write.mode("append").parquet(f"{scratch}/results")
+    assert sorted_rows(S.read_review_scores(spark, f"{scratch}/results")) == expected
+
+
+def test_fact_stream_equals_batch_fact(spark, small_dir, scratch):
+    raw = read_raw_tables(spark, small_dir)
+    dims = keyed_dimensions(raw)
+    for part in range(2):
+        land(raw.items, f"{scratch}/in", part)
+        S.run_fact_append(spark, f"{scratch}/in", raw.orders, raw.payments, raw.reviews, dims, f"{scratch}/fact", f"{scratch}/ck")
+    expected = fact_order(raw.items, raw.orders, raw.payments, raw.reviews, dims).drop("sales_key")
+    assert sorted_rows(S.read_fact_stream_output(spark, f"{scratch}/fact")) == sorted_rows(expected)
