@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_stamp
 from starmart.plans.dimensions import dim_date
 from starmart.plans.orders import late_flag, order_timeline
+from starmart.session import materialize
 
 #: Orders in these states without a delivery stamp are over.
 CLOSED_STATES = ("canceled", "unavailable", "delivered")
@@ -97,8 +98,11 @@ def late_delivery_risk(
     route between the two states were late before. It learns from orders purchased before ``cutoff`` that
     have arrived; an order of these doesn't count in the late shares it is described by. Without
     any, each probability is one half.
+
+    The facts are written once, as every step reads them. So are the late shares: they are small
+    beside the orders, which their size as files lets Spark see when it joins them.
     """
-    facts = purchase_facts(orders, items, customers, sellers)
+    facts = materialize(purchase_facts(orders, items, customers, sellers).drop("customer_id"), "purchase-facts")
     day = F.lit(_dt.datetime.combine(cutoff, _dt.time())).cast("timestamp_ntz")
     past = facts.where((F.col("purchased_at") < day) & F.col("late").isNotNull())
     coming = facts.where(F.col("purchased_at") >= day)
@@ -106,11 +110,15 @@ def late_delivery_risk(
     if mean is None:
         return coming.select("order_id", F.lit(0.5).alias("late_probability"))
 
+    histories = {
+        name: (keys, materialize(past.groupBy(*keys).agg(F.sum("late").alias("_late"), F.count("late").alias("_count")), name.replace("_", "-")))
+        for name, keys in {"seller_late": ["seller_id"], "route_late": ["from_state", "to_state"]}.items()
+    }
+
     def described(rows: DataFrame, own: float) -> DataFrame:
         """Add late shares; ``own`` is 1 for rows that are part of the history themselves."""
         late, count = F.coalesce(F.col("late"), F.lit(0.0)) * own, own
-        for name, keys in {"seller_late": ["seller_id"], "route_late": ["from_state", "to_state"]}.items():
-            history = past.groupBy(*keys).agg(F.sum("late").alias("_late"), F.count("late").alias("_count"))
+        for name, (keys, history) in histories.items():
             share = (F.coalesce("_late", late) - late + mean * PRIOR_ORDERS) / (F.coalesce("_count", F.lit(count)) - count + PRIOR_ORDERS)
             rows = rows.join(history, keys, "left").withColumn(name, share).drop("_late", "_count")
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)

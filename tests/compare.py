@@ -7,11 +7,24 @@ from decimal import Decimal
 
 import duckdb
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from starmart.schemas import RAW_TABLES
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them have been read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def duckdb_result(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import delivery, market
 from starmart.sources.raw import read_raw_tables, tables_from_frames
+from tests.compare import counted
 
 RISK_DAY, DEMAND_DAY = dt.date(2023, 6, 1), dt.date(2023, 6, 1)
 
@@ -47,6 +48,13 @@ def test_risk_ignores_what_comes_after_the_purchase(spark, small_dir):
     assert {r.late_probability for r in risks(raw, raw.orders.where(new)).collect()} == {0.5}
 
 
+def test_orders_are_joined_once_for_all_steps(spark, small_dir):
+    raw = read_raw_tables(spark, small_dir)
+    orders, read = counted(raw.orders)
+    risks(raw, orders).collect()
+    assert read.value == raw.orders.count()
+
+
 def test_demand_beats_repeating_the_last_month(spark, large):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     bought = duckdb.sql(f"""SELECT product_category_name AS name, CAST(order_purchase_timestamp[6:7] AS INT) AS month, count(*) AS items
