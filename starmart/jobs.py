@@ -24,7 +24,7 @@ from starmart.plans.dimensions import DEFAULT_AS_OF
 from starmart.plans.star import Star, star_from_raw
 from starmart.plans.warehouse import conform_to_warehouse, warehouse_tables
 from starmart.schemas import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
-from starmart.session import scratch_path
+from starmart.session import intermediate_tables, scratch_path
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.raw import RawTables, read_raw_tables
 from starmart.sources.warehouse import TableStore
@@ -473,7 +473,8 @@ def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
 def anonymised_sales_export(spark: SparkSession, raw_dir: str, target: str | None = None, k: int = 10) -> DataFrame:
     """Publish the sales without ids, each area and month shown covering at least ``k`` people."""
     store = TableStore(spark, target) if target else _scratch_store(spark, "anonymised")
-    store.replace("anonymised_sales", market.anonymised_sales(_raw(spark, raw_dir), k))
+    with intermediate_tables(spark):  # they name people
+        store.replace("anonymised_sales", market.anonymised_sales(_raw(spark, raw_dir), k))
     return store.read("anonymised_sales")
 
 

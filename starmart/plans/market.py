@@ -12,6 +12,7 @@ from starmart.operators import null_safe_pair_join
 from starmart.plans.dimensions import payment_methods
 from starmart.plans.measures import money
 from starmart.plans.orders import order_payment_mode
+from starmart.session import materialize
 from starmart.sources.raw import RawTables
 
 
@@ -97,22 +98,26 @@ def anonymised_sales(raw: RawTables, k: int = 10) -> DataFrame:
 
     A zip and month with too few people is judged again with the others of its first three
     characters, then of its first; what is left has neither area nor month. People are counted
-    over one row for each zip, month and person, and items only look their area up.
+    over one row for each zip, month and person, and items only look their area up. Items and people
+    are written once, without the ids that are no longer needed, as each step reads what the one before left.
     """
     people = raw.customers.select("customer_id", "customer_unique_id", pad_zip(F.col("customer_zip_code_prefix")).alias("zip"))
     bought = purchase_months(raw.orders).join(people, "customer_id").drop("customer_id")
-    lines = raw.items.select("order_id", "product_id", "price", "freight_value").join(bought, "order_id")
+    lines = raw.items.select("order_id", "product_id", "price", "freight_value").join(bought, "order_id").drop("order_id")
+    lines = materialize(lines.join(product_categories(raw.products), "product_id", "left").drop("product_id"), "placed-items")
     left = lines.where("purchase_month IS NOT NULL").select("zip", "purchase_month", "customer_unique_id").distinct()
     shown = None
     for length in (None, 3, 1):
+        left = materialize(left, "unplaced-people")
         area = F.col("zip") if length is None else F.substring("zip", 1, length)
-        sizes = left.groupBy(area.alias("area"), "purchase_month").agg(F.count_distinct("customer_unique_id").alias("people"))
-        enough = sizes.where(F.col("people") >= k).drop("people")
-        judged = left.withColumn("area", area).join(enough.withColumn("fits", F.lit(True)), ["area", "purchase_month"], "left")
+        count = F.count if length is None else F.count_distinct  # people are distinct within a whole zip
+        sizes = left.groupBy(area.alias("area"), "purchase_month").agg(count("customer_unique_id").alias("people"))
+        enough = materialize(sizes.where(F.col("people") >= k).select("area", "purchase_month", F.lit(True).alias("fits")), "shown-areas")
+        judged = left.withColumn("area", area).join(enough, ["area", "purchase_month"], "left")
         found = judged.where("fits").select("zip", "purchase_month", "area").distinct()
         shown = found if shown is None else shown.unionByName(found)
         left = judged.where("fits IS NULL").select("zip", "purchase_month", "customer_unique_id")
-    placed = lines.join(product_categories(raw.products), "product_id", "left").join(shown, ["zip", "purchase_month"], "left")
+    placed = lines.join(materialize(shown, "shown-zips"), ["zip", "purchase_month"], "left")
     amount = lambda c: F.col(c).cast("decimal(12,2)").alias(c)
     month = F.when(F.col("area").isNotNull(), F.col("purchase_month"))
     return placed.select("area", month.alias("purchase_month"), "product_category_name", amount("price"), amount("freight_value"))

@@ -74,3 +74,12 @@ def test_demand_rests_on_earlier_orders_only(spark, small_dir):
     found = lambda source: sorted((tuple(r) for r in market.demand_forecast(source, DEMAND_DAY).collect()), key=repr)
     assert found(raw) == found(early) and found(raw)
     assert market.demand_forecast(raw, dt.date(2000, 1, 1)).count() == 0
+
+
+def test_sales_are_joined_once_for_all_areas(spark, small_dir):
+    raw = read_raw_tables(spark, small_dir)
+    orders, read = counted(raw.orders)
+    names = ["shop_order_items", "shop_customers", "shop_products"]
+    sales = market.anonymised_sales(tables_from_frames(spark, [("shop_orders", orders), *[(name, raw[name]) for name in names]]))
+    assert sales.count() == raw.items.join(raw.orders, "order_id").join(raw.customers, "customer_id").count()
+    assert read.value == raw.orders.count()
