@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import with_dense_key
+from starmart.session import materialize
 
 
 def merge_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,7 +109,11 @@ def merge_dimension_keys(existing: DataFrame, rows: DataFrame, id_col: str, key_
 
 
 def continue_keys(matched: DataFrame, key: str, order_by: Sequence[Column], existing: DataFrame) -> DataFrame:
-    """Number the rows whose ``key`` is NULL after the largest key of ``existing``, in ``order_by`` order."""
+    """Number the rows whose ``key`` is NULL after the largest key of ``existing``, in ``order_by`` order.
+
+    ``matched`` is written once, as its new rows are read apart from the others.
+    """
+    matched = materialize(matched, f"matched-{key}")
     largest = existing.agg(F.max(key)).first()[0] or 0
     fresh = with_dense_key(matched.where(F.col(key).isNull()).drop(key), key, order_by, start=int(largest) + 1)
     return matched.where(F.col(key).isNotNull()).unionByName(fresh)

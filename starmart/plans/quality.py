@@ -30,16 +30,21 @@ def _exists(ids: DataFrame, column: str, flag: str) -> DataFrame:
     return ids.select(F.col(column)).distinct().withColumn(flag, F.lit(True))
 
 
+def row_digests(columns: list[str]) -> tuple[Column, Column]:
+    """Two 64-bit digests of a row's ``columns``; rows in which NULLs stand elsewhere differ."""
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    values = [*[F.col(name) for name in columns], *[F.isnull(name) for name in columns]]
+    return F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)
+
+
 def copies(df: DataFrame) -> DataFrame:
     """One row per distinct row of ``df``: how many rows (``_n``) equal it in all columns, and whether its first column is NULL.
 
     NULL equals NULL. Rows count as equal if two 64-bit digests agree; among 10^12 distinct rows the
     chance that any two do so is about 10^-15.
     """
-    # Hashes skip NULLs, so which columns are NULL is hashed as well.
-    values = [*[F.col(name) for name in df.columns], *[F.isnull(name) for name in df.columns]]
-    digests = F.xxhash64(*values).alias("_first"), F.xxhash64(F.lit("second"), *values).alias("_second")
-    keyed = df.select(*digests, F.isnull(df.columns[0]).alias("_null"))
+    first, second = row_digests(df.columns)
+    keyed = df.select(first.alias("_first"), second.alias("_second"), F.isnull(df.columns[0]).alias("_null"))
     return keyed.groupBy("_first", "_second", "_null").agg(F.count(F.lit(1)).alias("_n"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.merge import continue_keys
 from starmart.plans.dimensions import DEFAULT_AS_OF
-from starmart.plans.quality import require_purchase_stamps
+from starmart.plans.quality import require_purchase_stamps, row_digests
 from starmart.plans.warehouse import LazyDimensions, tables_of
 from starmart.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from starmart.session import intermediate_tables
@@ -63,10 +63,14 @@ def keep_item_keys(fact: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row that counts a table's rows before, those added or changed since, and those after."""
+    """One row that counts a table's rows before, those added or changed since, and those after.
+
+    Rows meet as their key and two 64-bit digests, never whole. A row counts as changed if these differ.
+    """
     key = WAREHOUSE_SCHEMAS[name].names[0]
-    old = before.select(F.col(key).alias("key"), F.struct(*before.columns).alias("old"))
-    new = after.select(F.col(key).alias("key"), F.struct(*before.columns).alias("new"))
+    digests = F.struct(*row_digests(before.columns))
+    old = before.select(F.col(key).alias("key"), digests.alias("old"))
+    new = after.select(F.col(key).alias("key"), digests.alias("new"))
     stayed = F.col("old").isNotNull() & F.col("new").isNotNull()
     return old.join(new, "key", "full_outer").agg(
         F.lit(name).alias("table_name"),

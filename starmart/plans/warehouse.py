@@ -94,7 +94,10 @@ def warehouse_tables(
 def tables_of(
     raw: RawTables, dims: KeyedDimensions, number: Callable[[DataFrame], DataFrame], names: tuple[str, ...] = WAREHOUSE_TABLES
 ) -> dict[str, DataFrame]:
-    """Warehouse tables over given dimensions; ``number`` gives items their ``sales_key``."""
+    """Warehouse tables over given dimensions; ``number`` gives items their ``sales_key``.
+
+    It stores the items, so it gets them without the one column that the fact has no use for.
+    """
     builders = {
         "dim_customer": lambda: dims.customer,
         "dim_seller": lambda: dims.seller,
@@ -103,7 +106,7 @@ def tables_of(
         "dim_date": lambda: dims.date,
         "dim_payment": lambda: dims.payment,
         "fact_order": lambda: conform_to_warehouse(
-            "fact_order", keyed_fact(number(raw.items), raw.orders, raw.payments, raw.reviews, dims)
+            "fact_order", keyed_fact(number(raw.items.drop("shipping_limit_date")), raw.orders, raw.payments, raw.reviews, dims)
         ),
     }
     return {name: builders[name]() for name in WAREHOUSE_TABLES if name in names}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from starmart.operators.merge import merge_by_key, merge_dimension_keys, open_history, scd2_merge
+from pyspark.sql import functions as F
+
+from starmart.operators.merge import continue_keys, merge_by_key, merge_dimension_keys, open_history, scd2_merge
+from tests.compare import counted
 
 
 def rows(df, *cols):
@@ -42,3 +45,10 @@ def test_merge_dimension_keys_keeps_existing_keys(spark):
     incoming = spark.createDataFrame([("a", "n1"), ("b", "n2"), ("c", "n3"), ("d", "n4")], "id string, v string")
     merged = merge_dimension_keys(existing, incoming, "id", "key")
     assert rows(merged, "key", "id", "v") == [(1, "b", "n2"), (2, "d", "n4"), (3, "a", "n1"), (4, "c", "n3")]
+
+
+def test_new_rows_continue_the_keys_and_rows_are_read_once(spark):
+    existing = spark.createDataFrame([(1, "b"), (4, "d")], "key bigint, id string")
+    matched, read = counted(spark.createDataFrame([(None, "c"), (1, "b"), (None, "a")], "key bigint, id string"))
+    assert rows(continue_keys(matched, "key", [F.col("id").asc()], existing), "key", "id") == [(1, "b"), (5, "a"), (6, "c")]
+    assert read.value == 3
