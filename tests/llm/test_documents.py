@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from math import log
 
 import numpy as np
 import pytest
@@ -258,6 +259,36 @@ def test_quality_model_rejects_noise_and_keeps_unseen_good_text(spark):
     assert not any(keep[1000 + n] for n in range(10)) and not keep[2000] and not keep[2001]
 
 
+def test_spelling_probabilities_are_joined_as_a_table(spark):
+    size, order = quality_model.SYMBOLS, quality_model.ORDER
+    seen = Counter(n for seed in range(20) for n in quality_model.grams(words(seed, 40)).tolist())
+    asked = dict.fromkeys(quality_model.grams("Unseen QUERIES, 1234 times over").tolist(), 0) | seen
+    counts = spark.createDataFrame(list(asked.items()), "gram long, n long")
+    levels = {order: seen}
+    for shorter in range(order - 1, 0, -1):
+        levels[shorter] = Counter(gram % size**shorter for gram in levels[shorter + 1])
+    cuts = {k: quality_model.discounts(spark.createDataFrame(list(level.items()), "gram long, n long")) for k, level in levels.items()}
+
+    def probability(gram, k):
+        if not k:
+            return 1 / size
+        rest, level = probability(gram % size ** (k - 1), k - 1), levels[k]
+        context = [n for n in (level.get(gram // size * size + last, 0) for last in range(size)) if n]
+        own = level.get(gram, 0)
+        cut = lambda n: cuts[k][min(n, 3) - 1]
+        return ((own - cut(own) if own else 0) + sum(map(cut, context)) * rest) / sum(context) if context else rest
+
+    found = {row.gram: row.log_p for row in quality_model.log_probabilities(counts).collect()}
+    assert found.keys() == asked.keys()
+    assert all(abs(found[gram] - log(probability(gram, order))) < 1e-9 for gram in asked)
+
+
+def test_quality_model_without_trusted_text(spark):
+    documents = spark.createDataFrame([(1, "some words", "en"), (1, "some words", "en"), (None, "", None)], "doc_id long, text string, lang string")
+    judged = quality_model.classify_quality(documents, spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int"))
+    assert Counter((row.doc_id, row.keep) for row in judged.collect()) == {(1, True): 2, (None, False): 1}
+
+
 def test_rare_words_are_judged_by_the_words_of_trusted_text(spark):
     # Made-up texts: one word that no trusted text has, in an otherwise good text, and one as odd that many have.
     good = [(n, words(100 + n, 80) + " xyzzyq" * (n % 2), "en") for n in range(300)]
