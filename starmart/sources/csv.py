@@ -39,21 +39,27 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+#: For files that hold only records, see :func:`starmart.sources.records.split_records`.
+RECORD_OPTIONS = {"header": "false", "lineSep": "\n"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as a headed CSV folder (one file per task)."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, records: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder under a declared schema; bad rows fail the read.
 
     Columns are matched by the header's names, in whatever order it has them. A
     missing or unknown column fails, as does a file whose header differs from the
-    others of its folder.
+    others of its folder. If ``records`` is given, the rows come from the files without headers in that folder.
     """
     header = spark.read.options(**READ_OPTIONS).csv(path).columns
     if header and sorted(header) != sorted(schema.names):
         raise ValueError(f"{path} has columns {', '.join(header)}; expected {', '.join(schema.names)}")
     found = StructType([schema[name] for name in header]) if header else schema
-    return spark.read.schema(found).options(**READ_OPTIONS, enforceSchema="false").csv(path).select(schema.names)
+    options = READ_OPTIONS | {"enforceSchema": "false"}
+    if records:
+        options |= RECORD_OPTIONS
+    return spark.read.schema(found).options(**options).csv(records or path).select(schema.names)

@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Bytes of one file."""
+    p, fs = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen())
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder with all it holds. Callers pass only folders that they wrote themselves."""
     p, fs = _fs(spark, path)

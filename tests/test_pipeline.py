@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import pipeline as P
 from starmart.schemas import RAW_SCHEMAS, WAREHOUSE_TABLES
+from starmart.sources import records
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.folder import ingest_folder
+from starmart.sources.untyped import read_untyped_csv
 from starmart.sources.warehouse import TableStore
 
 
@@ -67,8 +72,6 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
 
 def test_folder_ingest_takes_only_direct_csv_files(spark, scratch):
     landing = f"{scratch}/in"
-    import os
-
     os.makedirs(f"{landing}/sub")
     for name in ["A.csv", "b.CSV", "c.txt", "sub/d.csv"]:
         with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
@@ -77,6 +80,30 @@ def test_folder_ingest_takes_only_direct_csv_files(spark, scratch):
     assert got == {"a": 1}
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_read_by_many_tasks(spark, scratch, monkeypatch, end):
+    # Made-up reviews, some with line breaks, quotes and commas, and one longer than a stretch of the file.
+    texts = ["plain", 'says "good", twice', 'one\ntwo\r\n"three"\n', '"', ',"\n",', "a,\n\nb"]
+    reviews = [(n, texts[n * n % 7 % 6] if n != 200 else "long\n" * 900) for n in range(400)]
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/Notes.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=end).writerows([("id", "note"), *reviews])
+    with open(f"{scratch}/in/Stray.csv", "w", encoding="utf-8") as file:
+        file.write("id,size\n" + '1,5" pipe\n2,"two\nlines"\n' * 300)
+    monkeypatch.setattr(records, "LARGE_FILE", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        folder = records.split_records(spark, f"{scratch}/in/Notes.csv")
+        assert len(spark.read.text(folder).inputFiles()) > 5
+        assert records.split_records(spark, f"{scratch}/in/Stray.csv") is None
+        store = TableStore(spark, f"{scratch}/staging")
+        assert counts(ingest_folder(spark, f"{scratch}/in", store)) == {"notes": 400, "stray": 600}
+        assert sorted(map(tuple, store.read("notes").collect())) == sorted(map(tuple, read_untyped_csv(spark, f"{scratch}/in/Notes.csv")[0].collect()))
+        assert end == "\r\n" or sorted(map(tuple, store.read("notes").collect())) == reviews
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_tables_read_together_come_from_one_publication(spark, scratch):
     store = TableStore(spark, scratch)
     store.publish({"t": spark.range(1), "u": spark.range(1)})
