@@ -18,6 +18,7 @@ import corpus_pipeline
 from starmart.llm import bpe_codec, chunk_fingerprints, decontamination, near_duplicates, quality_model, suffix_arrays, token_counts
 from starmart.llm.shingles import document_frequencies, shingle_hashes, weighted_shingles, word_hashes
 from starmart.llm.vocabulary import SPLIT_PATTERN, read_merges, read_ranks, vocabulary_path
+from starmart.session import materialize
 
 #: The columns after ``n_chars`` have names that operators use inside.
 INNER = ["node", "spans", "text_hash", "row", "row_text", "row_key", "own_key", "key", "leaking"]
@@ -140,6 +141,18 @@ def test_passages_are_measured_in_words(spark):
     assert left == {0: f"{around[0]} {around[1]}", 1: f"{around[2]} {around[3]}", 2: texts[2], 3: texts[3]}
 
 
+def test_passages_take_one_python_worker_per_task(docs, monkeypatch):
+    plans = []
+
+    def noted(df, purpose, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose, **options)
+
+    monkeypatch.setattr(suffix_arrays, "materialize", noted)
+    noted(corpus_pipeline.cut_repeated_passages(docs.sparkSession, docs, ""), "cut")
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [0] * (len(plans) - 1) + [1]
+
+
 def test_near_duplicate_groups(docs):
     groups = {row.doc_id: (row.group_id, row.group_size) for row in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups[1] == groups[2] == groups[3] == (1, 3)
