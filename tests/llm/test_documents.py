@@ -104,6 +104,19 @@ def test_repeated_bytes_equal_brute_force(docs, monkeypatch, shard):
     assert by_key(suffix_arrays.repeated_bytes(docs, length), "doc_id", "n_bytes", "n_removed", "kept_sha256") == sorted(expected, key=str)
 
 
+def test_equal_suffixes_keep_the_order_of_rows():
+    # Made-up rows that end alike: the first fills the width, the others are shorter.
+    rows = [(start + words(80, 20)[-90:]).encode() for start in ("a longer start ", "start ", "")]
+    lengths = np.array([len(row) for row in rows])
+    width = int(lengths.max())
+    laid = np.frombuffer(b"".join(row.ljust(width, b"\0") for row in rows), np.uint8).reshape(-1, width)
+    order = suffix_arrays.suffix_order(laid, lengths)
+    suffixes = [(rows[at // width][at % width :], at) for at in order.tolist()]
+    assert suffixes == sorted(suffixes)
+    found = suffix_arrays.common_prefixes(laid, lengths, order, width, width)[order].tolist()
+    assert found == [0, *(len(os.path.commonprefix([one, other])) for (one, _), (other, _) in zip(suffixes, suffixes[1:]))]
+
+
 def test_hashes_of_strings_do_not_depend_on_their_place():
     data = np.frombuffer((words(70, 9000) + words(71, 300) + words(72, 500) + words(71, 300)).encode(), np.uint8)
     size = len(words(71, 300))
