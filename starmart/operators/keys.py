@@ -6,8 +6,8 @@ records its partition and its position inside it, and the result is
 written once to the checkpoint folder so that both uses below see the same
 rows. The per-partition
 row counts (one row per partition, so bounded by the partition count) are
-turned into starting offsets and broadcast back; the key is offset +
-position + 1. Every step is distributed and the data crosses the network
+turned into starting offsets, once, and broadcast to every read of the keys;
+the key is offset + position + 1. Every step is distributed and the data crosses the network
 once, in the range shuffle. The range shuffle uses
 ``spark.sql.shuffle.partitions`` parts, which adaptive execution may merge
 for small inputs.
@@ -56,6 +56,8 @@ def with_dense_key(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # Worked out here, as every later read of the keys would count the rows again.
+    offsets = df.sparkSession.createDataFrame(offsets.collect(), offsets.schema)
     numbered = tagged.join(F.broadcast(offsets), _PART)
     dense = (F.col("_offset") + (F.col(_ROW) - F.col("_first")) + F.lit(start)).cast("bigint")
     return numbered.select(dense.alias(key), *columns)

@@ -42,3 +42,9 @@ def test_dense_key_with_session_partitioning(spark):
     got = sorted(tuple(r) for r in keyed.select("k", "id").collect())
     want = sorted(tuple(r) for r in df.select(F.row_number().over(Window.orderBy("id")).alias("k"), "id").collect())
     assert got == want
+
+
+def test_reading_keys_reads_the_rows_once(spark):
+    keyed = with_dense_key(spark.range(50).repartition(3), "k", [F.col("id").asc()], partitions=4)
+    assert keyed._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert sorted(map(tuple, keyed.collect())) == [(n + 1, n) for n in range(50)]
