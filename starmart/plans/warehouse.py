@@ -18,6 +18,7 @@ from starmart.operators import with_dense_key
 from starmart.plans import dimensions as D
 from starmart.plans.facts import KeyedDimensions, keyed_fact, number_items
 from starmart.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from starmart.session import materialize
 from starmart.sources.raw import RawTables
 
 
@@ -46,7 +47,8 @@ class LazyDimensions(KeyedDimensions):
 
     @cached_property
     def _centroids(self) -> DataFrame:
-        return D.zip_centroids(self._raw.geolocation)
+        # Stored, as customers and sellers would each read all points for them.
+        return materialize(D.zip_centroids(self._raw.geolocation), "centroids")
 
     @property
     def customer(self) -> DataFrame:

@@ -8,6 +8,9 @@ import io
 import pytest
 
 from starmart import jobs
+from starmart.plans.warehouse import keyed_dimensions
+from starmart.sources.raw import read_raw_tables, tables_from_frames
+from tests.compare import counted
 
 # Jobs whose result is a plain query (no writes), covering reports, analyses and checks.
 PLAN_CHECKED = [
@@ -48,3 +51,12 @@ def test_plan_has_no_python_or_cartesian_work(spark, small_dir, name):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = physical_plan(jobs.revenue_by_time(spark, small_dir))
     assert "review_comment_message" not in plan and "shipping_limit_date" not in plan
+
+
+def test_points_are_read_once_for_customers_and_sellers(spark, small_dir):
+    raw = read_raw_tables(spark, small_dir)
+    points, read = counted(raw.geolocation)
+    tables = [("shop_geolocation", points), ("shop_customers", raw.customers), ("shop_sellers", raw.sellers)]
+    dims = keyed_dimensions(tables_from_frames(spark, tables))
+    assert dims.customer.where("lat IS NOT NULL").count() and dims.seller.where("lat IS NOT NULL").count()
+    assert read.value == raw.geolocation.count()
