raw_folder_ingest: read large CSV files without copying them

Symptom: a CSV file over 128 MB costs far more for each MB than a smaller one.
Evidence: all records of such a file were first written to new files and then read from there. Ingesting orders, items and reviews took 10.3 CPU seconds for 195 MB of CSV and 138 for 781 MB, with 3,140 MB read and 1,233 MB written: a growth power of 1.87.
Fix: if every line of a file is a record, Spark cuts the file itself and nothing is copied. Only files with line breaks in values, or lines of spaces, are still copied.
Effect: at 1 GB of input CPU 747 -> 591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 8.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2778 -> 1997 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 71.67 -> 49.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 757 -> 520 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.90 -> 8.27 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -39,8 +39,9 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-#: For files that hold only records, see :func:`starmart.sources.records.split_records`.
+#: For files that hold only records, and for a headed file whose every line is a record; see :func:`starmart.sources.records.split_records`.
 RECORD_OPTIONS = {"header": "false", "lineSep": "\n"}
+LINE_OPTIONS = {"multiLine": "false", "lineSep": "\n"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -48,18 +49,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def record_options(path: str, records: str) -> dict[str, str]:
+    """Options to read ``records``, where many tasks find the records of the headed CSV file ``path``."""
+    return READ_OPTIONS | (LINE_OPTIONS if records == path else RECORD_OPTIONS)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, records: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder under a declared schema; bad rows fail the read.
 
     Columns are matched by the header's names, in whatever order it has them. A
     missing or unknown column fails, as does a file whose header differs from the
-    others of its folder. If ``records`` is given, the rows come from the files without headers in that folder.
+    others of its folder. If ``records`` is given, the rows come from there, see :func:`record_options`.
     """
     header = spark.read.options(**READ_OPTIONS).csv(path).columns
     if header and sorted(header) != sorted(schema.names):
         raise ValueError(f"{path} has columns {', '.join(header)}; expected {', '.join(schema.names)}")
     found = StructType([schema[name] for name in header]) if header else schema
-    options = READ_OPTIONS | {"enforceSchema": "false"}
-    if records:
-        options |= RECORD_OPTIONS
-    return spark.read.schema(found).options(**options).csv(records or path).select(schema.names)
+    options = record_options(path, records) if records else READ_OPTIONS
+    return spark.read.schema(found).options(**options, enforceSchema="false").csv(records or path).select(schema.names)

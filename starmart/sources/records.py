@@ -1,5 +1,6 @@
 """Large CSV files cut at the ends of records, so that many tasks can read them.
 
+Where every line is a record, Spark cuts the file itself; only files with line breaks in values are copied.
 Values may hold line breaks, so a CSV file can't be cut at any line. A line with an odd number of
 quotes begins or ends a value that spans lines; counting these for each stretch of the file
 tells which of its lines complete a record of the stretch before or after.
@@ -18,9 +19,18 @@ LARGE_FILE = 128 * 1024 * 1024
 #: A line that ends within a value that it begins, and one that ends a value begun before.
 OPENS = r'(?:^|,)"[^"]*+(?:""[^"]*+)*+$'
 CLOSES = r'^[^"]*+(?:""[^"]*+)*+"(?:,|\r?$)'
+#: A line whose quotes only stand around values and doubled within them, so that it is a record of its own.
+RECORD = r'^(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+))*+\z'
 EDGES = "start BIGINT, first BIGINT, last BIGINT, header BIGINT"
 
 
+def _lines_are_records(lines: DataFrame) -> bool:
+    """Whether each line is a record of its own, for readers that take lines of only spaces for empty ones."""
+    value = F.col("value")
+    is_record = F.when(value.contains('"'), value.rlike(RECORD)).otherwise((value == "") | value.rlike(r"[^\x00-\x20]"))
+    return lines.where(~is_record | value.endswith("\r")).isEmpty()
+
+
 def _edges(lines: DataFrame) -> tuple[list[tuple], bool] | None:
     """Where records are cut, and whether lines end in CRLF; None if quotes are not in pairs.
 
@@ -54,14 +64,17 @@ def _edges(lines: DataFrame) -> tuple[list[tuple], bool] | None:
 
 
 def split_records(spark: SparkSession, path: str) -> str | None:
-    """Copy the records of a large headed CSV file to a folder of files without headers; returns the folder.
+    """Where many tasks find the records of a large headed CSV file: in the file itself, if each of its lines is one.
 
-    Their lines end in a line feed. None if the file is small, or has quotes other than around values and doubled within: it must be read as a whole.
+    Otherwise they are copied to a folder of files without headers, whose lines end in a line feed. None if the file is
+    small, or has quotes other than around values and doubled within: it must be read as a whole.
     """
     if file_size(spark, path) <= LARGE_FILE:
         return None
     start = F.col("_metadata.file_block_start").alias("start")
     lines = spark.read.option("lineSep", "\n").text(path).select("value", start, F.monotonically_increasing_id().alias("line"))
+    if _lines_are_records(lines):
+        return path
     found = _edges(lines)
     if found is None:
         return None

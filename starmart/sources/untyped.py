@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.csv import READ_OPTIONS, RECORD_OPTIONS
+from starmart.sources.csv import READ_OPTIONS, record_options
 from starmart.sources.files import list_folder
 from starmart.sources.warehouse import TableStore
 
@@ -53,11 +53,11 @@ def read_untyped_csv(spark: SparkSession, path: str, records: str | None = None)
     """Read a headed CSV file or folder with typed columns; also returns name, type and value count of each.
 
     Files of one folder must share their header. Column names are kept as they are. If ``records`` is given, the
-    rows come from the files without headers in that folder.
+    rows come from there, see :func:`starmart.sources.csv.record_options`.
     """
     texts = spark.read.options(**READ_OPTIONS, enforceSchema="false").csv(path)
     if records:
-        texts = spark.read.schema(texts.schema).options(**READ_OPTIONS | RECORD_OPTIONS).csv(records)
+        texts = spark.read.schema(texts.schema).options(**record_options(path, records)).csv(records)
     names, plain = texts.columns, texts.toDF(*[f"_{at}" for at in range(len(texts.columns))])
     types = column_types(plain)
     typed = [present(F.col(column)).cast(kind).alias(name) for column, name, (kind, _) in zip(plain.columns, names, types)]

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.plans import pipeline as P
 from starmart.schemas import RAW_SCHEMAS, WAREHOUSE_TABLES
@@ -104,6 +105,31 @@ def test_large_files_are_read_by_many_tasks(spark, scratch, monkeypatch, end):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_large_files_without_line_breaks_in_values_are_not_copied(spark, scratch, monkeypatch):
+    # Made-up notes with quotes, commas, spaces and empty values, and empty lines between them.
+    notes = [(n, ["plain", 'says "good", twice', '"', " a ", None][n % 5]) for n in range(400)]
+    quoted = lambda note: '"' + note.replace('"', '""') + '"' if note and '"' in note else note or ""
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/Notes.csv", "w", encoding="utf-8") as file:
+        file.write("\nid,note\n" + "".join(f"{n},{quoted(note)}\n" + "\n" * (n % 9 == 0) for n, note in notes))
+    # A line of spaces is a value here, which only the other way to read keeps.
+    with open(f"{scratch}/in/Spaces.csv", "w", encoding="utf-8") as file:
+        file.write("note\n" + "a\n  \n" * 300)
+    monkeypatch.setattr(records, "LARGE_FILE", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        path = f"{scratch}/in/Notes.csv"
+        assert records.split_records(spark, path) == path
+        found = read_untyped_csv(spark, path, path)[0]
+        assert found.rdd.getNumPartitions() > 3 and sorted(map(tuple, found.collect())) == notes
+        typed = read_csv(spark, path, StructType.fromDDL("note STRING, id BIGINT"), path)
+        assert sorted((row.id, row.note) for row in typed.collect()) == notes
+        store = TableStore(spark, f"{scratch}/staging")
+        assert counts(ingest_folder(spark, f"{scratch}/in", store)) == {"notes": 400, "spaces": 600}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_tables_read_together_come_from_one_publication(spark, scratch):
     store = TableStore(spark, scratch)
     store.publish({"t": spark.range(1), "u": spark.range(1)})
